@@ -55,8 +55,9 @@ def dedup_within_batch(batch: DataFrame, order: tuple[str, ...] = ("source_path"
 
 def dedup_against_ledger(batch: DataFrame, ledger: DataFrame) -> DataFrame:
     """Batch rows whose duplicate key is not in the ledger (any status), repeats kept."""
+    cols = batch.columns
     keyed = batch.withColumn(KEY_VALUE, F.col("value") + F.lit(0.0))
-    return keyed.join(ledger_keys(ledger), on=KEY_NAMES, how="left_anti").drop(KEY_VALUE)
+    return keyed.join(ledger_keys(ledger), on=KEY_NAMES, how="left_anti").select(*cols)
 
 
 def new_transactions(batch: DataFrame, ledger: DataFrame, order: tuple[str, ...] = ("source_path", "row_no")) -> DataFrame:
