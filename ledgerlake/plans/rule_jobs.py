@@ -121,7 +121,7 @@ def write_taxonomy_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines = taxonomy_report_lines(rule_ops.taxonomy_combinations(_rules(spark, tables_dir)))
     out = new_work_dir(spark, "taxonomy-report")
     write_single_text_file(lines, "line_no", "line", out)
-    text = spark.read.option("wholetext", "true").text(out)
+    text = spark.read.text(out, wholetext=True)
     return text.select(F.posexplode(F.split(F.regexp_replace("value", "\n$", ""), "\n")).alias("_i", "line")).select(
         (F.col("_i") + 1).cast("int").alias("line_no"), "line"
     )

@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame
 def write_single_text_file(lines: DataFrame, order_col: str, text_col: str, folder: str) -> None:
     """Write ``text_col`` as one UTF-8 text file in ``folder``, lines ordered by ``order_col``.
 
-    Meant for small reports: the lines are range-partitioned into one partition
-    and sorted inside it, so the file holds them in order, one per line.
+    Meant for small reports: the lines are sorted and their ordered partitions
+    concatenated into one, so the file holds them in order, one per line.
     """
     (
-        lines.repartitionByRange(1, order_col)
-        .sortWithinPartitions(order_col)
+        lines.orderBy(order_col)
+        .coalesce(1)
         .select(text_col)
         .write.option("lineSep", "\n")
         .text(folder)
