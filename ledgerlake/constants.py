@@ -63,8 +63,17 @@ TAXONOMY_REMAP = (
 OTHERS_LABEL = "others"
 OTHERS_REPLACEMENT = "Outros"
 
-# Characters with the Unicode White_Space property, as a regex class that both
-# Java and RE2 accept.
+# Characters with the Unicode White_Space property: tab to carriage return,
+# space, next line, no-break space, ogham space mark, en quad to hair space,
+# line and paragraph separators, narrow no-break space, medium mathematical
+# space and ideographic space.
+WHITE_SPACE_CHARS = (
+    "\t\n\x0b\x0c\r \x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
+
+# The same characters as a regex class that both Java and RE2 accept.
 WHITE_SPACE_CLASS = (
     r"[\t\n\x0B\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}"
     r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"

@@ -4,18 +4,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from ledgerlake.constants import (
-    CASED_LETTER_CLASS,
     HOMOGLYPHS_FROM,
     HOMOGLYPHS_TO,
     NON_WHITE_SPACE_CLASS,
     UNCASED_CLASS,
+    WHITE_SPACE_CHARS,
     WHITE_SPACE_CLASS,
 )
 
-_OUTER_WHITE_SPACE = f"^{WHITE_SPACE_CLASS}+|{WHITE_SPACE_CLASS}+$"
-_CASE_RUNS = f"({CASED_LETTER_CLASS}+|{UNCASED_CLASS}+)"
-
-
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -23,9 +19,10 @@ def _col(c) -> Column:
 def strip_white_space(c) -> Column:
     """Remove leading and trailing Unicode white space; null stays null.
 
-    Spark's ``trim`` only removes U+0020, so tabs and no-break spaces need a regex.
+    Plain ``trim`` only removes U+0020; given the set of white-space characters
+    it removes any of them from both ends, in generated code.
     """
-    return F.regexp_replace(_col(c), _OUTER_WHITE_SPACE, "")
+    return F.trim(_col(c), F.lit(WHITE_SPACE_CHARS))
 
 
 def trim_cell(c) -> Column:
@@ -38,21 +35,19 @@ def fold_homoglyphs(c) -> Column:
     return F.translate(_col(c), HOMOGLYPHS_FROM, HOMOGLYPHS_TO)
 
 
+# Inserted after every uncased character so that ``initcap`` (which capitalises
+# after a space) capitalises the letter that follows; removed afterwards.
+_MARK = "\u0000 "
+
+
 def title_case(c) -> Column:
     """Python-style title case: a cased letter after a non-letter is upper-cased.
 
-    ``initcap`` only capitalises after spaces ('c6bank' would stay 'C6bank'), so the
-    text is cut into runs of cased letters and runs of anything else, and each run
-    gets its first character upper-cased and the rest lower-cased.
+    ``initcap`` only capitalises after spaces ('c6bank' would stay 'C6bank'), so a
+    marker ending in a space goes after every uncased character first.
     """
-    runs = F.regexp_extract_all(_col(c), F.lit(_CASE_RUNS), 1)
-    return F.array_join(
-        F.transform(
-            runs,
-            lambda r: F.concat(F.upper(F.substring(r, 1, 1)), F.lower(F.substring(r, 2, 1 << 30))),
-        ),
-        "",
-    )
+    marked = F.regexp_replace(_col(c), f"({UNCASED_CLASS})", "$1" + _MARK)
+    return F.replace(F.initcap(marked), F.lit(_MARK), F.lit(""))
 
 
 def first_word(c) -> Column:

@@ -7,10 +7,9 @@ stored) wins; equal lengths go to the smaller rule_id.
 Two physical plans give the same answer:
 
 * **Rule list (default).** The rule table is small (hundreds to a few thousand
-  rules). After checking its size, the distinct patterns are turned into one
-  ``CASE WHEN contains(...)`` chain in priority order, so the first true branch
-  is the winner. It is a narrow, code-generated projection: no shuffle and no
-  join of transactions.
+  rules). After checking its size, the distinct patterns become one constant
+  array in priority order, and each description keeps the first pattern it
+  holds. It is a narrow projection: no shuffle and no join of transactions.
 * **Gram index.** Beyond ``max_listed_rules`` the rules are joined to the
   distinct descriptions on short grams (every pattern shares its first three
   characters, or all of itself if shorter, with some substring of a matching
@@ -31,7 +30,7 @@ MAX_LISTED_RULES = 5000
 GRAM = 3
 
 WINNER_FIELDS = ["rule_id", "pattern", "manual_category", "manual_subcategory"]
-_WINNER_TYPE = "struct<rule_id:string,pattern:string,manual_category:string,manual_subcategory:string>"
+_WINNER_TYPE = "struct<p_lower:string,rule_id:string,pattern:string,manual_category:string,manual_subcategory:string>"
 
 
 def usable_rules(rules: DataFrame) -> DataFrame:
@@ -81,16 +80,19 @@ def rank_rules(rules: DataFrame) -> DataFrame:
 
 
 def _listed_winner(desc_lower: Column, ranked: list) -> Column:
-    """struct of the winning rule for a lower-case description, or null."""
+    """struct of the winning rule for a lower-case description, or null.
+
+    ``ranked`` is in priority order, so the first pattern the description holds
+    is the winner. The list is one constant array; ``filter`` keeps the
+    expression compact however many rules there are (a CASE chain of thousands
+    of branches would exceed the JVM's method size in generated code).
+    """
     if not ranked:
         return F.lit(None).cast(_WINNER_TYPE)
-    idx = None
-    for i, r in enumerate(ranked):
-        cond = desc_lower.contains(F.lit(r["p_lower"]))
-        idx = F.when(cond, F.lit(i)) if idx is None else idx.when(cond, F.lit(i))
     table = F.array(
         *[
             F.struct(
+                F.lit(r["p_lower"]).cast("string").alias("p_lower"),
                 F.lit(r["rule_id"]).cast("string").alias("rule_id"),
                 F.lit(r["pattern"]).cast("string").alias("pattern"),
                 F.lit(r["manual_category"]).cast("string").alias("manual_category"),
@@ -99,7 +101,7 @@ def _listed_winner(desc_lower: Column, ranked: list) -> Column:
             for r in ranked
         ]
     )
-    return F.get(table, idx)
+    return F.get(F.filter(table, lambda r: desc_lower.contains(r["p_lower"])), 0)
 
 
 class RuleMatcher:
@@ -150,7 +152,7 @@ class RuleMatcher:
         )
         best = best.select(
             "_d_lower",
-            F.struct(*[F.col(f"_b.{f}").alias(f) for f in WINNER_FIELDS]).alias("_rule"),
+            F.struct(F.lit(None).cast("string").alias("p_lower"), *[F.col(f"_b.{f}").alias(f) for f in WINNER_FIELDS]).alias("_rule"),
         )
         return keyed.join(best, "_d_lower", "left").drop("_d_lower")
 

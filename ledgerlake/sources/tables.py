@@ -19,6 +19,19 @@ from ledgerlake.schemas import (
 )
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer splits than the cluster has cores.
+
+    A small table stored as one Parquet row group is read by one task, and the
+    cleaning expressions that follow would run on one core. Large tables have
+    many splits already, so for them this is a no-op (no extra shuffle).
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
@@ -33,28 +46,30 @@ def statement_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     cols = [F.col("source_path").cast("string"), F.col("row_no").cast("long")]
     cols += [F.col(c).cast("string") for c in RAW_CELL_COLUMNS]
     cols += [F.col("arrived_at").cast("timestamp")]
-    return df.select(*cols).toDF(*STATEMENT_ROW_COLUMNS)
+    return spread(df.select(*cols).toDF(*STATEMENT_ROW_COLUMNS))
 
 
 def statement_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Inbox objects: path, size, modified_at, content."""
-    return read_table(spark, tables_dir, "statement_files").select(
-        F.col("path").cast("string"),
-        F.col("size").cast("long"),
-        F.col("modified_at").cast("timestamp"),
-        F.col("content").cast("binary"),
+    return spread(
+        read_table(spark, tables_dir, "statement_files").select(
+            F.col("path").cast("string"),
+            F.col("size").cast("long"),
+            F.col("modified_at").cast("timestamp"),
+            F.col("content").cast("binary"),
+        )
     )
 
 
 def ledger_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The transaction ledger."""
     df = read_table(spark, tables_dir, "ledger_entries")
-    return df.select(
+    return spread(df.select(
         *[
             F.col(c).cast("double") if c == "value" else F.col(c).cast("timestamp") if c == "ingested_at" else F.col(c).cast("string")
             for c in LEDGER_COLUMNS
         ]
-    )
+    ))
 
 
 def category_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
