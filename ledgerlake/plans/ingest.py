@@ -64,7 +64,8 @@ def to_ledger_rows(new_rows: DataFrame, ingested_at) -> DataFrame:
 
 def stage_batch(normalized: DataFrame, staging: str, run_time: dt.datetime) -> DataFrame:
     """Write the cleaned batch with one shared ``ingested_at`` and read it back."""
-    normalized.select(*NORMALIZED_COLUMNS).withColumn("ingested_at", F.lit(run_time).cast("timestamp")).write.mode(
+    extra = [c for c in normalized.columns if c not in NORMALIZED_COLUMNS]
+    normalized.select(*NORMALIZED_COLUMNS, *extra).withColumn("ingested_at", F.lit(run_time).cast("timestamp")).write.mode(
         "errorifexists"
     ).parquet(staging)
     return normalized.sparkSession.read.parquet(staging)
@@ -82,11 +83,14 @@ def ingest_statements(
     report_dir: str | None = None,
     stop_at: str | None = None,
     max_listed_rules: int = classify.MAX_LISTED_RULES,
+    order: tuple[str, ...] = ("source_path", "row_no"),
 ) -> DataFrame:
     """Run one import and return its one-row summary.
 
     ``report_dir`` receives the file verdicts and rejected lines of the run.
     ``stop_at`` simulates a stop at the named point (for restart checks).
+    ``order`` decides which row of a duplicate key survives (least first); a
+    stream passes the landing time first.
     """
     run_time = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     scanned = inbox.scan_statements(files, keep_modified_at=True)
@@ -94,7 +98,7 @@ def ingest_statements(
     if report_dir:
         inbox.validate_statement_files(files).write.mode("overwrite").parquet(f"{report_dir}/file_verdicts")
         cleaning.reject_malformed_rows(rows).write.mode("overwrite").parquet(f"{report_dir}/rejected_rows")
-    normalized = cleaning.normalize_statements(rows)
+    normalized = cleaning.normalize_statements(rows, keep=["arrived_at"])
     if normalized.isEmpty():
         return _summary(spark, 0, 0, 0)
 
@@ -105,7 +109,7 @@ def ingest_statements(
             raise RunStopped(stop_at)
         matcher = classify.RuleMatcher(rules, max_listed_rules)
         ledger = store.read()
-        survivors = dedup.new_transactions(staged, ledger)
+        survivors = dedup.new_transactions(staged, ledger, order)
         new_ledger_rows = survivors.withColumn("txn_id", transaction_id()).select(*LEDGER_COLUMNS)
         # New rows are classified before the append, so a normal run only appends.
         matched = matcher.with_winner(new_ledger_rows).persist(StorageLevel.MEMORY_AND_DISK)
