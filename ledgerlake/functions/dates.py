@@ -16,7 +16,7 @@ INTEGER_PATTERN = r"^[+-]?0*[0-9]{1,17}$"
 
 
 def _as_int(c: Column) -> Column:
-    return F.when(c.rlike(INTEGER_PATTERN), c.try_cast("bigint"))
+    return F.when(c.rlike(INTEGER_PATTERN), c.cast("bigint"))
 
 
 def year_first_to_day_first(c: Column) -> Column:

@@ -101,7 +101,12 @@ def _listed_winner(desc_lower: Column, ranked: list) -> Column:
             for r in ranked
         ]
     )
-    return F.get(F.filter(table, lambda r: desc_lower.contains(r["p_lower"])), 0)
+    # The outer lambda binds the lower-case text once per row; the pattern loop
+    # reads that variable, so the text is not lower-cased again per pattern.
+    per_row = F.transform(
+        F.array(desc_lower), lambda d: F.get(F.filter(table, lambda r: d.contains(r["p_lower"])), 0)
+    )
+    return F.get(per_row, 0)
 
 
 class RuleMatcher:
@@ -109,14 +114,14 @@ class RuleMatcher:
 
     def __init__(self, rules: DataFrame, max_listed_rules: int = MAX_LISTED_RULES):
         self.rules = rules
-        winners = pattern_winners(rules)
-        # Size check before anything is brought to the driver.
-        self.pattern_count = winners.count()
+        # At most max_listed_rules + 1 patterns ever reach the driver: one more
+        # than the bound means the rule table is too large to list.
+        rows = pattern_winners(rules).limit(max_listed_rules + 1).collect()
+        self.pattern_count = len(rows)
         self.listed = self.pattern_count <= max_listed_rules
         self.ranked = None
         if self.listed:
-            rows = winners.orderBy("neg_len", "rule_id").collect()
-            self.ranked = [r.asDict() for r in rows]
+            self.ranked = sorted((r.asDict() for r in rows), key=lambda r: (r["neg_len"], r["rule_id"].encode("utf-8")))
 
     def winner(self, desc_lower: Column) -> Column:
         """Winning-rule struct for a lower-case description (rule-list plan only)."""
@@ -128,8 +133,7 @@ class RuleMatcher:
         ``when`` limits matching to the rows that need it (others get null).
         """
         if self.listed:
-            d = F.lower(F.col(description))
-            w = self.winner(d)
+            w = self.winner(F.lower(F.col(description)))
             if when is not None:
                 w = F.when(when, w)
             return df.withColumn("_rule", w)
