@@ -20,6 +20,8 @@ Two physical plans give the same answer:
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -89,18 +91,10 @@ def _listed_winner(desc_lower: Column, ranked: list) -> Column:
     """
     if not ranked:
         return F.lit(None).cast(_WINNER_TYPE)
-    table = F.array(
-        *[
-            F.struct(
-                F.lit(r["p_lower"]).cast("string").alias("p_lower"),
-                F.lit(r["rule_id"]).cast("string").alias("rule_id"),
-                F.lit(r["pattern"]).cast("string").alias("pattern"),
-                F.lit(r["manual_category"]).cast("string").alias("manual_category"),
-                F.lit(r["manual_subcategory"]).cast("string").alias("manual_subcategory"),
-            )
-            for r in ranked
-        ]
-    )
+    # One JSON text parsed by from_json: constant folding turns it into a single
+    # array literal, where thousands of struct and cast nodes would slow planning.
+    entries = [{"p_lower": r["p_lower"], **{f: r[f] for f in WINNER_FIELDS}} for r in ranked]
+    table = F.from_json(F.lit(json.dumps(entries, ensure_ascii=False)), f"array<{_WINNER_TYPE}>")
     # The outer lambda binds the lower-case text once per row; the pattern loop
     # reads that variable, so the text is not lower-cased again per pattern.
     per_row = F.transform(
