@@ -23,7 +23,8 @@ def amount_text(c: Column, currency_sign: str = CURRENCY_SIGN) -> Column:
 def parse_amount(c: Column, currency_sign: str = CURRENCY_SIGN) -> Column:
     """Signed double of a raw amount cell, or null when it is not a finite number."""
     text = amount_text(c, currency_sign)
-    number = F.when(text.rlike(NUMBER_PATTERN), text.try_cast("double"))
+    # The pattern admits only plain decimal text, so the cast cannot fail.
+    number = F.when(text.rlike(NUMBER_PATTERN), text.cast("double"))
     return F.when(F.abs(number) < F.lit(float("inf")), number)
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.dates import calendar_date
+from ledgerlake.operators.joins import MAX_BROADCAST_ROWS
 from ledgerlake.schemas import DEDUP_KEY
 
 KEY_VALUE = "_key_value"
@@ -53,11 +54,27 @@ def dedup_within_batch(batch: DataFrame, order: tuple[str, ...] = ("source_path"
     )
 
 
-def dedup_against_ledger(batch: DataFrame, ledger: DataFrame) -> DataFrame:
+def seen_keys(batch_keys: DataFrame, ledger: DataFrame, max_broadcast_keys: int | None = None) -> DataFrame:
+    """Ledger keys that the batch could collide with.
+
+    An import batch is small next to the ledger. When its distinct keys are few
+    enough (checked), they are broadcast and the ledger's four key columns are
+    semi-joined against them: the ledger is scanned but never shuffled, and only
+    the keys it shares with the batch go on. Otherwise all distinct ledger keys
+    are used, and the anti join shuffles both sides.
+    """
+    limit = MAX_BROADCAST_ROWS if max_broadcast_keys is None else max_broadcast_keys
+    if limit > 0 and batch_keys.limit(limit + 1).count() <= limit:
+        return ledger.select(*key_columns()).join(F.broadcast(batch_keys), KEY_NAMES, "left_semi").distinct()
+    return ledger_keys(ledger)
+
+
+def dedup_against_ledger(batch: DataFrame, ledger: DataFrame, max_broadcast_keys: int | None = None) -> DataFrame:
     """Batch rows whose duplicate key is not in the ledger (any status), repeats kept."""
     cols = batch.columns
     keyed = batch.withColumn(KEY_VALUE, F.col("value") + F.lit(0.0))
-    return keyed.join(ledger_keys(ledger), on=KEY_NAMES, how="left_anti").select(*cols)
+    seen = seen_keys(keyed.select(*KEY_NAMES).distinct(), ledger, max_broadcast_keys)
+    return keyed.join(seen, on=KEY_NAMES, how="left_anti").select(*cols)
 
 
 def new_transactions(batch: DataFrame, ledger: DataFrame, order: tuple[str, ...] = ("source_path", "row_no")) -> DataFrame:

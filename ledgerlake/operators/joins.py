@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Rows a side may hold to be broadcast; above it the join shuffles both sides.
-MAX_BROADCAST_ROWS = 2_000_000
+# Rows a side may hold to be broadcast (a few hundred bytes each, so well under
+# the driver's and executors' broadcast memory); above it the join shuffles.
+MAX_BROADCAST_ROWS = 500_000
 
 
 def join_small(big: DataFrame, small: DataFrame, on, how: str = "left", max_broadcast_rows: int | None = None) -> DataFrame:
