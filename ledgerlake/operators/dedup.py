@@ -15,7 +15,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.dates import calendar_date
-from ledgerlake.operators.joins import MAX_BROADCAST_ROWS
+from ledgerlake.operators.joins import MAX_BROADCAST_ROWS, estimated_bytes
+
+# How much larger than the batch the ledger must be for the broadcast-keys plan.
+LEDGER_TO_BATCH_RATIO = 4
 from ledgerlake.schemas import DEDUP_KEY
 
 KEY_VALUE = "_key_value"
@@ -57,14 +60,17 @@ def dedup_within_batch(batch: DataFrame, order: tuple[str, ...] = ("source_path"
 def seen_keys(batch_keys: DataFrame, ledger: DataFrame, max_broadcast_keys: int | None = None) -> DataFrame:
     """Ledger keys that the batch could collide with.
 
-    An import batch is small next to the ledger. When its distinct keys are few
-    enough (checked), they are broadcast and the ledger's four key columns are
-    semi-joined against them: the ledger is scanned but never shuffled, and only
-    the keys it shares with the batch go on. Otherwise all distinct ledger keys
-    are used, and the anti join shuffles both sides.
+    An import batch is usually small next to the ledger. When the planner's
+    estimate says so and the batch's distinct keys are few enough (counted),
+    they are broadcast and the ledger's four key columns are semi-joined
+    against them: the ledger is scanned but never shuffled, and only the keys
+    it shares with the batch go on. Otherwise all distinct ledger keys are used
+    and the anti join shuffles both sides (the count is skipped then, since
+    recomputing a batch as large as the ledger would cost more than it saves).
     """
     limit = MAX_BROADCAST_ROWS if max_broadcast_keys is None else max_broadcast_keys
-    if limit > 0 and batch_keys.limit(limit + 1).count() <= limit:
+    much_larger = estimated_bytes(ledger) >= LEDGER_TO_BATCH_RATIO * estimated_bytes(batch_keys)
+    if limit > 0 and much_larger and batch_keys.limit(limit + 1).count() <= limit:
         return ledger.select(*key_columns()).join(F.broadcast(batch_keys), KEY_NAMES, "left_semi").distinct()
     return ledger_keys(ledger)
 

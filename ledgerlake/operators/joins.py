@@ -21,3 +21,8 @@ def join_small(big: DataFrame, small: DataFrame, on, how: str = "left", max_broa
     if limit > 0 and small.count() <= limit:
         return big.join(F.broadcast(small), on, how)
     return big.join(small, on, how)
+
+
+def estimated_bytes(df: DataFrame) -> int:
+    """The optimizer's size estimate of ``df`` (from file sizes; nothing is run)."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

@@ -35,7 +35,10 @@ def union_statement_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 def file_ingest_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per statement object: verdict and what an import made of its lines."""
     files = _files(spark, tables_dir)
-    rows = inbox.as_statement_rows(inbox.scan_statements(files, keep_modified_at=True))
+    # One parse of the inbox, checkpointed to the shared folder, feeds verdicts,
+    # line outcomes and the duplicate check.
+    parsed = inbox.parse_files(files).checkpoint()
+    rows = inbox.as_statement_rows(inbox.records_of(parsed, keep_modified_at=True))
     per_line = cleaning.with_outcome(rows).groupBy("source_path").agg(
         F.count(F.lit(1)).alias("data_lines"),
         F.count_if(F.col("_outcome") == cleaning.RECONCILIATION).alias("reconciliation"),
@@ -46,7 +49,7 @@ def file_ingest_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     inserted = new.groupBy("source_path").agg(F.count(F.lit(1)).alias("inserted"))
     counts = ["data_lines", "reconciliation", "rejected", "accepted", "inserted"]
     report = (
-        inbox.validate_statement_files(files)
+        inbox.verdicts(parsed)
         .join(per_line.withColumnRenamed("source_path", "path"), "path", "left")
         .join(inserted.withColumnRenamed("source_path", "path"), "path", "left")
     )

@@ -94,17 +94,17 @@ def ingest_statements(
     """
     run_time = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     # The files are parsed once; verdicts, rejects and the batch all read the result.
-    scanned = inbox.scan_statements(files, keep_modified_at=True)
-    rows = inbox.as_statement_rows(scanned).persist(StorageLevel.MEMORY_AND_DISK)
+    parsed = inbox.parse_files(files).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = inbox.as_statement_rows(inbox.records_of(parsed, keep_modified_at=True))
     try:
-        return _run(spark, files, rows, store, rules, report_dir, stop_at, max_listed_rules, order, run_time)
+        return _run(spark, parsed, rows, store, rules, report_dir, stop_at, max_listed_rules, order, run_time)
     finally:
-        rows.unpersist()
+        parsed.unpersist()
 
 
-def _run(spark, files, rows, store, rules, report_dir, stop_at, max_listed_rules, order, run_time) -> DataFrame:
+def _run(spark, parsed, rows, store, rules, report_dir, stop_at, max_listed_rules, order, run_time) -> DataFrame:
     if report_dir:
-        inbox.validate_statement_files(files).write.mode("overwrite").parquet(f"{report_dir}/file_verdicts")
+        inbox.verdicts(parsed).write.mode("overwrite").parquet(f"{report_dir}/file_verdicts")
         cleaning.reject_malformed_rows(rows).write.mode("overwrite").parquet(f"{report_dir}/rejected_rows")
     normalized = cleaning.normalize_statements(rows, keep=["arrived_at"])
     if normalized.isEmpty():

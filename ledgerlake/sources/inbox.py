@@ -85,6 +85,20 @@ def split_cells(record: Column) -> Column:
     return F.transform(F.regexp_extract_all(F.concat(F.lit("|"), record), F.lit(_CELL_IN_RECORD), 1), unquote_cell)
 
 
+def parse_files(files: DataFrame) -> DataFrame:
+    """Listed statement files with verdict, missing columns, header and raw records.
+
+    Verdicts and records both come from this one parse; callers that need both
+    checkpoint or persist it so the text is decoded and cut once.
+    """
+    return _parsed(files.filter(F.col("path").endswith(".csv")))
+
+
+def verdicts(parsed: DataFrame) -> DataFrame:
+    """path, verdict, missing of parsed files."""
+    return parsed.select("path", "verdict", "missing")
+
+
 def _parsed(files: DataFrame) -> DataFrame:
     text = _decoded(F.col("content"))
     valid = F.is_valid_utf8(text)
@@ -127,7 +141,12 @@ def scan_statements(files: DataFrame, keep_modified_at: bool = False) -> DataFra
     line_no is 2 for the first record after the header and counts records
     (blank lines skipped). Cell text is kept exactly as written.
     """
-    parsed = _parsed(files.filter(F.col("path").endswith(".csv"))).filter(F.col("verdict") == ACCEPTED)
+    return records_of(parse_files(files), keep_modified_at)
+
+
+def records_of(parsed: DataFrame, keep_modified_at: bool = False) -> DataFrame:
+    """Data records of the accepted files of ``parse_files`` output."""
+    parsed = parsed.filter(F.col("verdict") == ACCEPTED)
     exploded = parsed.select(
         "path",
         "modified_at",

@@ -63,3 +63,15 @@ def test_result_does_not_depend_on_partitioning(spark):
     one = sorted(map(tuple, dedup.new_transactions(b.repartition(1), ledger(spark)).collect()), key=str)
     many = sorted(map(tuple, dedup.new_transactions(b.repartition(7), ledger(spark)).collect()), key=str)
     assert one == many
+
+
+def test_broadcast_keys_plan_gives_the_same_rows(spark, small_tables):
+    from ledgerlake.operators import cleaning
+    from ledgerlake.sources import tables
+
+    led = tables.ledger_entries(spark, small_tables)
+    few = cleaning.normalize_statements(tables.statement_rows(spark, small_tables)).limit(300)
+    plain = dedup.dedup_against_ledger(few, led, max_broadcast_keys=0)
+    keys = dedup.seen_keys(few.select(*dedup.key_columns()).distinct(), led, max_broadcast_keys=10_000)
+    reduced = few.withColumn(dedup.KEY_VALUE, few["value"] + 0.0).join(keys, dedup.KEY_NAMES, "left_anti").select(*few.columns)
+    assert sorted(map(tuple, plain.collect()), key=str) == sorted(map(tuple, reduced.collect()), key=str)
