@@ -4,7 +4,8 @@ Replaying the request log. Every request names one rule_id, so requests on
 different rules never interact. Whether a rule exists just before a request is
 the last "existence setter" before it (the initial table or an add with both
 required fields sets it, a delete clears it). That is a running ``last`` over
-the requests of one rule. The final value of each field is then the value of
+the requests of one rule, computed per time bucket with the state carried in
+from earlier buckets. The final value of each field is then the value of
 the latest accepted request that set it, found with ``max_by`` aggregations,
 which combine map-side.
 """
@@ -55,11 +56,20 @@ def _events(rules: DataFrame, requests: DataFrame) -> DataFrame:
     return init.unionByName(reqs)
 
 
-def replay_requests(rules: DataFrame, requests: DataFrame) -> DataFrame:
+# Width of the time buckets that split one rule's request history, in seconds.
+BUCKET_SECONDS = 86_400
+
+
+def replay_requests(rules: DataFrame, requests: DataFrame, bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
     """Every event (initial rules and requests) with its refusal reason, or null.
 
     Reasons, checked in this order: missing_field, duplicate_id (adds);
     empty_patch, unknown_rule, null_required (updates). Deletes are never refused.
+
+    A rule's history is cut into time buckets so that no task replays all of a
+    much-addressed rule: an aggregation (combined map-side) finds the last
+    existence change in each bucket, a window over each rule's buckets carries
+    it forward, and the running window inside a bucket starts from that state.
     """
     ev = _events(rules, requests)
     valid_add = (F.col("action") == ADD) & F.col("description").isNotNull() & F.col("manual_category").isNotNull()
@@ -68,9 +78,25 @@ def replay_requests(rules: DataFrame, requests: DataFrame) -> DataFrame:
         .when(valid_add, F.lit(True))
         .when(F.col("action") == DELETE, F.lit(False))
     )
-    order = Window.partitionBy("rule_id").orderBy("_phase", "requested_at", "request_id")
-    before = order.rowsBetween(Window.unboundedPreceding, -1)
-    ev = ev.withColumn("_exists", F.coalesce(F.last(setter, ignorenulls=True).over(before), F.lit(False)))
+    seq = F.struct("_phase", "requested_at", "request_id")
+    ev = ev.withColumn("_setter", setter).withColumn(
+        "_bucket",
+        F.when(F.col("_phase") == 0, F.lit(-1)).otherwise(F.floor(F.unix_seconds("requested_at") / bucket_seconds)).cast("long"),
+    )
+    last_in_bucket = ev.groupBy("rule_id", "_bucket").agg(
+        F.max_by("_setter", F.when(F.col("_setter").isNotNull(), seq)).alias("_last")
+    )
+    earlier = Window.partitionBy("rule_id").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    carry = last_in_bucket.withColumn("_carry", F.last("_last", ignorenulls=True).over(earlier)).drop("_last")
+    ev = ev.join(carry, ["rule_id", "_bucket"])
+    within = (
+        Window.partitionBy("rule_id", "_bucket")
+        .orderBy("_phase", "requested_at", "request_id")
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    ev = ev.withColumn(
+        "_exists", F.coalesce(F.last("_setter", ignorenulls=True).over(within), F.col("_carry"), F.lit(False))
+    ).drop("_setter", "_bucket", "_carry")
     fields = F.coalesce(F.col("set_fields"), F.array().cast("array<string>"))
     sets_null_required = (F.array_contains(fields, "description") & F.col("description").isNull()) | (
         F.array_contains(fields, "manual_category") & F.col("manual_category").isNull()

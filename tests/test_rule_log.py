@@ -87,3 +87,11 @@ def test_remap_first_entry_wins_once(spark):
         "3": ("Compras", "Supermercado", False),
         "4": ("mercado", "Supermercado", False),
     }
+
+
+def test_bucket_width_does_not_change_the_replay(spark):
+    rules, reqs = setup(spark)
+    wide = sorted(map(tuple, rule_ops.replay_requests(rules, reqs, bucket_seconds=10**9).select("request_id", "reason").collect()), key=str)
+    for width in (1, 3600, 86_400 * 3):
+        narrow = rule_ops.replay_requests(rules, reqs, bucket_seconds=width).select("request_id", "reason").collect()
+        assert sorted(map(tuple, narrow), key=str) == wide
