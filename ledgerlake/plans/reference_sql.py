@@ -449,7 +449,7 @@ looked AS (
     coalesce((SELECT s.exists_after FROM setters s WHERE s.rule_id = o.rule_id AND s.ord < o.ord ORDER BY s.ord DESC LIMIT 1), false) AS existed
   FROM ordered o
 ),
-judged AS (
+decided AS (
   SELECT o.*,
     CASE
       WHEN o.action = 'add' AND (o.description IS NULL OR o.manual_category IS NULL) THEN 'missing_field'
@@ -467,7 +467,7 @@ final AS (
     arg_max({{'v': description}}, ord) FILTER (WHERE reason IS NULL AND (action IN ('initial', 'add') OR (action = 'update' AND list_contains(set_fields, 'description')))) AS d,
     arg_max({{'v': manual_category}}, ord) FILTER (WHERE reason IS NULL AND (action IN ('initial', 'add') OR (action = 'update' AND list_contains(set_fields, 'manual_category')))) AS c,
     arg_max({{'v': manual_subcategory}}, ord) FILTER (WHERE reason IS NULL AND (action IN ('initial', 'add') OR (action = 'update' AND list_contains(set_fields, 'manual_subcategory')))) AS s
-  FROM judged GROUP BY rule_id
+  FROM decided GROUP BY rule_id
 )"""
 
 
@@ -481,7 +481,7 @@ ALL["add_rules"] = f"WITH {_replay(' WHERE action = ' + chr(39) + 'add' + chr(39
 ALL["patch_rules"] = f"WITH {_replay(' WHERE action = ' + chr(39) + 'update' + chr(39)).strip()} {_FINAL}"
 ALL["rules_as_of"] = f"WITH {_replay(' WHERE requested_at <= TIMESTAMPTZ ' + chr(39) + '2024-01-01 00:00:00+00' + chr(39)).strip()} {_FINAL}"
 ALL["refused_rule_requests"] = (
-    f"WITH {_replay().strip()} SELECT rid AS request_id, action, rule_id, reason FROM judged WHERE reason IS NOT NULL"
+    f"WITH {_replay().strip()} SELECT rid AS request_id, action, rule_id, reason FROM decided WHERE reason IS NOT NULL"
 )
 ALL["delete_rules"] = f"SELECT {_RULE_COLS} FROM category_rules WHERE rule_id NOT IN (SELECT rule_id FROM rule_requests WHERE action = 'delete')"
 _REMAP = """

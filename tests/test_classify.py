@@ -17,6 +17,7 @@ def rules(spark, rows):
     return spark.createDataFrame(rows, RULE_SCHEMA)
 
 
+# Rules and descriptions below are made up for the test.
 RULES = [
     ("r1", "shop", "Compras", "Loja"),
     ("r2", "bookshop", "Educação", "Livros"),

@@ -11,6 +11,8 @@ from ledgerlake.schemas import STATEMENT_ROW_SCHEMA
 
 T0 = dt.datetime(2024, 5, 1)
 
+# Names, banks, amounts and descriptions in these lines are made up for the test.
+
 
 def line(spark, **cells):
     base = {

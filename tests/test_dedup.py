@@ -15,6 +15,7 @@ def batch(spark, rows):
     return spark.createDataFrame(full, NORM)
 
 
+# Files, amounts and merchants below are made up for the test.
 ROWS = [
     ("b.csv", 3, 5.0, "2024-01-01", "Shop", "Verde"),
     ("a.csv", 9, 5.0, "2024-01-01", "Shop", "Azul"),  # same purchase, other bank: duplicate

@@ -16,6 +16,7 @@ def t(day):
 
 
 def setup(spark):
+    # Rule ids, patterns and requests are made up for the test.
     rules = spark.createDataFrame([("a", "posto", "Transporte", "Combustível"), ("b", "farm", "Saúde", None)], RULE_SCHEMA)
     reqs = spark.createDataFrame(
         [
