@@ -47,10 +47,6 @@ def usable_rules(rules: DataFrame) -> DataFrame:
     )
 
 
-def _priority(prefix: str = "") -> list[Column]:
-    return [(-F.col(f"{prefix}p_len")).alias("neg_len"), F.col(f"{prefix}rule_id").alias("rule_id")]
-
-
 def pattern_winners(rules: DataFrame) -> DataFrame:
     """One row per distinct lower-case pattern with the rule that wins for it."""
     u = usable_rules(rules)

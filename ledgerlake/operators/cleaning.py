@@ -27,7 +27,7 @@ from ledgerlake.functions.text import (
     title_case,
     trim_cell,
 )
-from ledgerlake.schemas import NORMALIZED_COLUMNS, RAW_CELL_COLUMNS
+from ledgerlake.schemas import RAW_CELL_COLUMNS
 
 # Outcomes of a landed line.
 ACCEPTED = "accepted"

@@ -46,7 +46,10 @@ def new_rows_of_batch(batch: DataFrame, ledger_keys: DataFrame, emitted: DataFra
     keyed = first.withColumn(dedup.KEY_VALUE, F.col("value") + F.lit(0.0))
     fresh = keyed.join(ledger_keys, dedup.KEY_NAMES, "left_anti")
     if emitted is not None:
-        fresh = fresh.join(dedup.ledger_keys(emitted), dedup.KEY_NAMES, "left_anti")
+        # Rows emitted by earlier batches grow with the stream; when they dwarf the
+        # batch, only their key columns are scanned against the batch's broadcast keys.
+        seen = dedup.seen_keys(fresh.select(*dedup.KEY_NAMES).distinct(), emitted)
+        fresh = fresh.join(seen, dedup.KEY_NAMES, "left_anti")
     return fresh.select(*NORMALIZED_COLUMNS)
 
 
