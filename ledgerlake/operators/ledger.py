@@ -75,6 +75,17 @@ def category_spend_by_period(ledger: DataFrame) -> DataFrame:
     )
 
 
+def monthly_cash_flow(ledger: DataFrame) -> DataFrame:
+    """Credits, debits and net amount (two-decimal sums) per owner and settlement month."""
+    v = cents(F.col("value"))
+    return ledger.groupBy("owner", "settlement_period").agg(
+        F.coalesce(F.sum(F.when(F.col("value") > 0, v)), F.lit(0)).cast("decimal(38,2)").alias("credits"),
+        F.coalesce(F.sum(F.when(F.col("value") < 0, v)), F.lit(0)).cast("decimal(38,2)").alias("debits"),
+        F.sum(v).cast("decimal(38,2)").alias("net"),
+        F.count(F.lit(1)).alias("rows"),
+    )
+
+
 def card_bill_totals(ledger: DataFrame, card_doc_type: str = CARD_DOC_TYPE) -> DataFrame:
     """Card transactions per owner, bank and settlement month: total, lines, debits."""
     return (

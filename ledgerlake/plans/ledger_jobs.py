@@ -110,6 +110,11 @@ def category_spend_by_period(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ledger_ops.category_spend_by_period(_ledger(spark, tables_dir))
 
 
+def monthly_cash_flow(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Money in, money out and the balance of each owner's settlement month."""
+    return ledger_ops.monthly_cash_flow(_ledger(spark, tables_dir))
+
+
 def card_bill_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ledger_ops.card_bill_totals(_ledger(spark, tables_dir))
 

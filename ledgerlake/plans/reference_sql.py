@@ -369,6 +369,12 @@ ALL["patch_transactions"] = (
 ALL["category_spend_by_period"] = """
 SELECT owner, settlement_period, category, CAST(sum(CAST(value AS DECIMAL(38,2))) AS DECIMAL(38,2)) AS total, count(*) AS rows
 FROM ledger_entries GROUP BY ALL"""
+ALL["monthly_cash_flow"] = """
+SELECT owner, settlement_period,
+       CAST(coalesce(sum(CAST(value AS DECIMAL(38,2))) FILTER (WHERE value > 0), 0) AS DECIMAL(38,2)) AS credits,
+       CAST(coalesce(sum(CAST(value AS DECIMAL(38,2))) FILTER (WHERE value < 0), 0) AS DECIMAL(38,2)) AS debits,
+       CAST(sum(CAST(value AS DECIMAL(38,2))) AS DECIMAL(38,2)) AS net, count(*) AS rows
+FROM ledger_entries GROUP BY ALL"""
 ALL["card_bill_totals"] = """
 SELECT owner, bank, settlement_period, CAST(sum(CAST(value AS DECIMAL(38,2))) AS DECIMAL(38,2)) AS total,
        count(*) AS lines, count(*) FILTER (WHERE value < 0) AS debits
