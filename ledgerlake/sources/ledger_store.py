@@ -106,6 +106,15 @@ class LedgerStore:
         ledger.select(*LEDGER_COLUMNS).write.mode("errorifexists").parquet(target)
         return target
 
+    def compact(self) -> str:
+        """Fold the current base and its appends into one new base.
+
+        Every import adds an append part; compacting now and then keeps the
+        number of folders (and small files) a reader lists bounded. Older parts
+        stay readable until the new base is committed.
+        """
+        return self.replace(self.read())
+
     def has_pending(self) -> bool:
         return not self.read().filter(F.col("classification_review_status") == "pending").isEmpty()
 

@@ -80,3 +80,13 @@ def test_empty_inbox_touches_nothing(spark, inputs):
     got = ingest.ingest_statements(spark, files.limit(0), store, rules).first()
     assert tuple(got) == (0, 0, 0, 0, "success")
     assert store.committed_parts() == []
+
+
+def test_compaction_keeps_the_rows(uninterrupted, spark):
+    store = uninterrupted[0]
+    before = content(store.read())
+    store.compact()
+    kinds = [kind for _, kind, _ in store.committed_parts()]
+    assert kinds[-1] == "base"
+    assert content(store.read()) == before
+    assert len(store.current_paths()) == 1
