@@ -26,9 +26,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.constants import PENDING, REVIEWED
+from ledgerlake.operators.joins import estimated_bytes
 
 # Largest number of distinct patterns turned into a single expression.
 MAX_LISTED_RULES = 5000
+# Input size from which whole-table passes match each distinct text once.
+PER_TEXT_MIN_BYTES = 256 * 1024 * 1024
 GRAM = 3
 
 WINNER_FIELDS = ["rule_id", "pattern", "manual_category", "manual_subcategory"]
@@ -117,11 +120,27 @@ class RuleMatcher:
         """Winning-rule struct for a lower-case description (rule-list plan only)."""
         return _listed_winner(desc_lower, self.ranked)
 
-    def with_winner(self, df: DataFrame, description: str = "description", when: Column | None = None) -> DataFrame:
+    def with_winner(
+        self, df: DataFrame, description: str = "description", when: Column | None = None, per_text: bool | None = False
+    ) -> DataFrame:
         """``df`` plus a struct column ``_rule`` (null when nothing matches).
 
         ``when`` limits matching to the rows that need it (others get null).
+        ``per_text`` matches each distinct lower-case description once and joins
+        the winner back on the text: for whole-ledger passes, where the same
+        merchant text repeats, rules x distinct texts is far less work than rules
+        x rows, and the join moves only the narrow rows of ``df``. ``None`` lets
+        the planner's size estimate decide: below ``PER_TEXT_MIN_BYTES`` the extra
+        shuffle stage costs more than the matching it saves.
         """
+        if per_text is None:
+            per_text = estimated_bytes(df) >= PER_TEXT_MIN_BYTES
+        if self.listed and per_text:
+            cond = F.lit(True) if when is None else when
+            keyed = df.withColumn("_d_lower", F.when(cond, F.lower(F.col(description))))
+            texts = keyed.select("_d_lower").filter(F.col("_d_lower").isNotNull()).distinct()
+            winners = texts.withColumn("_rule", self.winner(F.col("_d_lower")))
+            return keyed.join(winners, "_d_lower", "left").drop("_d_lower")
         if self.listed:
             w = self.winner(F.lower(F.col(description)))
             if when is not None:
@@ -180,7 +199,7 @@ def candidate_pairs(descs: DataFrame, rules: DataFrame, gram: int = GRAM) -> Dat
 
 def match_longest_rule(ledger: DataFrame, matcher: RuleMatcher) -> DataFrame:
     """txn_id with the winning rule's id, pattern and labels (nulls when none)."""
-    return matcher.with_winner(ledger.select("txn_id", "description")).select(
+    return matcher.with_winner(ledger.select("txn_id", "description"), per_text=None).select(
         "txn_id", *[F.col(f"_rule.{f}").alias(f) for f in WINNER_FIELDS]
     )
 
@@ -242,7 +261,7 @@ def reclassify_all_whatif(ledger: DataFrame, matcher: RuleMatcher) -> DataFrame:
     base = ledger.select(
         "txn_id", "description", F.col("category").alias("old_category"), F.col("subcategory").alias("old_subcategory")
     )
-    m = matcher.with_winner(base)
+    m = matcher.with_winner(base, per_text=None)
     sub = F.col("_rule.manual_subcategory")
     hit = F.col("_rule").isNotNull()
     m = m.select(

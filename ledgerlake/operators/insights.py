@@ -67,7 +67,7 @@ def suggest_rules(
     reviewed = ledger.filter(
         (F.col("classification_review_status") == REVIEWED) & F.col("category").isNotNull() & (F.col("category") != "")
     ).select("description", "category", "subcategory")
-    uncovered = matcher.with_winner(reviewed).filter(F.col("_rule").isNull()).drop("_rule")
+    uncovered = matcher.with_winner(reviewed, per_text=None).filter(F.col("_rule").isNull()).drop("_rule")
     keyed = uncovered.withColumn("pattern", merchant_key(F.col("description"), words)).filter(F.length("pattern") >= 4)
     labels = keyed.groupBy("pattern", "category", "subcategory").agg(F.count(F.lit(1)).alias("n"))
     best = labels.groupBy("pattern").agg(

@@ -91,3 +91,13 @@ def test_listed_and_indexed_plans_agree_on_tables(spark, small_tables):
     a = classify.match_longest_rule(led, classify.RuleMatcher(r)).collect()
     b = classify.match_longest_rule(led, classify.RuleMatcher(r, max_listed_rules=0)).collect()
     assert sorted(map(tuple, a), key=str) == sorted(map(tuple, b), key=str)
+
+
+def test_per_text_matching_agrees(spark, small_tables):
+    from ledgerlake.sources import tables
+
+    led = tables.ledger_entries(spark, small_tables).select("txn_id", "description")
+    m = classify.RuleMatcher(tables.category_rules(spark, small_tables))
+    rows = m.with_winner(led, per_text=False).select("txn_id", "_rule.rule_id").collect()
+    texts = m.with_winner(led, per_text=True).select("txn_id", "_rule.rule_id").collect()
+    assert sorted(map(tuple, rows), key=str) == sorted(map(tuple, texts), key=str)
