@@ -162,34 +162,32 @@ winners AS (
     SELECT *, row_number() OVER (PARTITION BY txn_id ORDER BY plen DESC, rule_id) AS rn FROM pairs) WHERE rn = 1
 )"""
 
-ALL: dict[str, str] = {}
-
-ALL["trim_fields"] = "SELECT source_path, row_no, " + ", ".join(f"{cell(c)} AS {c}" for c in _CELLS) + " FROM statement_rows"
-ALL["fold_homoglyphs"] = f"SELECT source_path, row_no, {fold(cell('description'))} AS description FROM statement_rows"
-ALL["parse_amounts"] = f"SELECT source_path, row_no, amount, {amount('amount')} AS value FROM statement_rows"
-ALL["titlecase_banks"] = f"SELECT source_path, row_no, {title(cell('bank'))} AS bank FROM statement_rows"
-ALL["map_doc_types"] = f"SELECT source_path, row_no, {doc_type(cell('doc_type'))} AS doc_type FROM statement_rows"
-ALL["extract_owner_names"] = f"SELECT source_path, row_no, {title(first_word(cell('owner')))} AS owner FROM statement_rows"
-ALL["reformat_dates"] = (
+TRIM_FIELDS_SQL = "SELECT source_path, row_no, " + ", ".join(f"{cell(c)} AS {c}" for c in _CELLS) + " FROM statement_rows"
+FOLD_HOMOGLYPHS_SQL = f"SELECT source_path, row_no, {fold(cell('description'))} AS description FROM statement_rows"
+PARSE_AMOUNTS_SQL = f"SELECT source_path, row_no, amount, {amount('amount')} AS value FROM statement_rows"
+TITLECASE_BANKS_SQL = f"SELECT source_path, row_no, {title(cell('bank'))} AS bank FROM statement_rows"
+MAP_DOC_TYPES_SQL = f"SELECT source_path, row_no, {doc_type(cell('doc_type'))} AS doc_type FROM statement_rows"
+EXTRACT_OWNER_NAMES_SQL = f"SELECT source_path, row_no, {title(first_word(cell('owner')))} AS owner FROM statement_rows"
+REFORMAT_DATES_SQL = (
     f"SELECT source_path, row_no, {day_first(cell('extraction_date'))} AS extraction_date, "
     f"nullif({day_first(cell('payment_date'))}, '') AS payment_date FROM statement_rows"
 )
-ALL["settlement_periods"] = (
+SETTLEMENT_PERIODS_SQL = (
     f"SELECT source_path, row_no, {settle(cell('date'), cell('installments'), doc_type(cell('doc_type')))} AS settlement_period "
     "FROM statement_rows"
 )
-ALL["tag_lineage"] = "SELECT source_path, row_no, regexp_extract(source_path, '[^/]*$', 0) AS source_file FROM statement_rows"
-ALL["drop_reconciliation_rows"] = f"SELECT * FROM statement_rows WHERE NOT {_RECON}"
-ALL["reject_malformed_rows"] = (
+TAG_LINEAGE_SQL = "SELECT source_path, row_no, regexp_extract(source_path, '[^/]*$', 0) AS source_file FROM statement_rows"
+DROP_RECONCILIATION_ROWS_SQL = f"SELECT * FROM statement_rows WHERE NOT {_RECON}"
+REJECT_MALFORMED_ROWS_SQL = (
     f"WITH {LINES.strip()} SELECT source_path, row_no, amount, outcome AS reason FROM lines "
     "WHERE outcome IN ('short_row', 'bad_amount')"
 )
-ALL["rejected_rows_by_reason"] = (
+REJECTED_ROWS_BY_REASON_SQL = (
     f"WITH {LINES.strip()} SELECT source_path, outcome AS reason, count(*) AS rows, list_sort(list_distinct(list(row_no))) AS lines "
     "FROM lines WHERE outcome IN ('short_row', 'bad_amount') GROUP BY 1, 2"
 )
-ALL["normalize_statements"] = f"WITH {LINES.strip()} SELECT {_NORM_COLS} FROM normalized"
-ALL["date_format_profile"] = f"""WITH {LINES.strip()}
+NORMALIZE_STATEMENTS_SQL = f"WITH {LINES.strip()} SELECT {_NORM_COLS} FROM normalized"
+DATE_FORMAT_PROFILE_SQL = f"""WITH {LINES.strip()}
 SELECT CASE WHEN date = '' THEN 'blank'
             WHEN regexp_full_match(date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN 'ymd'
             WHEN regexp_full_match(date, '[0-9]{{2}}-[0-9]{{2}}-[0-9]{{4}}') THEN 'dmy'
@@ -197,7 +195,7 @@ SELECT CASE WHEN date = '' THEN 'blank'
             ELSE 'other' END AS shape,
        count(*) AS rows, count(*) FILTER (WHERE settlement_period IS NULL) AS no_period
 FROM normalized GROUP BY 1"""
-ALL["late_files_report"] = f"""WITH {LINES.strip()},
+LATE_FILES_REPORT_SQL = f"""WITH {LINES.strip()},
 per_file AS (
   SELECT source_path, min(arrived_at) AS arrived_at,
          max(CASE WHEN regexp_full_match(settlement_period, '[0-9]{{2}}-[0-9]+')
@@ -208,9 +206,9 @@ SELECT source_path, arrived_at, {period_of('latest')} AS latest_period,
        CAST(year(arrived_at AT TIME ZONE 'UTC') * 12 + month(arrived_at AT TIME ZONE 'UTC') - latest AS INTEGER) AS lag_months
 FROM per_file
 WHERE latest IS NOT NULL AND year(arrived_at AT TIME ZONE 'UTC') * 12 + month(arrived_at AT TIME ZONE 'UTC') - latest >= 3"""
-ALL["dedup_within_batch"] = f"WITH {DEDUP.strip()} SELECT {_NORM_COLS} FROM within"
-ALL["dedup_against_ledger"] = f"WITH {DEDUP.strip()} SELECT {_NORM_COLS} FROM against"
-ALL["discarded_duplicates"] = f"""WITH {DEDUP.strip()},
+DEDUP_WITHIN_BATCH_SQL = f"WITH {DEDUP.strip()} SELECT {_NORM_COLS} FROM within"
+DEDUP_AGAINST_LEDGER_SQL = f"WITH {DEDUP.strip()} SELECT {_NORM_COLS} FROM against"
+DISCARDED_DUPLICATES_SQL = f"""WITH {DEDUP.strip()},
 numbered AS (
   SELECT *, row_number() OVER (PARTITION BY kv, date, description, installment ORDER BY source_path, row_no) AS pos,
          first_value(source_path) OVER (PARTITION BY kv, date, description, installment ORDER BY source_path, row_no) AS kp,
@@ -226,7 +224,7 @@ SELECT source_path, row_no, CASE WHEN in_ledger THEN 'ledger' ELSE 'batch' END A
        CASE WHEN NOT in_ledger THEN kp END AS kept_source_path,
        CASE WHEN NOT in_ledger THEN kr END AS kept_row_no
 FROM flagged WHERE pos > 1 OR in_ledger"""
-ALL["ledger_key_collisions"] = """
+LEDGER_KEY_COLLISIONS_SQL = """
 SELECT min(value) AS value, date, description, installment, count(*) AS rows, list_sort(list(txn_id)) AS txn_ids
 FROM ledger_entries GROUP BY value + 0.0, date, description, installment HAVING count(*) >= 2"""
 
@@ -240,7 +238,7 @@ def calendar(x: str) -> str:
     return f"(CASE WHEN {ymd} OR {dmy} THEN TRY_CAST(TRY_STRPTIME({text}, '%Y-%m-%d') AS DATE) END)"
 
 
-ALL["date_format_duplicates"] = f"""WITH {DEDUP.strip()}
+DATE_FORMAT_DUPLICATES_SQL = f"""WITH {DEDUP.strip()}
 SELECT a.source_path, a.row_no, l.txn_id, a.date AS batch_date, l.date AS ledger_date
 FROM against a JOIN ledger_entries l
   ON a.kv = l.value + 0.0 AND a.description = l.description AND a.installment = l.installment
@@ -254,13 +252,13 @@ fresh_pairs AS (
          row_number() OVER (PARTITION BY f.source_path, f.row_no ORDER BY length(u.description) DESC, u.rule_id) AS rn
   FROM fresh f JOIN usable u ON contains(lower(f.description), lower(u.description))
 )"""
-ALL["new_classified_transactions"] = f"""WITH {DEDUP.strip()},{_FRESH_MATCH}
+NEW_CLASSIFIED_TRANSACTIONS_SQL = f"""WITH {DEDUP.strip()},{_FRESH_MATCH}
 SELECT f.source_path, f.row_no, f.value, f.date, f.description, f.installment, f.settlement_period,
        CASE WHEN p.rule_id IS NOT NULL THEN p.manual_category ELSE f.category END AS category,
        CASE WHEN p.rule_id IS NOT NULL AND p.manual_subcategory IS NOT NULL AND p.manual_subcategory <> '' THEN p.manual_subcategory ELSE f.subcategory END AS subcategory,
        p.rule_id, 'reviewed' AS classification_review_status
 FROM fresh f LEFT JOIN (SELECT * FROM fresh_pairs WHERE rn = 1) p ON f.source_path = p.source_path AND f.row_no = p.row_no"""
-ALL["run_summary"] = f"""WITH {DEDUP.strip()},
+RUN_SUMMARY_SQL = f"""WITH {DEDUP.strip()},
 usable AS (SELECT * FROM category_rules WHERE description IS NOT NULL AND description <> ''),
 pend AS (SELECT description FROM fresh UNION ALL SELECT description FROM ledger_entries WHERE classification_review_status = 'pending'),
 counts AS (
@@ -277,18 +275,18 @@ _LEDGER_COLS = (
     "settlement_period, category, subcategory, classification_review_status, source_file, ingested_at"
 )
 
-ALL["pending_transactions"] = f"SELECT {_LEDGER_COLS} FROM ledger_entries WHERE classification_review_status = 'pending'"
-ALL["match_longest_rule"] = f"""WITH {MATCHES.strip()}
+PENDING_TRANSACTIONS_SQL = f"SELECT {_LEDGER_COLS} FROM ledger_entries WHERE classification_review_status = 'pending'"
+MATCH_LONGEST_RULE_SQL = f"""WITH {MATCHES.strip()}
 SELECT l.txn_id, w.rule_id, w.pattern, w.manual_category, w.manual_subcategory
 FROM ledger_entries l LEFT JOIN winners w USING (txn_id)"""
-ALL["rank_rules"] = """
+RANK_RULES_SQL = """
 SELECT rule_id, description, CAST(length(description) AS INTEGER) AS pattern_length,
        CAST(row_number() OVER (ORDER BY length(description) DESC, rule_id) AS INTEGER) AS rank
 FROM category_rules WHERE description IS NOT NULL"""
-ALL["unmatched_transactions"] = f"""WITH {MATCHES.strip()}
+UNMATCHED_TRANSACTIONS_SQL = f"""WITH {MATCHES.strip()}
 SELECT l.txn_id, l.description, l.value, l.category, l.source_file
 FROM ledger_entries l WHERE l.classification_review_status = 'pending' AND l.txn_id NOT IN (SELECT txn_id FROM winners)"""
-ALL["reclassify_pending"] = f"""WITH {MATCHES.strip()}
+RECLASSIFY_PENDING_SQL = f"""WITH {MATCHES.strip()}
 SELECT l.txn_id, l.value, l.date, l.description, l.installment, l.bank, l.doc_type, l.owner, l.extraction_date,
        l.payment_date, l.settlement_period,
        CASE WHEN l.classification_review_status = 'pending' AND w.rule_id IS NOT NULL THEN w.manual_category ELSE l.category END AS category,
@@ -297,7 +295,7 @@ SELECT l.txn_id, l.value, l.date, l.description, l.installment, l.bank, l.doc_ty
        CASE WHEN l.classification_review_status = 'pending' THEN 'reviewed' ELSE l.classification_review_status END AS classification_review_status,
        l.source_file, l.ingested_at
 FROM ledger_entries l LEFT JOIN winners w USING (txn_id)"""
-ALL["reclassify_all_whatif"] = f"""WITH {MATCHES.strip()},
+RECLASSIFY_ALL_WHATIF_SQL = f"""WITH {MATCHES.strip()},
 applied AS (
   SELECT l.txn_id, w.rule_id, l.category AS old_category, l.subcategory AS old_subcategory,
          CASE WHEN w.rule_id IS NOT NULL THEN w.manual_category ELSE l.category END AS new_category,
@@ -306,12 +304,12 @@ applied AS (
 )
 SELECT * FROM applied
 WHERE old_category IS DISTINCT FROM new_category OR old_subcategory IS DISTINCT FROM new_subcategory"""
-ALL["rule_hit_counts"] = f"""WITH {MATCHES.strip()}
+RULE_HIT_COUNTS_SQL = f"""WITH {MATCHES.strip()}
 SELECT r.rule_id,
        (SELECT count(*) FROM pairs p WHERE p.rule_id = r.rule_id) AS matches,
        (SELECT count(*) FROM winners w WHERE w.rule_id = r.rule_id) AS wins
 FROM category_rules r"""
-ALL["shadowed_rules"] = f"""WITH {MATCHES.strip()},
+SHADOWED_RULES_SQL = f"""WITH {MATCHES.strip()},
 hits AS (
   SELECT r.rule_id, r.description,
          (SELECT count(*) FROM pairs p WHERE p.rule_id = r.rule_id) AS matches,
@@ -319,7 +317,7 @@ hits AS (
   FROM category_rules r
 )
 SELECT rule_id, description, matches FROM hits WHERE matches > 0 AND wins = 0"""
-ALL["top_unmatched_descriptions"] = f"""WITH {MATCHES.strip()},
+TOP_UNMATCHED_DESCRIPTIONS_SQL = f"""WITH {MATCHES.strip()},
 unmatched AS (
   SELECT l.description, l.value FROM ledger_entries l
   WHERE l.classification_review_status = 'pending' AND l.txn_id NOT IN (SELECT txn_id FROM winners)
@@ -351,7 +349,7 @@ def _edited(col: str) -> str:
     return f"l.{col}"
 
 
-ALL["apply_ledger_edits"] = "SELECT " + ", ".join(_edited(c) for c in _LEDGER_COLS.split(", ")) + " FROM ledger_entries l"
+APPLY_LEDGER_EDITS_SQL = "SELECT " + ", ".join(_edited(c) for c in _LEDGER_COLS.split(", ")) + " FROM ledger_entries l"
 
 
 def _patched(col: str) -> str:
@@ -360,26 +358,26 @@ def _patched(col: str) -> str:
     return f"l.{col}"
 
 
-ALL["patch_transactions"] = (
+PATCH_TRANSACTIONS_SQL = (
     "WITH latest AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY txn_id ORDER BY edited_at DESC, edit_id DESC) AS rn "
     "FROM ledger_edits) WHERE rn = 1) SELECT "
     + ", ".join(_patched(c) for c in _LEDGER_COLS.split(", "))
     + " FROM ledger_entries l LEFT JOIN latest p ON p.txn_id = l.txn_id"
 )
-ALL["category_spend_by_period"] = """
+CATEGORY_SPEND_BY_PERIOD_SQL = """
 SELECT owner, settlement_period, category, CAST(sum(CAST(value AS DECIMAL(38,2))) AS DECIMAL(38,2)) AS total, count(*) AS rows
 FROM ledger_entries GROUP BY ALL"""
-ALL["monthly_cash_flow"] = """
+MONTHLY_CASH_FLOW_SQL = """
 SELECT owner, settlement_period,
        CAST(coalesce(sum(CAST(value AS DECIMAL(38,2))) FILTER (WHERE value > 0), 0) AS DECIMAL(38,2)) AS credits,
        CAST(coalesce(sum(CAST(value AS DECIMAL(38,2))) FILTER (WHERE value < 0), 0) AS DECIMAL(38,2)) AS debits,
        CAST(sum(CAST(value AS DECIMAL(38,2))) AS DECIMAL(38,2)) AS net, count(*) AS rows
 FROM ledger_entries GROUP BY ALL"""
-ALL["card_bill_totals"] = """
+CARD_BILL_TOTALS_SQL = """
 SELECT owner, bank, settlement_period, CAST(sum(CAST(value AS DECIMAL(38,2))) AS DECIMAL(38,2)) AS total,
        count(*) AS lines, count(*) FILTER (WHERE value < 0) AS debits
 FROM ledger_entries WHERE doc_type = 'cartão de crédito' AND settlement_period IS NOT NULL GROUP BY ALL"""
-ALL["installment_schedule"] = f"""
+INSTALLMENT_SCHEDULE_SQL = f"""
 WITH src AS (
   SELECT txn_id, value, {month_index(strip('date'))} AS base,
          TRY_CAST(regexp_extract({strip('installment')}, '^([0-9]+)/([0-9]+)$', 1) AS INTEGER) AS k,
@@ -389,7 +387,7 @@ WITH src AS (
 SELECT txn_id, CAST(j AS INTEGER) AS installment_no, {period('base + j - 1')} AS settlement_period, value
 FROM src, range(k, n + 1) AS t(j)
 WHERE k IS NOT NULL AND n IS NOT NULL AND k >= 1 AND k <= n AND base IS NOT NULL"""
-ALL["detect_recurring_charges"] = f"""
+DETECT_RECURRING_CHARGES_SQL = f"""
 WITH months AS (
   SELECT owner, description, {period_index('settlement_period')} AS m, count(*) AS charges
   FROM ledger_entries WHERE value < 0 AND {period_index('settlement_period')} IS NOT NULL GROUP BY ALL
@@ -406,7 +404,7 @@ best AS (
 SELECT owner, description, {period_of('f')} AS first_period, {period_of('l')} AS last_period,
        CAST(months AS INTEGER) AS months, CAST(charges AS BIGINT) AS charges
 FROM best WHERE rn = 1 AND months >= 3"""
-ALL["unusual_charges"] = """
+UNUSUAL_CHARGES_SQL = """
 WITH debits AS (SELECT txn_id, description, value, abs(value) AS a FROM ledger_entries WHERE value < 0),
 ranked AS (
   SELECT description, a, row_number() OVER (PARTITION BY description ORDER BY a) AS pos, count(*) OVER (PARTITION BY description) AS n
@@ -415,7 +413,7 @@ ranked AS (
 typical AS (SELECT description, a AS typical FROM ranked WHERE n >= 5 AND pos = CAST(ceil(n / 2.0) AS BIGINT))
 SELECT d.txn_id, d.description, d.value, t.typical FROM debits d JOIN typical t USING (description) WHERE d.a > 3 * t.typical"""
 _EXPECTED = settle(cell("date"), cell("installment"), doc_type(cell("doc_type")))
-ALL["ledger_quality_violations"] = f"""
+LEDGER_QUALITY_VIOLATIONS_SQL = f"""
 WITH e AS (SELECT *, {_EXPECTED} AS expected FROM ledger_entries)
 SELECT txn_id, 'bad_status' AS "check" FROM e WHERE classification_review_status IS NOT NULL AND classification_review_status NOT IN ('pending', 'reviewed')
 UNION ALL SELECT txn_id, 'missing_period' FROM e WHERE settlement_period IS NULL AND expected IS NOT NULL
@@ -425,12 +423,12 @@ UNION ALL SELECT txn_id, 'untrimmed' FROM e WHERE description <> {strip('descrip
 
 # Rule table.
 _RULE_COLS = "rule_id, description, manual_category, manual_subcategory"
-ALL["list_rules"] = f"SELECT {_RULE_COLS} FROM category_rules"
-ALL["search_rules"] = f"""
+LIST_RULES_SQL = f"SELECT {_RULE_COLS} FROM category_rules"
+SEARCH_RULES_SQL = f"""
 SELECT {_RULE_COLS} FROM category_rules
 WHERE contains(lower(description), 'mercad') AND contains(lower(manual_category), 'compras')"""
-ALL["get_rules_by_id"] = f"SELECT {_RULE_COLS} FROM category_rules WHERE rule_id IN (SELECT rule_id FROM rule_requests)"
-ALL["find_rules_by_pattern"] = (
+GET_RULES_BY_ID_SQL = f"SELECT {_RULE_COLS} FROM category_rules WHERE rule_id IN (SELECT rule_id FROM rule_requests)"
+FIND_RULES_BY_PATTERN_SQL = (
     f"SELECT {_RULE_COLS} FROM category_rules WHERE description IN (SELECT description FROM rule_requests WHERE action = 'add')"
 )
 
@@ -482,14 +480,14 @@ def _replay(where: str = "") -> str:
 
 
 _FINAL = "SELECT rule_id, d.v AS description, c.v AS manual_category, s.v AS manual_subcategory FROM final WHERE alive"
-ALL["apply_rule_requests"] = f"WITH {_replay().strip()} {_FINAL}"
-ALL["add_rules"] = f"WITH {_replay(' WHERE action = ' + chr(39) + 'add' + chr(39)).strip()} {_FINAL}"
-ALL["patch_rules"] = f"WITH {_replay(' WHERE action = ' + chr(39) + 'update' + chr(39)).strip()} {_FINAL}"
-ALL["rules_as_of"] = f"WITH {_replay(' WHERE requested_at <= TIMESTAMPTZ ' + chr(39) + '2024-01-01 00:00:00+00' + chr(39)).strip()} {_FINAL}"
-ALL["refused_rule_requests"] = (
+APPLY_RULE_REQUESTS_SQL = f"WITH {_replay().strip()} {_FINAL}"
+ADD_RULES_SQL = f"WITH {_replay(' WHERE action = ' + chr(39) + 'add' + chr(39)).strip()} {_FINAL}"
+PATCH_RULES_SQL = f"WITH {_replay(' WHERE action = ' + chr(39) + 'update' + chr(39)).strip()} {_FINAL}"
+RULES_AS_OF_SQL = f"WITH {_replay(' WHERE requested_at <= TIMESTAMPTZ ' + chr(39) + '2024-01-01 00:00:00+00' + chr(39)).strip()} {_FINAL}"
+REFUSED_RULE_REQUESTS_SQL = (
     f"WITH {_replay().strip()} SELECT rid AS request_id, action, rule_id, reason FROM decided WHERE reason IS NOT NULL"
 )
-ALL["delete_rules"] = f"SELECT {_RULE_COLS} FROM category_rules WHERE rule_id NOT IN (SELECT rule_id FROM rule_requests WHERE action = 'delete')"
+DELETE_RULES_SQL = f"SELECT {_RULE_COLS} FROM category_rules WHERE rule_id NOT IN (SELECT rule_id FROM rule_requests WHERE action = 'delete')"
 _REMAP = """
 SELECT rule_id, description,
   CASE WHEN manual_category = 'Mercado' AND manual_subcategory = 'Supermercado' THEN 'Compras'
@@ -506,18 +504,18 @@ SELECT rule_id, description,
         OR (manual_category = 'Transporte' AND manual_subcategory = 'Pedágio')
         OR (manual_category = 'Saúde' AND manual_subcategory = 'Consulta'), false) AS changed
 FROM category_rules"""
-ALL["remap_taxonomy"] = _REMAP
-ALL["relabel_exact"] = """
+REMAP_TAXONOMY_SQL = _REMAP
+RELABEL_EXACT_SQL = """
 SELECT rule_id, description, manual_category,
        CASE WHEN manual_subcategory = 'others' THEN 'Outros' ELSE manual_subcategory END AS manual_subcategory,
        coalesce(manual_subcategory = 'others', false) AS changed
 FROM category_rules"""
-ALL["relabel_loose"] = f"""
+RELABEL_LOOSE_SQL = f"""
 SELECT rule_id, description, manual_category,
        CASE WHEN lower({strip('manual_subcategory')}) = 'others' THEN 'Outros' ELSE manual_subcategory END AS manual_subcategory,
        coalesce(lower({strip('manual_subcategory')}) = 'others', false) AS changed
 FROM category_rules"""
-ALL["rule_change_report"] = f"""
+RULE_CHANGE_REPORT_SQL = f"""
 WITH after AS ({_REMAP})
 SELECT r.rule_id, r.description, r.manual_category AS old_category, r.manual_subcategory AS old_subcategory,
        a.manual_category AS new_category, a.manual_subcategory AS new_subcategory
@@ -529,20 +527,83 @@ WITH c AS (
   FROM category_rules
 )
 SELECT combination, CAST(row_number() OVER (ORDER BY combination) AS INTEGER) AS position FROM c"""
-ALL["taxonomy_combinations"] = _COMBOS
-ALL["write_taxonomy_report"] = f"""
+TAXONOMY_COMBINATIONS_SQL = _COMBOS
+WRITE_TAXONOMY_REPORT_SQL = f"""
 WITH t AS ({_COMBOS})
 SELECT 1 AS line_no, 'Unique combinations of Category | Subcategory:' AS line
 UNION ALL SELECT 2, repeat('-', 45)
 UNION ALL SELECT position + 2, combination FROM t"""
-ALL["audit_rule_labels"] = f"""
+AUDIT_RULE_LABELS_SQL = f"""
 SELECT CASE WHEN manual_subcategory IS NULL THEN 'null' WHEN manual_subcategory = '' THEN 'empty'
             WHEN manual_subcategory <> {strip('manual_subcategory')} THEN 'padded' ELSE 'clean' END AS state,
        count(*) AS rules
 FROM category_rules GROUP BY 1"""
-ALL["duplicate_rule_patterns"] = """
+DUPLICATE_RULE_PATTERNS_SQL = """
 SELECT lower(description) AS pattern_lower, count(*) AS rules, list_sort(list(rule_id)) AS rule_ids,
        count(DISTINCT {'c': manual_category, 's': manual_subcategory}) AS label_pairs,
        count(DISTINCT {'c': manual_category, 's': manual_subcategory}) > 1 AS conflicting
 FROM category_rules WHERE description IS NOT NULL AND description <> '' GROUP BY 1 HAVING count(*) >= 2"""
-ALL["list_statement_files"] = "SELECT path, size FROM statement_files WHERE suffix(path, '.csv')"
+LIST_STATEMENT_FILES_SQL = "SELECT path, size FROM statement_files WHERE suffix(path, '.csv')"
+
+# Query name to its reference SQL.
+ALL: dict[str, str] = {
+    "trim_fields": TRIM_FIELDS_SQL,
+    "fold_homoglyphs": FOLD_HOMOGLYPHS_SQL,
+    "parse_amounts": PARSE_AMOUNTS_SQL,
+    "titlecase_banks": TITLECASE_BANKS_SQL,
+    "map_doc_types": MAP_DOC_TYPES_SQL,
+    "extract_owner_names": EXTRACT_OWNER_NAMES_SQL,
+    "reformat_dates": REFORMAT_DATES_SQL,
+    "settlement_periods": SETTLEMENT_PERIODS_SQL,
+    "tag_lineage": TAG_LINEAGE_SQL,
+    "drop_reconciliation_rows": DROP_RECONCILIATION_ROWS_SQL,
+    "reject_malformed_rows": REJECT_MALFORMED_ROWS_SQL,
+    "rejected_rows_by_reason": REJECTED_ROWS_BY_REASON_SQL,
+    "normalize_statements": NORMALIZE_STATEMENTS_SQL,
+    "date_format_profile": DATE_FORMAT_PROFILE_SQL,
+    "late_files_report": LATE_FILES_REPORT_SQL,
+    "dedup_within_batch": DEDUP_WITHIN_BATCH_SQL,
+    "dedup_against_ledger": DEDUP_AGAINST_LEDGER_SQL,
+    "discarded_duplicates": DISCARDED_DUPLICATES_SQL,
+    "ledger_key_collisions": LEDGER_KEY_COLLISIONS_SQL,
+    "date_format_duplicates": DATE_FORMAT_DUPLICATES_SQL,
+    "new_classified_transactions": NEW_CLASSIFIED_TRANSACTIONS_SQL,
+    "run_summary": RUN_SUMMARY_SQL,
+    "pending_transactions": PENDING_TRANSACTIONS_SQL,
+    "match_longest_rule": MATCH_LONGEST_RULE_SQL,
+    "rank_rules": RANK_RULES_SQL,
+    "unmatched_transactions": UNMATCHED_TRANSACTIONS_SQL,
+    "reclassify_pending": RECLASSIFY_PENDING_SQL,
+    "reclassify_all_whatif": RECLASSIFY_ALL_WHATIF_SQL,
+    "rule_hit_counts": RULE_HIT_COUNTS_SQL,
+    "shadowed_rules": SHADOWED_RULES_SQL,
+    "top_unmatched_descriptions": TOP_UNMATCHED_DESCRIPTIONS_SQL,
+    "apply_ledger_edits": APPLY_LEDGER_EDITS_SQL,
+    "patch_transactions": PATCH_TRANSACTIONS_SQL,
+    "category_spend_by_period": CATEGORY_SPEND_BY_PERIOD_SQL,
+    "monthly_cash_flow": MONTHLY_CASH_FLOW_SQL,
+    "card_bill_totals": CARD_BILL_TOTALS_SQL,
+    "installment_schedule": INSTALLMENT_SCHEDULE_SQL,
+    "detect_recurring_charges": DETECT_RECURRING_CHARGES_SQL,
+    "unusual_charges": UNUSUAL_CHARGES_SQL,
+    "ledger_quality_violations": LEDGER_QUALITY_VIOLATIONS_SQL,
+    "list_rules": LIST_RULES_SQL,
+    "search_rules": SEARCH_RULES_SQL,
+    "get_rules_by_id": GET_RULES_BY_ID_SQL,
+    "find_rules_by_pattern": FIND_RULES_BY_PATTERN_SQL,
+    "apply_rule_requests": APPLY_RULE_REQUESTS_SQL,
+    "add_rules": ADD_RULES_SQL,
+    "patch_rules": PATCH_RULES_SQL,
+    "rules_as_of": RULES_AS_OF_SQL,
+    "refused_rule_requests": REFUSED_RULE_REQUESTS_SQL,
+    "delete_rules": DELETE_RULES_SQL,
+    "remap_taxonomy": REMAP_TAXONOMY_SQL,
+    "relabel_exact": RELABEL_EXACT_SQL,
+    "relabel_loose": RELABEL_LOOSE_SQL,
+    "rule_change_report": RULE_CHANGE_REPORT_SQL,
+    "taxonomy_combinations": TAXONOMY_COMBINATIONS_SQL,
+    "write_taxonomy_report": WRITE_TAXONOMY_REPORT_SQL,
+    "audit_rule_labels": AUDIT_RULE_LABELS_SQL,
+    "duplicate_rule_patterns": DUPLICATE_RULE_PATTERNS_SQL,
+    "list_statement_files": LIST_STATEMENT_FILES_SQL,
+}
