@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.operators import cleaning, dedup
 from ledgerlake.plans.ingest import RunStopped, ingest_statements as run_ingest
-from ledgerlake.session import new_work_dir
+from ledgerlake.session import checkpointed, new_work_dir
 from ledgerlake.sources import inbox, tables
 from ledgerlake.sources.ledger_store import LedgerStore
 
@@ -37,7 +37,7 @@ def file_ingest_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     files = _files(spark, tables_dir)
     # One parse of the inbox, checkpointed to the shared folder, feeds verdicts,
     # line outcomes and the duplicate check.
-    parsed = inbox.parse_files(files).checkpoint()
+    parsed = checkpointed(inbox.parse_files(files))
     rows = inbox.as_statement_rows(inbox.records_of(parsed, keep_modified_at=True))
     per_line = cleaning.with_outcome(rows).groupBy("source_path").agg(
         F.count(F.lit(1)).alias("data_lines"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ledgerlake.functions.amounts import cents
 from ledgerlake.operators import classify
 from ledgerlake.operators import ledger as ledger_ops
-from ledgerlake.session import new_work_dir
+from ledgerlake.session import checkpointed, new_work_dir
 from ledgerlake.sources import tables
 from ledgerlake.sources.ledger_store import LedgerStore
 
@@ -101,7 +101,7 @@ def approx_top_unmatched_descriptions(spark: SparkSession, tables_dir: str, shar
     The counts are exact, well inside the allowed error.
     """
     unmatched = classify.unmatched_transactions(_ledger(spark, tables_dir), _matcher(spark, tables_dir))
-    counts = unmatched.groupBy("description").agg(F.count(F.lit(1)).alias("estimated_rows")).checkpoint()
+    counts = checkpointed(unmatched.groupBy("description").agg(F.count(F.lit(1)).alias("estimated_rows")))
     total = counts.agg(F.sum("estimated_rows")).first()[0] or 0
     return counts.filter(F.col("estimated_rows") >= F.lit(share * total))
 

@@ -18,7 +18,7 @@ from ledgerlake.operators import ledger as ledger_ops
 from ledgerlake.plans.ingest import stage_batch as write_staging
 from ledgerlake.plans.ingest import to_ledger_rows
 from ledgerlake.schemas import RUN_SUMMARY_SCHEMA
-from ledgerlake.session import new_work_dir
+from ledgerlake.session import checkpointed, new_work_dir
 from ledgerlake.sources import tables
 from ledgerlake.sources.ledger_store import HadoopFiles, LedgerStore
 
@@ -117,7 +117,7 @@ def stage_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     files = HadoopFiles(spark)
     try:
         staged = write_staging(_normalized(spark, tables_dir), f"{root}/batch", run_time)
-        return staged.checkpoint(eager=True)
+        return checkpointed(staged)
     finally:
         files.remove_tree(root)
 

@@ -22,6 +22,7 @@ from ledgerlake.functions.amounts import cents
 from ledgerlake.operators import cleaning, dedup
 from ledgerlake.plans.ingest import ingest_statements
 from ledgerlake.schemas import NORMALIZED_COLUMNS, STATEMENT_FILE_SCHEMA, STATEMENT_ROW_SCHEMA
+from ledgerlake.session import checkpointed
 from ledgerlake.sources.ledger_store import HadoopFiles, LedgerStore
 
 ARRIVAL_ORDER = ("arrived_at", "source_path", "row_no")
@@ -61,7 +62,7 @@ def partitioned_ledger_keys(ledger: DataFrame) -> DataFrame:
     """
     spark = ledger.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return dedup.ledger_keys(ledger).repartition(parts, *dedup.KEY_NAMES).checkpoint()
+    return checkpointed(dedup.ledger_keys(ledger).repartition(parts, *dedup.KEY_NAMES))
 
 
 def stream_new_transactions(
