@@ -27,6 +27,10 @@ from ledgerlake.sources.ledger_store import HadoopFiles, LedgerStore
 
 ARRIVAL_ORDER = ("arrived_at", "source_path", "row_no")
 
+# Files older than this (relative to the newest one seen) would be skipped by the
+# file source; late files must never be, so the window is wide.
+MAX_FILE_AGE = "3650d"
+
 
 def _emitted_before(spark: SparkSession, out_dir: str, epoch: int) -> DataFrame | None:
     files = HadoopFiles(spark)
@@ -82,6 +86,7 @@ def stream_new_transactions(
     source = (
         spark.readStream.schema(STATEMENT_ROW_SCHEMA)
         .option("maxFilesPerTrigger", max_files_per_trigger)
+        .option("maxFileAge", MAX_FILE_AGE)
         .parquet(landing_dir)
     )
     keys = partitioned_ledger_keys(ledger)
@@ -119,7 +124,13 @@ def streaming_spend_by_period(spark: SparkSession, emitted_dir: str, out_dir: st
     group is ever closed. Each trigger rewrites the totals table.
     """
     schema = spark.read.parquet(*[f"{emitted_dir}/{n}" for n in HadoopFiles(spark).list_dirs(emitted_dir) if n.startswith("epoch=")]).schema
-    rows = spark.readStream.schema(schema).option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet").parquet(emitted_dir)
+    rows = (
+        spark.readStream.schema(schema)
+        .option("recursiveFileLookup", "true")
+        .option("pathGlobFilter", "*.parquet")
+        .option("maxFileAge", MAX_FILE_AGE)
+        .parquet(emitted_dir)
+    )
     totals = rows.groupBy("settlement_period", "category").agg(
         F.sum(cents(F.col("value"))).cast("decimal(38,2)").alias("total"),
         F.count(F.lit(1)).alias("rows"),
@@ -156,6 +167,7 @@ def ingest_statement_stream(
     source = (
         spark.readStream.schema(STATEMENT_FILE_SCHEMA)
         .option("maxFilesPerTrigger", max_files_per_trigger)
+        .option("maxFileAge", MAX_FILE_AGE)
         .parquet(landing_dir)
     )
 
