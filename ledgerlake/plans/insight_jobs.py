@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.operators import classify, insights
 from ledgerlake.session import new_work_dir
 from ledgerlake.sources import tables
+from ledgerlake.sources.sinks import write_metrics
 
 
 def _held_out(txn_id) -> F.Column:
@@ -35,9 +34,7 @@ def predict_category_for_unmatched(spark: SparkSession, tables_dir: str) -> Data
 
     out = new_work_dir(spark, "category-model")
     model.write().save(f"{out}/model")
-    spark.createDataFrame([(json.dumps({"held_out_accuracy": accuracy}),)], "value string").coalesce(1).write.text(
-        f"{out}/metrics"
-    )
+    write_metrics(spark, f"{out}/metrics", {"held_out_accuracy": accuracy})
     unmatched = classify.unmatched_transactions(ledger, classify.RuleMatcher(rules))
     rows = ledger.join(unmatched.select("txn_id"), "txn_id", "left_semi")
     insights.predict_categories(model, rows).write.parquet(f"{out}/predictions")

@@ -11,6 +11,7 @@ from ledgerlake.operators import ledger as ledger_ops
 from ledgerlake.session import checkpointed, new_work_dir
 from ledgerlake.sources import tables
 from ledgerlake.sources.ledger_store import LedgerStore
+from ledgerlake.sources.sinks import write_metrics
 
 # Rows of the registered top-k report.
 TOP_K = 20
@@ -60,9 +61,16 @@ def unmatched_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def reclassify_pending(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Pending rows classified and marked reviewed; written as a new ledger version."""
-    store = LedgerStore(spark, new_work_dir(spark, "ledger-classified"))
-    store.replace(classify.reclassify_pending(_ledger(spark, tables_dir), _matcher(spark, tables_dir)))
+    """Pending rows classified and marked reviewed; written as a new ledger version.
+
+    The number of pending rows a rule matched is written beside it.
+    """
+    ledger, matcher = _ledger(spark, tables_dir), _matcher(spark, tables_dir)
+    root = new_work_dir(spark, "ledger-classified")
+    store = LedgerStore(spark, f"{root}/ledger")
+    store.replace(classify.reclassify_pending(ledger, matcher))
+    matched = classify.reclassify_count(ledger, matcher).first()[0]
+    write_metrics(spark, f"{root}/metrics", {"pending_rows_matched": matched})
     return store.read()
 
 

@@ -9,7 +9,7 @@ from ledgerlake.constants import TAXONOMY_REPORT_RULE, TAXONOMY_REPORT_TITLE
 from ledgerlake.operators import rules as rule_ops
 from ledgerlake.session import new_work_dir
 from ledgerlake.sources import tables
-from ledgerlake.sources.sinks import write_single_text_file
+from ledgerlake.sources.sinks import write_metrics, write_single_text_file
 
 # Search terms of the registered search job: rules about markets filed under shopping.
 SEARCH_DESCRIPTION_TERM = "mercad"
@@ -54,7 +54,10 @@ def add_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def patch_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rule_ops.patch_rules(_rules(spark, tables_dir), _requests(spark, tables_dir))
+    """The rule table after the accepted patches; refused patches are written with their reason."""
+    rules, requests = _rules(spark, tables_dir), _requests(spark, tables_dir)
+    rule_ops.refused_patches(rules, requests).write.parquet(new_work_dir(spark, "refused-patches"))
+    return rule_ops.patch_rules(rules, requests)
 
 
 def delete_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -88,8 +91,10 @@ def rules_as_of(spark: SparkSession, tables_dir: str, moment: str = AS_OF) -> Da
 def remap_taxonomy(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Legacy label pairs remapped; the new rule table is written as a new version."""
     out = new_work_dir(spark, "rules-remapped")
-    rule_ops.remap_taxonomy(_rules(spark, tables_dir)).write.parquet(out)
-    return spark.read.parquet(out)
+    rule_ops.remap_taxonomy(_rules(spark, tables_dir)).write.parquet(f"{out}/rules")
+    remapped = spark.read.parquet(f"{out}/rules")
+    write_metrics(spark, f"{out}/metrics", {"changed_rules": remapped.filter("changed").count()})
+    return remapped
 
 
 def relabel_exact(spark: SparkSession, tables_dir: str) -> DataFrame:

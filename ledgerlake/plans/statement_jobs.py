@@ -92,8 +92,13 @@ def rejected_rows_by_reason(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def normalize_statements(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Accepted lines as ledger transactions (reconciliation lines and rejects removed)."""
-    return _normalized(spark, tables_dir)
+    """Accepted lines as ledger transactions (reconciliation lines and rejects removed).
+
+    The rejected lines are kept apart, with their reason, in a folder of their own.
+    """
+    rows = _rows(spark, tables_dir)
+    cleaning.reject_malformed_rows(rows).write.parquet(new_work_dir(spark, "rejected-lines"))
+    return cleaning.normalize_statements(rows)
 
 
 def date_format_profile(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import json
+
+from pyspark.sql import DataFrame, SparkSession
 
 
 def write_single_text_file(lines: DataFrame, order_col: str, text_col: str, folder: str) -> None:
@@ -18,3 +20,8 @@ def write_single_text_file(lines: DataFrame, order_col: str, text_col: str, fold
         .write.option("lineSep", "\n")
         .text(folder)
     )
+
+
+def write_metrics(spark: SparkSession, folder: str, metrics: dict) -> None:
+    """Write a small JSON document of run figures as one text file."""
+    spark.createDataFrame([(json.dumps(metrics),)], "value string").coalesce(1).write.text(folder)
