@@ -220,12 +220,23 @@ def apply_winner(df: DataFrame, status_filter: Column | None) -> DataFrame:
     )
 
 
-def reclassify_pending(ledger: DataFrame, matcher: RuleMatcher) -> DataFrame:
-    """Every ledger row; pending rows get their winning rule's labels and become reviewed."""
+def reclassify_pending(ledger: DataFrame, matcher: RuleMatcher, observation=None) -> DataFrame:
+    """Every ledger row; pending rows get their winning rule's labels and become reviewed.
+
+    With an ``Observation``, the pass that writes the result also counts the
+    pending rows a rule matched (``pending_rows_matched``), with no second scan.
+    """
     cols = ledger.columns
     pending = F.col("classification_review_status") == PENDING
     pending = F.coalesce(pending, F.lit(False))
-    out = apply_winner(matcher.with_winner(ledger, when=pending), pending)
+    matched = matcher.with_winner(ledger, when=pending)
+    if observation is not None:
+        matched = matched.observe(
+            observation,
+            F.count_if(pending & F.col("_rule").isNotNull()).alias("pending_rows_matched"),
+            F.count_if(pending).alias("pending_rows"),
+        )
+    out = apply_winner(matched, pending)
     out = out.withColumn(
         "classification_review_status",
         F.when(pending, F.lit(REVIEWED)).otherwise(F.col("classification_review_status")),

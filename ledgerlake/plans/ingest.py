@@ -20,7 +20,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from pyspark import StorageLevel
@@ -120,26 +120,25 @@ def _run(spark, parsed, rows, store, rules, report_dir, stop_at, max_listed_rule
         survivors = dedup.new_transactions(staged, ledger, order)
         new_ledger_rows = survivors.withColumn("txn_id", transaction_id()).select(*LEDGER_COLUMNS)
         # New rows are classified before the append, so a normal run only appends.
-        matched = matcher.with_winner(new_ledger_rows).persist(StorageLevel.MEMORY_AND_DISK)
-        classified_new = classify.apply_winner(matched, None).withColumn(
-            "classification_review_status", F.lit(REVIEWED)
-        )
-        counts = matched.agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("_rule").isNotNull()).alias("m")).first()
+        # Observations count rows while they are written: no extra passes.
+        new_seen = Observation("new_rows")
+        classified_new = classify.reclassify_pending(new_ledger_rows, matcher, new_seen)
         total_read = staged.count()
         had_pending = store.has_pending()
-        old_matched = 0
-        if had_pending:
-            old_matched = classify.reclassify_count(store.read(), matcher).first()[0]
         store.append(classified_new)
-        matched.unpersist()
         if stop_at == "after_append":
             raise RunStopped(stop_at)
+        old_matched = 0
         if had_pending:
-            current = store.read()
-            store.replace(classify.reclassify_pending(current, matcher))
+            old_seen = Observation("old_pending")
+            store.replace(classify.reclassify_pending(store.read(), matcher, old_seen))
+            # Rows appended by this run are reviewed already, so only older
+            # pending rows are counted here.
+            old_matched = old_seen.get["pending_rows_matched"]
         if stop_at == "after_classify":
             raise RunStopped(stop_at)
-        return _summary(spark, total_read, counts["n"], counts["m"] + old_matched)
+        counts = new_seen.get
+        return _summary(spark, total_read, counts["pending_rows"], counts["pending_rows_matched"] + old_matched)
     finally:
         store.files.remove_tree(staging)
 

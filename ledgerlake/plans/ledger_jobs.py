@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.amounts import cents
@@ -68,9 +68,9 @@ def reclassify_pending(spark: SparkSession, tables_dir: str) -> DataFrame:
     ledger, matcher = _ledger(spark, tables_dir), _matcher(spark, tables_dir)
     root = new_work_dir(spark, "ledger-classified")
     store = LedgerStore(spark, f"{root}/ledger")
-    store.replace(classify.reclassify_pending(ledger, matcher))
-    matched = classify.reclassify_count(ledger, matcher).first()[0]
-    write_metrics(spark, f"{root}/metrics", {"pending_rows_matched": matched})
+    seen = Observation("reclassify")
+    store.replace(classify.reclassify_pending(ledger, matcher, seen))
+    write_metrics(spark, f"{root}/metrics", seen.get)
     return store.read()
 
 
