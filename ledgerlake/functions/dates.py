@@ -52,10 +52,11 @@ def installment_offset(installment_text: Column, doc_type: Column) -> Column:
 def period_of_index(t: Column) -> Column:
     """'MM-YYYY' for a month index t = year * 12 + month - 1 (null stays null)."""
     month = F.pmod(t, F.lit(12))
-    year = (t - month).cast("long") / 12
+    # Decimal division of an exact multiple of 12 stays exact for any BIGINT.
+    year = ((t - month).cast("decimal(38,0)") / F.lit(12)).cast("decimal(38,0)")
     return F.when(
         t.isNotNull(),
-        F.concat(F.lpad((month + 1).cast("string"), 2, "0"), F.lit("-"), year.cast("long").cast("string")),
+        F.concat(F.lpad((month + 1).cast("string"), 2, "0"), F.lit("-"), year.cast("string")),
     )
 
 
