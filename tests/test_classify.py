@@ -101,3 +101,26 @@ def test_per_text_matching_agrees(spark, small_tables):
     rows = m.with_winner(led, per_text=False).select("txn_id", "_rule.rule_id").collect()
     texts = m.with_winner(led, per_text=True).select("txn_id", "_rule.rule_id").collect()
     assert sorted(map(tuple, rows), key=str) == sorted(map(tuple, texts), key=str)
+
+
+def test_short_and_accented_patterns_agree_across_plans(spark):
+    # Patterns and descriptions made up for the test: one- and two-letter
+    # patterns, accents, a pattern longer than any description, repeated text.
+    short_rules = rules(
+        spark,
+        [
+            ("s1", "x", "A", None),
+            ("s2", "ão", "B", "b"),
+            ("s3", "PÃO", "C", "c"),
+            ("s4", "pão de queijo quente e muito longo demais", "D", None),
+            ("s5", "ÃO", "E", "e"),
+            ("s6", "zz", "F", None),
+        ],
+    )
+    texts = ["Pão de queijo", "caixa", "ação", "zz", "z", "", "PÃO PÃO", "nothing"]
+    led = ledger(spark, [(t, "pending", None, None) for t in texts])
+    listed = classify.match_longest_rule(led, classify.RuleMatcher(short_rules)).collect()
+    indexed = classify.match_longest_rule(led, classify.RuleMatcher(short_rules, max_listed_rules=0)).collect()
+    assert sorted(map(tuple, listed), key=str) == sorted(map(tuple, indexed), key=str)
+    winners = {r["txn_id"]: r["rule_id"] for r in listed}
+    assert winners == {"t0": "s3", "t1": "s1", "t2": "s2", "t3": "s6", "t4": None, "t5": None, "t6": "s3", "t7": None}
