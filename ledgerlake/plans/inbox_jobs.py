@@ -69,7 +69,7 @@ def ingest_statements(spark: SparkSession, tables_dir: str) -> DataFrame:
         _files(spark, tables_dir),
         store,
         tables.category_rules(spark, tables_dir),
-        report_dir=f"{store.root}/_reports",
+        report_dir=f"{store.root}/reports",
     )
 
 

@@ -4,7 +4,7 @@ Layout under one root folder::
 
     part-000001-base-<token>/     a whole ledger (written by a rewrite)
     part-000002-append-<token>/   new rows appended after it
-    _staging-<token>/             a run's staged batch, removed by that run
+    staging-<token>/              a run's staged batch, removed by that run
 
 A part counts once Spark's writer committed it (its ``_SUCCESS`` marker is
 there); a write that fails midway leaves no marker and is ignored. The current
@@ -119,4 +119,4 @@ class LedgerStore:
         return not self.read().filter(F.col("classification_review_status") == "pending").isEmpty()
 
     def staging_path(self) -> str:
-        return f"{self.root}/_staging-{uuid.uuid4().hex[:12]}"
+        return f"{self.root}/staging-{uuid.uuid4().hex[:12]}"

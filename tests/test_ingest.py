@@ -45,7 +45,7 @@ def test_counters_and_rerun(uninterrupted, spark, inputs):
 
 def test_no_staging_left(uninterrupted, spark):
     store = uninterrupted[0]
-    assert [n for n in HadoopFiles(spark).list_dirs(store.root) if n.startswith("_staging")] == []
+    assert [n for n in HadoopFiles(spark).list_dirs(store.root) if n.startswith("staging-")] == []
 
 
 @pytest.mark.parametrize("stop_at", ingest.STOP_POINTS)
@@ -54,7 +54,7 @@ def test_restart_after_stop_matches_one_run(uninterrupted, spark, inputs, stop_a
     store = LedgerStore(spark, new_work_dir(spark, "test-ledger"), ledger_path)
     with pytest.raises(ingest.RunStopped):
         ingest.ingest_statements(spark, files, store, rules, stop_at=stop_at)
-    assert [n for n in HadoopFiles(spark).list_dirs(store.root) if n.startswith("_staging")] == []
+    assert [n for n in HadoopFiles(spark).list_dirs(store.root) if n.startswith("staging-")] == []
     summary = ingest.ingest_statements(spark, files, store, rules).first()
     assert content(store.read()) == content(uninterrupted[0].read())
     assert summary["total_read"] == uninterrupted[1]["total_read"]
