@@ -111,3 +111,26 @@ def test_tables_scan_matches_csv_reader(spark, small_tables):
         for n, row in enumerate(rows[1:]):
             want.add((r["path"], n + 2, *[row[pos[c]] if pos[c] < len(row) else None for c in REQUIRED_COLUMNS]))
     assert got == want
+
+
+def test_reading_a_real_inbox_folder(spark):
+    import os
+
+    from ledgerlake.session import new_work_dir
+
+    root = new_work_dir(spark, "test-inbox").replace("file:", "")
+    written = {}
+    for path, raw in FILES.items():
+        if not raw or path.rsplit("/", 1)[-1].startswith("_"):
+            continue  # the file source lists neither empty nor hidden files
+        target = os.path.join(root, path)
+        os.makedirs(os.path.dirname(target), exist_ok=True)
+        with open(target, "wb") as fh:
+            fh.write(raw)
+        written[path] = raw
+    files = inbox.read_inbox(spark, root)
+    got = {r["path"].split(root + "/", 1)[1]: (r["verdict"], list(r["missing"])) for r in inbox.validate_statement_files(files).collect()}
+    want, records = expected()
+    assert got == {p: v for p, v in want.items() if p in written}
+    scanned = {(r[0].split(root + "/", 1)[1], *r[1:]) for r in inbox.scan_statements(files).collect()}
+    assert scanned == {r for r in records if r[0] in written}
