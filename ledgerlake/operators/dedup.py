@@ -15,10 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.dates import calendar_date
-from ledgerlake.operators.joins import MAX_BROADCAST_ROWS, estimated_bytes
-
-# How much larger than the batch the ledger must be for the broadcast-keys plan.
-LEDGER_TO_BATCH_RATIO = 4
+from ledgerlake.operators.joins import narrowed_to_keys
 from ledgerlake.schemas import DEDUP_KEY
 
 KEY_VALUE = "_key_value"
@@ -68,11 +65,9 @@ def seen_keys(batch_keys: DataFrame, ledger: DataFrame, max_broadcast_keys: int
     and the anti join shuffles both sides (the count is skipped then, since
     recomputing a batch as large as the ledger would cost more than it saves).
     """
-    limit = MAX_BROADCAST_ROWS if max_broadcast_keys is None else max_broadcast_keys
-    much_larger = estimated_bytes(ledger) >= LEDGER_TO_BATCH_RATIO * estimated_bytes(batch_keys)
-    if limit > 0 and much_larger and batch_keys.limit(limit + 1).count() <= limit:
-        return ledger.select(*key_columns()).join(F.broadcast(batch_keys), KEY_NAMES, "left_semi").distinct()
-    return ledger_keys(ledger)
+    keys = ledger.select(*key_columns())
+    narrowed = narrowed_to_keys(keys, batch_keys, KEY_NAMES, max_broadcast_keys)
+    return narrowed.distinct()
 
 
 def dedup_against_ledger(batch: DataFrame, ledger: DataFrame, max_broadcast_keys: int | None = None) -> DataFrame:
@@ -97,7 +92,7 @@ def discarded_duplicates(batch: DataFrame, ledger: DataFrame) -> DataFrame:
     rows = batch.withColumn("_uid", F.monotonically_increasing_id())
     keyed = rows.select(*key_columns(), "source_path", "row_no", "_uid")
     survivors = keyed.groupBy(*KEY_NAMES).agg(F.min(F.struct("source_path", "row_no", "_uid")).alias("_kept"))
-    in_ledger = ledger_keys(ledger).withColumn("_in_ledger", F.lit(True))
+    in_ledger = seen_keys(keyed.select(*KEY_NAMES), ledger).withColumn("_in_ledger", F.lit(True))
     return (
         keyed.join(survivors, KEY_NAMES)
         .join(in_ledger, KEY_NAMES, "left")
@@ -148,8 +143,9 @@ def date_format_duplicates(kept_batch: DataFrame, ledger: DataFrame) -> DataFram
         "description",
         "installment",
         F.col("date").alias("ledger_date"),
-        calendar_date(F.col("date")).alias("_day"),
-    ).filter(F.col("_day").isNotNull())
+    )
+    led = narrowed_to_keys(led, b, [KEY_VALUE, "description", "installment"])
+    led = led.withColumn("_day", calendar_date(F.col("ledger_date"))).filter(F.col("_day").isNotNull())
     return (
         b.join(led, [KEY_VALUE, "description", "installment", "_day"])
         .filter(F.col("batch_date") != F.col("ledger_date"))

@@ -26,3 +26,24 @@ def join_small(big: DataFrame, small: DataFrame, on, how: str = "left", max_broa
 def estimated_bytes(df: DataFrame) -> int:
     """The optimizer's size estimate of ``df`` (from file sizes; nothing is run)."""
     return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+# How much larger the big side must be (by the planner's estimate) before its
+# rows are first narrowed to the keys of a small side.
+BIG_TO_SMALL_RATIO = 4
+
+
+def narrowed_to_keys(big: DataFrame, small_keys: DataFrame, on: list[str], max_broadcast_keys: int | None = None) -> DataFrame:
+    """``big`` semi-joined to the distinct ``small_keys`` when that pays off, else ``big``.
+
+    When ``big`` is estimated to be much larger and ``small_keys`` holds a
+    counted, bounded number of keys, the keys are broadcast and ``big`` is only
+    scanned and filtered, never shuffled. The result is the same either way for
+    a join of ``big`` with the small side on ``on``.
+    """
+    limit = MAX_BROADCAST_ROWS if max_broadcast_keys is None else max_broadcast_keys
+    keys = small_keys.select(*on).distinct()
+    if limit > 0 and estimated_bytes(big) >= BIG_TO_SMALL_RATIO * estimated_bytes(keys):
+        if keys.limit(limit + 1).count() <= limit:
+            return big.join(F.broadcast(keys), on, "left_semi")
+    return big

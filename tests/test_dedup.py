@@ -76,3 +76,22 @@ def test_broadcast_keys_plan_gives_the_same_rows(spark, small_tables):
     keys = dedup.seen_keys(few.select(*dedup.key_columns()).distinct(), led, max_broadcast_keys=10_000)
     reduced = few.withColumn(dedup.KEY_VALUE, few["value"] + 0.0).join(keys, dedup.KEY_NAMES, "left_anti").select(*few.columns)
     assert sorted(map(tuple, plain.collect()), key=str) == sorted(map(tuple, reduced.collect()), key=str)
+
+
+def test_narrowed_and_plain_plans_agree(spark, small_tables, monkeypatch):
+    from ledgerlake.operators import cleaning, joins
+    from ledgerlake.sources import tables
+
+    led = tables.ledger_entries(spark, small_tables)
+    few = cleaning.normalize_statements(tables.statement_rows(spark, small_tables)).orderBy("source_path", "row_no").limit(400)
+
+    def run():
+        kept = dedup.dedup_against_ledger(few, led)
+        return (
+            sorted(map(tuple, dedup.date_format_duplicates(kept, led).collect()), key=str),
+            sorted(map(tuple, dedup.discarded_duplicates(few, led).collect()), key=str),
+        )
+
+    narrowed = run()
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
+    assert run() == narrowed
