@@ -90,3 +90,53 @@ def test_compaction_keeps_the_rows(uninterrupted, spark):
     assert kinds[-1] == "base"
     assert content(store.read()) == before
     assert len(store.current_paths()) == 1
+
+
+HEADER = "amount|date|description|installments|category|bank|doc_type|owner|extraction_date|payment_date"
+
+
+def run_on(spark, files, ledger_rows=()):
+    """One import of made-up statement files into a fresh ledger."""
+    import datetime as dt
+
+    from ledgerlake.schemas import LEDGER_SCHEMA, RULE_SCHEMA, STATEMENT_FILE_SCHEMA
+
+    root = new_work_dir(spark, "test-scenario")
+    spark.createDataFrame(list(ledger_rows), LEDGER_SCHEMA).write.parquet(f"{root}/start")
+    store = LedgerStore(spark, f"{root}/ledger", f"{root}/start")
+    frame = spark.createDataFrame(
+        [(p, len(b), dt.datetime(2024, 5, 1), bytearray(b)) for p, b in files.items()], STATEMENT_FILE_SCHEMA
+    )
+    rules = spark.createDataFrame([("r1", "bakery", "Food", "Bakery")], RULE_SCHEMA)
+    return tuple(ingest.ingest_statements(spark, frame, store, rules).first())[:4], store
+
+
+# Statement lines below are made up for the test.
+BAKERY = "82.40|2024-03-05|Corner bakery|1/1|Food|banco azul|bank statement|ANA LIMA|2024-03-06|2024-03-05"
+TYRES = "-31.00|2024-03-07|Tyre shop|2/4|Car|VERDE|credit card statement|rui costa|2024-03-08|2024-04-10"
+
+
+def test_two_new_rows(spark):
+    counts, store = run_on(spark, {"in/a.csv": f"{HEADER}\n{BAKERY}\n{TYRES}\n".encode()})
+    assert counts == (2, 2, 0, 1)
+    assert store.read().count() == 2
+
+
+def test_row_already_in_the_ledger(spark):
+    known = ("L1", 82.4, "2024-03-05", "Corner bakery", "1/1", "Banco Azul", "conta corrente", "Ana", "06-03-2024",
+             "05-03-2024", "03-2024", "Food", None, "reviewed", "a.csv", None)
+    counts, store = run_on(spark, {"in/a.csv": f"{HEADER}\n{BAKERY}\n".encode()}, [known])
+    assert counts == (1, 0, 1, 0)
+    assert store.read().count() == 1
+
+
+def test_empty_file_and_one_row_file(spark):
+    counts, _ = run_on(spark, {"in/empty.csv": b"", "in/one.csv": f"{HEADER}\n{TYRES}\n".encode()})
+    assert counts == (1, 1, 0, 0)
+
+
+def test_same_purchase_under_two_banks(spark):
+    other_bank = BAKERY.replace("banco azul", "verde")
+    counts, store = run_on(spark, {"in/a.csv": f"{HEADER}\n{BAKERY}\n".encode(), "in/b.csv": f"{HEADER}\n{other_bank}\n".encode()})
+    assert counts == (2, 1, 1, 1)
+    assert [r["bank"] for r in store.read().collect()] == ["Banco Azul"]
