@@ -244,15 +244,6 @@ def reclassify_pending(ledger: DataFrame, matcher: RuleMatcher, observation=None
     return out.select(*cols)
 
 
-def reclassify_count(ledger: DataFrame, matcher: RuleMatcher) -> DataFrame:
-    """One-row count of pending rows a rule matches."""
-    pending = F.coalesce(F.col("classification_review_status") == PENDING, F.lit(False))
-    return (
-        matcher.with_winner(ledger.select("description", "classification_review_status"), when=pending)
-        .agg(F.count_if(pending & F.col("_rule").isNotNull()).alias("total_reclassified"))
-    )
-
-
 def pending_transactions(ledger: DataFrame) -> DataFrame:
     """Ledger rows whose status is exactly 'pending'."""
     return ledger.filter(F.col("classification_review_status") == PENDING)

@@ -18,7 +18,7 @@ from ledgerlake.constants import (
     PENDING,
     RECONCILIATION_MARKER,
 )
-from ledgerlake.functions.amounts import amount_text, parse_amount
+from ledgerlake.functions.amounts import parse_amount
 from ledgerlake.functions.dates import settlement_period, year_first_to_day_first
 from ledgerlake.functions.text import (
     file_base_name,
@@ -195,11 +195,6 @@ def settlement_periods(rows: DataFrame) -> DataFrame:
     )
 
 
-def amount_texts(rows: DataFrame, currency_sign: str = CURRENCY_SIGN) -> DataFrame:
-    """The amount text as converted, next to the raw cell (for diagnostics)."""
-    return rows.select("source_path", "row_no", "amount", amount_text(F.col("amount"), currency_sign).alias("amount_text"))
-
-
 def date_shape(date_text: Column) -> Column:
     """Shape of a purchase-date text: blank, ymd, dmy, other_dash or other."""
     dashes = F.length(date_text) - F.length(F.replace(date_text, F.lit("-"), F.lit("")))

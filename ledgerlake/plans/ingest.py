@@ -25,7 +25,6 @@ from pyspark.sql import functions as F
 
 from pyspark import StorageLevel
 
-from ledgerlake.constants import PENDING, REVIEWED
 from ledgerlake.operators import classify, cleaning, dedup
 from ledgerlake.schemas import LEDGER_COLUMNS, NORMALIZED_COLUMNS, RUN_SUMMARY_SCHEMA
 from ledgerlake.sources import inbox
@@ -141,7 +140,3 @@ def _run(spark, parsed, rows, store, rules, report_dir, stop_at, max_listed_rule
         return _summary(spark, total_read, counts["pending_rows"], counts["pending_rows_matched"] + old_matched)
     finally:
         store.files.remove_tree(staging)
-
-
-def pending_count(ledger: DataFrame) -> int:
-    return ledger.filter(F.col("classification_review_status") == PENDING).count()
