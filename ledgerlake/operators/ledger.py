@@ -233,7 +233,10 @@ def late_files_report(normalized: DataFrame, min_lag_months: int = 3) -> DataFra
         F.min("arrived_at").alias("arrived_at"),
         F.max(period_month_index(F.col("settlement_period"), strict=False)).alias("_latest"),
     )
-    arrived_idx = F.year("arrived_at") * 12 + F.month("arrived_at")
+    # Calendar fields of the landing instant in UTC, whatever the session's zone.
+    zone = normalized.sparkSession.conf.get("spark.sql.session.timeZone")
+    arrived_utc = F.to_utc_timestamp("arrived_at", zone)
+    arrived_idx = F.year(arrived_utc) * 12 + F.month(arrived_utc)
     return (
         per_file.filter(F.col("_latest").isNotNull())
         .withColumn("lag_months", (arrived_idx - F.col("_latest")).cast("int"))

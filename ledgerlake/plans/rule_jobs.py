@@ -15,8 +15,8 @@ from ledgerlake.sources.sinks import write_metrics, write_single_text_file
 SEARCH_DESCRIPTION_TERM = "mercad"
 SEARCH_CATEGORY_TERM = "compras"
 
-# Moment of the registered rules_as_of job.
-AS_OF = "2024-01-01 00:00:00"
+# Moment of the registered rules_as_of job (UTC).
+AS_OF = "2024-01-01T00:00:00Z"
 
 
 def _rules(spark, tables_dir):
