@@ -7,9 +7,10 @@ stored) wins; equal lengths go to the smaller rule_id.
 Two physical plans give the same answer:
 
 * **Rule list (default).** The rule table is small (hundreds to a few thousand
-  rules). After checking its size, the distinct patterns become one constant
-  array in priority order, and each description keeps the first pattern it
-  holds. It is a narrow projection: no shuffle and no join of transactions.
+  rules). After checking its size, the distinct patterns become constant
+  arrays, grouped by their first two characters, and each description keeps
+  the highest-priority pattern it holds. It is a narrow projection: no shuffle
+  and no join of transactions.
 * **Gram index.** Beyond ``max_listed_rules`` the rules are joined to the
   distinct descriptions on short grams (every pattern shares its first three
   characters, or all of itself if shorter, with some substring of a matching
@@ -83,23 +84,34 @@ def rank_rules(rules: DataFrame) -> DataFrame:
 def _listed_winner(desc_lower: Column, ranked: list) -> Column:
     """struct of the winning rule for a lower-case description, or null.
 
-    ``ranked`` is in priority order, so the first pattern the description holds
-    is the winner. The list is one constant array; ``filter`` keeps the
-    expression compact however many rules there are (a CASE chain of thousands
-    of branches would exceed the JVM's method size in generated code).
+    ``ranked`` is in priority order. Patterns are grouped by their first two
+    characters: a row first tests each group's two characters, then only the
+    patterns of the groups its text holds, and keeps the matching pattern with
+    the best priority. A description holds few of all character pairs, so most
+    patterns are never tried. Both lists are one JSON literal each, folded by
+    ``from_json`` into constant arrays, which keeps planning cheap.
     """
     if not ranked:
         return F.lit(None).cast(_WINNER_TYPE)
-    # One JSON text parsed by from_json: constant folding turns it into a single
-    # array literal, where thousands of struct and cast nodes would slow planning.
-    entries = [{"p_lower": r["p_lower"], **{f: r[f] for f in WINNER_FIELDS}} for r in ranked]
-    table = F.from_json(F.lit(json.dumps(entries, ensure_ascii=False)), f"array<{_WINNER_TYPE}>")
-    # The outer lambda binds the lower-case text once per row; the pattern loop
-    # reads that variable, so the text is not lower-cased again per pattern.
-    per_row = F.transform(
-        F.array(desc_lower), lambda d: F.get(F.filter(table, lambda r: d.contains(r["p_lower"])), 0)
+    groups: dict[str, list] = {}
+    for i, r in enumerate(ranked):
+        groups.setdefault(r["p_lower"][:2], []).append({"i": i, "p": r["p_lower"]})
+    grouped = [{"k": k, "ps": v} for k, v in groups.items()]
+    group_table = F.from_json(
+        F.lit(json.dumps(grouped, ensure_ascii=False)), "array<struct<k:string,ps:array<struct<i:int,p:string>>>>"
     )
-    return F.get(per_row, 0)
+    entries = [{"p_lower": r["p_lower"], **{f: r[f] for f in WINNER_FIELDS}} for r in ranked]
+    labels = F.from_json(F.lit(json.dumps(entries, ensure_ascii=False)), f"array<{_WINNER_TYPE}>")
+
+    def best_index(d: Column) -> Column:
+        held = F.filter(group_table, lambda g: d.contains(g["k"]))
+        matches = F.flatten(F.transform(held, lambda g: F.filter(g["ps"], lambda p: d.contains(p["p"]))))
+        return F.array_min(F.transform(matches, lambda p: p["i"]))
+
+    # The outer lambda binds the lower-case text once per row; the loops read
+    # that variable, so the text is not lower-cased again per pattern.
+    index = F.get(F.transform(F.array(desc_lower), best_index), 0)
+    return F.get(labels, index)
 
 
 class RuleMatcher:
