@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlake.llm import quality
+from ledgerlake.llm import pii, quality
 from ledgerlake.sources.tables import read_table
 
 
@@ -22,3 +24,17 @@ def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
         "quality.kept",
         "quality.n_failed_lines",
     )
+
+
+def pseudonym_key(spark: SparkSession) -> str:
+    """The secret behind the pseudonyms: the setting ``spark.ledgerlake.pseudonymKey``.
+
+    Without it every run draws a new key, so pseudonyms link documents within one run only.
+    """
+    return spark.conf.get("spark.ledgerlake.pseudonymKey", None) or secrets.token_hex(32)
+
+
+def pseudonymous_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with its personal data replaced by pseudonyms of the same format."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return pii.pseudonymize(docs, pseudonym_key(spark))
