@@ -6,7 +6,7 @@ import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlake.llm import pii, quality
+from ledgerlake.llm import licenses, pii, quality
 from ledgerlake.sources.tables import read_table
 
 
@@ -38,3 +38,18 @@ def pseudonymous_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with its personal data replaced by pseudonyms of the same format."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     return pii.pseudonymize(docs, pseudonym_key(spark))
+
+
+def license_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which licences each document names or carries a notice of, and where."""
+    found = licenses.find_licenses(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    return found.selectExpr(
+        "doc_id",
+        "license.n_words",
+        "license.n_phrases AS n_base",
+        "license.first_word",
+        "license.last_word",
+        "license.phrase_labels AS base_labels",
+        "license.labels",
+        "license.score",
+    )
