@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import secrets
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ledgerlake.llm import licenses, pii, quality
+from ledgerlake.llm import compression, licenses, pii, quality, sharding
 from ledgerlake.sources.tables import read_table
 
 
@@ -53,3 +54,28 @@ def license_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
         "license.labels",
         "license.score",
     )
+
+
+SHARDS = 24
+
+
+def sharded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The shard and slot of every document, and its shard once one more is added."""
+    placed = sharding.assign_shards(read_table(spark, tables_dir, "documents"), SHARDS)
+    return placed.select("doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", "grown_shard")
+
+
+def held_out(key: Column, parts: int, part: int) -> Column:
+    """True for the documents that a model must not learn from."""
+    return F.coalesce(F.crc32(key.cast("string")) % parts == part, F.lit(False))
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each document is good text; a fifth of the ids is never learned from."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    labels = read_table(spark, tables_dir, "labels")
+    own = held_out(F.col("doc_id"), 5, 0)
+    model = compression.fit(docs.where(~own), labels.where(~own))
+    return compression.score(docs, model, ["doc_id"]).select(
+        "doc_id", own.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted")
+    )
