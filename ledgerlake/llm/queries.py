@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import os
 import secrets
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.llm import compression, licenses, pii, quality, sharding
+from ledgerlake.llm import compression, licenses, packing, pii, quality, sharding
 from ledgerlake.sources.tables import read_table
 
 
@@ -79,3 +80,14 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return compression.score(docs, model, ["doc_id"]).select(
         "doc_id", own.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted")
     )
+
+
+def tokenizer_file(name: str) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents as pieces of training sequences of 2048 tokens."""
+    docs = read_table(spark, tables_dir, "documents")
+    pieces = packing.cut_into_pieces(docs, tokenizer_file("byte_bpe_50k.json"))
+    return packing.pack(pieces)
