@@ -8,7 +8,7 @@ import secrets
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.llm import compression, licenses, packing, pii, quality, sharding
+from ledgerlake.llm import compression, jaccard, licenses, mixing, packing, pii, quality, sharding, vectors
 from ledgerlake.sources.tables import read_table
 
 
@@ -91,3 +91,19 @@ def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents")
     pieces = packing.cut_into_pieces(docs, tokenizer_file("byte_bpe_50k.json"))
     return packing.pack(pieces)
+
+
+def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The near-duplicate group of every document."""
+    return jaccard.near_duplicates(read_table(spark, tables_dir, "documents"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links and groups of all embeddings that share a label."""
+    return vectors.near_duplicate_vectors(read_table(spark, tables_dir, "embeddings"))
+
+
+def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which documents a training run reads, how often and in which order."""
+    mixed = mixing.mix(read_table(spark, tables_dir, "documents").select("doc_id", "source", "text"))
+    return mixed.select("doc_id", "source", "mix_tokens", "mix_epoch", "mix_position")
