@@ -8,7 +8,7 @@ import secrets
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.llm import compression, jaccard, licenses, mixing, packing, pii, quality, sharding, vectors
+from ledgerlake.llm import compression, jaccard, lattice, licenses, mixing, packing, pii, quality, sharding, vectors
 from ledgerlake.sources.tables import read_table
 
 
@@ -107,3 +107,10 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which documents a training run reads, how often and in which order."""
     mixed = mixing.mix(read_table(spark, tables_dir, "documents").select("doc_id", "source", "text"))
     return mixed.select("doc_id", "source", "mix_tokens", "mix_epoch", "mix_position")
+
+
+def text_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each document is under a subword model; a seventh of the ids is never learned from."""
+    own = held_out(F.col("doc_id"), 7, 2)
+    scored = lattice.score_texts(read_table(spark, tables_dir, "documents"), ~own, tokenizer_file("piece_bpe_32k.model"))
+    return scored.select("doc_id", own.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
