@@ -174,23 +174,27 @@ def linked_groups(members: DataFrame, texts: DataFrame, documents: int) -> DataF
     members = members.withColumn("far", F.lit(None).cast("double"))
     while True:
         grouped = members.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
-        regions = grouped.groupBy("region").agg(
-            F.min(F.struct("node", "size", "place", "root")).alias("pivot"),
-            F.count("*").alias("n"),
-            F.min("root").alias("low"),
-            F.max("root").alias("high"),
+        # pairs of different groups are what is left to compare
+        parts = grouped.groupBy("region", "root").agg(F.count("*").alias("n"), F.min(F.struct("node", "size", "place", "root")).alias("pivot"))
+        regions = parts.groupBy("region").agg(
+            F.min("pivot").alias("pivot"),
+            F.max_by("root", "n").alias("main"),
+            F.sum("n").cast("double").alias("n"),
+            F.sum(F.col("n").cast("double") * F.col("n")).alias("same"),
         )
-        regions = stored(regions.where("low != high").drop("low", "high"), "regions")
-        left = regions.agg(F.sum(F.expr("CAST(n AS DOUBLE) * (n - 1) / 2"))).first()[0] or 0
+        regions = stored(regions.where("n * n > same"), "regions")
+        left = regions.agg(F.sum(F.expr("(n * n - same) / 2"))).first()[0] or 0
         if not left:
             return groups
         direct = left <= DIRECT_PAIRS * documents
-        open_members = grouped.join(regions, "region")
+        open_members = grouped.join(regions.select("region", "pivot", "main"), "region")
         if direct:
-            a, b = open_members.drop("pivot", "n").alias("a"), open_members.drop("pivot", "n").alias("b")
+            # members outside the region's largest group meet all others
+            a, b = open_members.where("root != main").alias("a"), open_members.alias("b")
+            met = "a.root != b.root AND (b.root = b.main OR a.node < b.node)"
             near = F.coalesce(F.abs(F.col("a.far") - F.col("b.far")) <= limit, F.lit(True))
-            pairs = a.join(b, F.col("a.region") == F.col("b.region")).where("a.node < b.node AND a.root != b.root").where(near)
-            pairs = pairs.where(may_link("a.size", "a.place", "b.size", "b.place")).selectExpr("b.node AS a", "a.node AS b")
+            pairs = a.join(b, F.col("a.region") == F.col("b.region")).where(met).where(near)
+            pairs = pairs.where(may_link("a.size", "a.place", "b.size", "b.place")).selectExpr("greatest(a.node, b.node) AS a", "least(a.node, b.node) AS b")
         else:
             pairs = open_members.where("node != pivot.node AND root != pivot.root")
             pairs = pairs.where(may_link("size", "place", "pivot.size", "pivot.place")).selectExpr("node AS a", "pivot.node AS b")
