@@ -20,6 +20,7 @@ Groups of any size therefore cost about one comparison for each member and regio
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -34,8 +35,9 @@ SIMILAR_PERCENT = 80
 COUNTERS, BLOCKS = 1 << 20, 64
 # Beyond this many nodes, their texts are found by a shuffle instead of a broadcast.
 BROADCAST_NODES = 2_000_000
-# Once no more pairs than this for each document remain, they are compared directly.
-DIRECT_PAIRS = 4
+# After the first pivots, once no more pairs than this for each document remain, they are
+# compared directly.
+DIRECT_PAIRS = 64
 MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F], dtype=np.uint64)
 
 
@@ -172,7 +174,7 @@ def linked_groups(members: DataFrame, texts: DataFrame, documents: int) -> DataF
     links = spark.createDataFrame([], "a long, b long")
     groups = spark.createDataFrame([], "node long, root long")
     members = members.withColumn("far", F.lit(None).cast("double"))
-    while True:
+    for turn in count():
         grouped = members.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
         # pairs of different groups are what is left to compare
         parts = grouped.groupBy("region", "root").agg(F.count("*").alias("n"), F.min(F.struct("node", "size", "place", "root")).alias("pivot"))
@@ -186,7 +188,7 @@ def linked_groups(members: DataFrame, texts: DataFrame, documents: int) -> DataF
         left = regions.agg(F.sum(F.expr("(n * n - same) / 2"))).first()[0] or 0
         if not left:
             return groups
-        direct = left <= DIRECT_PAIRS * documents
+        direct = turn > 0 and left <= DIRECT_PAIRS * documents
         open_members = grouped.join(regions.select("region", "pivot", "main"), "region")
         if direct:
             # members outside the region's largest group meet all others
