@@ -32,5 +32,7 @@ def cents(c: Column) -> Column:
     """A double amount taken to two decimals (half away from zero), as a decimal.
 
     The cast rounds the shortest decimal form of the double, so 2.675 gives 2.68.
+    An amount too large for the type stops the job; it is never left out of a sum.
     """
-    return c.try_cast("decimal(38,2)")
+    exact = c.try_cast("decimal(38,2)")
+    return F.when(exact.isNull() & c.isNotNull(), F.raise_error(F.concat(F.lit("amount too large to add up: "), c))).otherwise(exact)

@@ -9,14 +9,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from ledgerlake.constants import CARD_DOC_TYPE
+from ledgerlake.functions.binding import bind
 
-# Optional sign and ASCII digits; at most 17 significant digits keep year * 12
-# inside BIGINT.
-INTEGER_PATTERN = r"^[+-]?0*[0-9]{1,17}$"
+# Optional sign and ASCII digits. Numbers are decimals of 30 digits, so that a year
+# times 12 stays exact in the widest decimal.
+INTEGER_PATTERN = r"^[+-]?0*[0-9]{1,30}$"
 
 
 def _as_int(c: Column) -> Column:
-    return F.when(c.rlike(INTEGER_PATTERN), c.cast("bigint"))
+    return F.when(c.rlike(INTEGER_PATTERN), c.cast("decimal(30,0)"))
 
 
 def year_first_to_day_first(c: Column) -> Column:
@@ -30,34 +31,37 @@ def purchase_month_index(date_text: Column) -> Column:
     Parts are split on '-': with a four-character first part the year comes first,
     otherwise the year is the third part; the month is always the second part.
     """
-    parts = F.split(date_text, "-", -1)
-    first = F.get(parts, 0)
-    year = _as_int(F.when(F.length(first) == 4, first).otherwise(F.get(parts, 2)))
-    month = _as_int(F.get(parts, 1))
-    return year * 12 + month - 1
+
+
+    def index(parts: Column) -> Column:
+        first = F.get(parts, 0)
+        year = F.when(F.length(first) == 4, first).otherwise(F.get(parts, 2))
+        return bind(year, _as_int) * 12 + bind(F.get(parts, 1), _as_int) - 1
+
+    return bind(F.split(date_text, "-", -1), index)
 
 
 def installment_number(installment_text: Column) -> Column:
     """k of an installment 'k/n' with exactly one '/' and an integer k, else null."""
-    parts = F.split(installment_text, "/", -1)
-    return F.when(F.size(parts) == 2, _as_int(F.get(parts, 0)))
+    return bind(F.split(installment_text, "/", -1), lambda parts: F.when(F.size(parts) == 2, _as_int(F.get(parts, 0))))
 
 
 def installment_offset(installment_text: Column, doc_type: Column) -> Column:
     """Months a card installment settles after the purchase: k - 1, else 0."""
-    k = installment_number(installment_text)
-    return F.when((doc_type == F.lit(CARD_DOC_TYPE)) & k.isNotNull(), k - 1).otherwise(F.lit(0))
+    return F.when(doc_type == F.lit(CARD_DOC_TYPE), F.coalesce(installment_number(installment_text) - 1, F.lit(0))).otherwise(F.lit(0))
 
 
 def period_of_index(t: Column) -> Column:
     """'MM-YYYY' for a month index t = year * 12 + month - 1 (null stays null)."""
-    month = F.pmod(t, F.lit(12))
-    # Decimal division of an exact multiple of 12 stays exact for any BIGINT.
-    year = ((t - month).cast("decimal(38,0)") / F.lit(12)).cast("decimal(38,0)")
-    return F.when(
-        t.isNotNull(),
-        F.concat(F.lpad((month + 1).cast("string"), 2, "0"), F.lit("-"), year.cast("string")),
-    )
+
+
+    def text(index: Column) -> Column:
+        month = F.pmod(index, F.lit(12)).cast("int")
+        # The division of an exact multiple of 12 is exact.
+        year = ((index - month).cast("decimal(32,0)") / F.lit(12)).cast("decimal(32,0)")
+        return F.concat(F.lpad((month + 1).cast("string"), 2, "0"), F.lit("-"), year.cast("string"))
+
+    return bind(t, text)
 
 
 def settlement_period(date_text: Column, installment_text: Column, doc_type: Column) -> Column:
@@ -74,10 +78,10 @@ def period_month_index(period: Column, strict: bool = True) -> Column:
     With ``strict=False`` the year may have any number of digits, as derived
     periods of odd dates do.
     """
-    pattern = r"^([0-9]{2})-([0-9]{4})$" if strict else r"^([0-9]{2})-([0-9]{1,17})$"
+    pattern = r"^([0-9]{2})-([0-9]{4})$" if strict else r"^([0-9]{2})-([0-9]{1,30})$"
     m = F.regexp_extract(period, pattern, 1)
     y = F.regexp_extract(period, pattern, 2)
-    return F.when(m != "", y.cast("long") * 12 + m.cast("long"))
+    return F.when(m != "", y.cast("long" if strict else "decimal(30,0)") * 12 + m.cast("long"))
 
 
 def period_of_month_index(idx: Column) -> Column:

@@ -86,17 +86,20 @@ def new_transactions(batch: DataFrame, ledger: DataFrame, order: tuple[str, ...]
 def discarded_duplicates(batch: DataFrame, ledger: DataFrame) -> DataFrame:
     """Every batch row an import discards, with the reason and the row it duplicates.
 
-    Each batch row gets a unique id right after it is read, so that copies of one
-    line (landed twice) can be told apart without grouping them.
+    Copies of one line (landed twice) are counted: one of them may survive, the
+    others are each reported.
     """
-    rows = batch.withColumn("_uid", F.monotonically_increasing_id())
-    keyed = rows.select(*key_columns(), "source_path", "row_no", "_uid")
-    survivors = keyed.groupBy(*KEY_NAMES).agg(F.min(F.struct("source_path", "row_no", "_uid")).alias("_kept"))
+    lines = [*KEY_NAMES, "source_path", "row_no"]
+    keyed = batch.select(*key_columns(), "source_path", "row_no").groupBy(*lines).agg(F.count(F.lit(1)).cast("int").alias("_copies"))
+    survivors = keyed.groupBy(*KEY_NAMES).agg(F.min(F.struct("source_path", "row_no")).alias("_kept"))
+    survives = F.col("_in_ledger").isNull() & (F.struct("source_path", "row_no") == F.col("_kept"))
     in_ledger = seen_keys(keyed.select(*KEY_NAMES), ledger).withColumn("_in_ledger", F.lit(True))
     return (
         keyed.join(survivors, KEY_NAMES)
         .join(in_ledger, KEY_NAMES, "left")
-        .filter(F.col("_in_ledger").isNotNull() | (F.col("_uid") != F.col("_kept._uid")))
+        .withColumn("_discarded", F.col("_copies") - F.when(survives, 1).otherwise(0))
+        .filter(F.col("_discarded") > 0)
+        .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_discarded"))))
         .select(
             "source_path",
             "row_no",

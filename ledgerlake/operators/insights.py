@@ -29,6 +29,18 @@ def merchant_key(description: Column, words: int = 2) -> Column:
     return F.array_join(F.slice(tokens, 1, words), " ")
 
 
+def written_key(description: Column, key: Column) -> Column:
+    """The key's words as the description writes them: all of them if they stand together, else the first.
+
+    Removing accents keeps every character's place, so the text is cut by position.
+    """
+    lowered = F.lower(description)
+    plain = F.translate(F.lower(fold_homoglyphs(description)), ACCENTED, PLAIN)
+    first = F.substring_index(key, " ", 1)
+    found = F.when(plain.contains(key), key).otherwise(first)
+    return F.substr(lowered, F.position(found, plain), F.length(found))
+
+
 def merchant_clusters(ledger: DataFrame, words: int = 2) -> DataFrame:
     """Descriptions grouped by merchant key, for keys spelled more than one way.
 
@@ -62,24 +74,27 @@ def suggest_rules(
 
     A proposal is a merchant key whose uncovered rows mostly carry one label
     pair; it is kept when, over all reviewed rows it would match, that label is
-    right often enough.
+    right often enough. The pattern is the text by which most of those rows write
+    the merchant, accents included, so that it matches them.
     """
     reviewed = ledger.filter(
         (F.col("classification_review_status") == REVIEWED) & F.col("category").isNotNull() & (F.col("category") != "")
     ).select("description", "category", "subcategory")
     uncovered = matcher.with_winner(reviewed, per_text=None).filter(F.col("_rule").isNull()).drop("_rule")
-    keyed = uncovered.withColumn("pattern", merchant_key(F.col("description"), words)).filter(F.length("pattern") >= 4)
-    labels = keyed.groupBy("pattern", "category", "subcategory").agg(F.count(F.lit(1)).alias("n"))
-    best = labels.groupBy("pattern").agg(
+    keyed = uncovered.withColumn("key", merchant_key(F.col("description"), words)).filter(F.length("key") >= 4)
+    keyed = keyed.withColumn("written", written_key(F.col("description"), F.col("key"))).filter(F.length("written") >= 4)
+    labels = keyed.groupBy("key", "category", "subcategory").agg(F.count(F.lit(1)).alias("n"))
+    spelled = keyed.groupBy("key", "written").count().groupBy("key").agg(F.max_by("written", F.struct("count", "written")).alias("pattern"))
+    best = labels.groupBy("key").agg(
         F.sum("n").alias("total"),
         F.max_by(F.struct("category", "subcategory"), F.struct("n", F.col("category"))).alias("label"),
         F.max("n").alias("support"),
     )
-    proposals = best.filter((F.col("support") >= min_support) & (F.col("support") >= F.lit(min_share) * F.col("total")))
+    proposals = best.join(spelled, "key").filter((F.col("support") >= min_support) & (F.col("support") >= F.lit(min_share) * F.col("total")))
     # Precision over every reviewed row the proposal would match, through the
     # same matching plans the classifier uses (proposals act as rules).
     as_rules = proposals.select(
-        F.col("pattern").alias("rule_id"),
+        F.col("key").alias("rule_id"),
         F.col("pattern").alias("description"),
         F.col("label.category").alias("manual_category"),
         F.col("label.subcategory").alias("manual_subcategory"),
@@ -101,9 +116,9 @@ def suggest_rules(
         as_rules.join(precision, "rule_id")
         .withColumn("precision", F.col("right") / F.col("matched"))
         .filter(F.col("precision") >= min_precision)
-        .join(proposals.select(F.col("pattern").alias("rule_id"), "support"), "rule_id")
+        .join(proposals.select(F.col("key").alias("rule_id"), "support"), "rule_id")
         .select(
-            F.col("rule_id").alias("pattern"),
+            F.col("description").alias("pattern"),
             "manual_category",
             "manual_subcategory",
             F.col("support").cast("long").alias("support"),

@@ -99,8 +99,15 @@ def card_bill_totals(ledger: DataFrame, card_doc_type: str = CARD_DOC_TYPE) -> D
     )
 
 
+SCHEDULE_BLOCK = 1000
+
+
 def installment_schedule(ledger: DataFrame, card_doc_type: str = CARD_DOC_TYPE) -> DataFrame:
-    """Settlement months of installments k..n of every card installment line k/n."""
+    """Settlement months of installments k..n of every card installment line k/n.
+
+    Long schedules are laid out in blocks, so no row ever holds a whole one. A line whose
+    n is beyond the integer range of ``installment_no`` stops the job.
+    """
     inst = strip_white_space(F.col("installment"))
     k = F.regexp_extract(inst, r"^([0-9]+)/([0-9]+)$", 1)
     n = F.regexp_extract(inst, r"^([0-9]+)/([0-9]+)$", 2)
@@ -108,8 +115,8 @@ def installment_schedule(ledger: DataFrame, card_doc_type: str = CARD_DOC_TYPE)
     rows = ledger.select(
         "txn_id",
         "value",
-        F.when(k != "", k.try_cast("int")).alias("_k"),
-        F.when(n != "", n.try_cast("int")).alias("_n"),
+        F.when(k != "", k.cast("decimal(38,0)")).alias("_k"),
+        F.when(n != "", n.cast("decimal(38,0)")).alias("_n"),
         base.alias("_base"),
         F.col("doc_type"),
     ).filter(
@@ -120,9 +127,10 @@ def installment_schedule(ledger: DataFrame, card_doc_type: str = CARD_DOC_TYPE)
         & (F.col("_k") <= F.col("_n"))
         & F.col("_base").isNotNull()
     )
-    return rows.select(
-        "txn_id", "value", "_base", F.explode(F.sequence(F.col("_k"), F.col("_n"))).alias("installment_no")
-    ).select(
+    first, last = F.col("_k").cast("int").cast("long"), F.col("_n").cast("int").cast("long")
+    blocks = rows.select("txn_id", "value", "_base", last.alias("_n"), F.explode(F.sequence(first, last, F.lit(SCHEDULE_BLOCK).cast("long"))).alias("_from"))
+    block = F.sequence(F.col("_from"), F.least(F.col("_from") + SCHEDULE_BLOCK - 1, F.col("_n")))
+    return blocks.select("txn_id", "value", "_base", F.explode(block).alias("installment_no")).select(
         "txn_id",
         F.col("installment_no").cast("int").alias("installment_no"),
         period_of_index(F.col("_base") + F.col("installment_no") - 1).alias("settlement_period"),
@@ -239,7 +247,8 @@ def late_files_report(normalized: DataFrame, min_lag_months: int = 3) -> DataFra
     arrived_idx = F.year(arrived_utc) * 12 + F.month(arrived_utc)
     return (
         per_file.filter(F.col("_latest").isNotNull())
-        .withColumn("lag_months", (arrived_idx - F.col("_latest")).cast("int"))
-        .filter(F.col("lag_months") >= min_lag_months)
+        .withColumn("_lag", arrived_idx - F.col("_latest"))
+        .filter(F.col("_lag") >= min_lag_months)
+        .withColumn("lag_months", F.when(F.col("_lag") >= min_lag_months, F.col("_lag")).cast("int"))
         .select("source_path", "arrived_at", period_of_month_index(F.col("_latest")).alias("latest_period"), "lag_months")
     )

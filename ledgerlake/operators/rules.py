@@ -81,7 +81,7 @@ def replay_requests(rules: DataFrame, requests: DataFrame, bucket_seconds: int =
     seq = F.struct("_phase", "requested_at", "request_id")
     ev = ev.withColumn("_setter", setter).withColumn(
         "_bucket",
-        F.when(F.col("_phase") == 0, F.lit(-1)).otherwise(F.floor(F.unix_seconds("requested_at") / bucket_seconds)).cast("long"),
+        F.when(F.col("_phase") == 0, F.lit(-(1 << 62))).otherwise(F.floor(F.unix_seconds("requested_at") / bucket_seconds)).cast("long"),
     )
     last_in_bucket = ev.groupBy("rule_id", "_bucket").agg(
         F.max_by("_setter", F.when(F.col("_setter").isNotNull(), seq)).alias("_last")

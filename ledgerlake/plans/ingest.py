@@ -19,6 +19,7 @@ classified by the rerun, and an uncommitted part is never read.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -37,17 +38,19 @@ class RunStopped(RuntimeError):
     """Raised when a run is told to stop at one of ``STOP_POINTS``."""
 
 
-def transaction_id(prefix: str = "") -> F.Column:
-    """Deterministic id of a new transaction from its duplicate key.
+def transaction_id(run: str, prefix: str = "") -> F.Column:
+    """Id of a new transaction from its duplicate key and the run that adds it.
 
-    New rows are unique by key and absent from the ledger, so the id is unique
-    across the ledger, and a retried write produces the same ids.
+    New rows of a run are unique by key, and a retried write produces the same ids.
+    The run tells apart a purchase whose ledger row was edited and which is then
+    imported again.
     """
     key = F.struct(
         (F.col(f"{prefix}value") + F.lit(0.0)).alias("v"),
         F.col(f"{prefix}date").alias("d"),
         F.col(f"{prefix}description").alias("s"),
         F.col(f"{prefix}installment").alias("i"),
+        F.lit(run).alias("run"),
     )
     return F.sha2(F.to_json(key), 256)
 
@@ -55,7 +58,7 @@ def transaction_id(prefix: str = "") -> F.Column:
 def to_ledger_rows(new_rows: DataFrame, ingested_at) -> DataFrame:
     """New normalized rows in ledger shape, with ids and the run time."""
     return (
-        new_rows.withColumn("txn_id", transaction_id())
+        new_rows.withColumn("txn_id", transaction_id(uuid.uuid4().hex))
         .withColumn("ingested_at", F.lit(ingested_at).cast("timestamp"))
         .select(*LEDGER_COLUMNS)
     )
@@ -117,7 +120,7 @@ def _run(spark, parsed, rows, store, rules, report_dir, stop_at, max_listed_rule
         matcher = classify.RuleMatcher(rules, max_listed_rules)
         ledger = store.read()
         survivors = dedup.new_transactions(staged, ledger, order)
-        new_ledger_rows = survivors.withColumn("txn_id", transaction_id()).select(*LEDGER_COLUMNS)
+        new_ledger_rows = survivors.withColumn("txn_id", transaction_id(uuid.uuid4().hex)).select(*LEDGER_COLUMNS)
         # New rows are classified before the append, so a normal run only appends.
         # Observations count rows while they are written: no extra passes.
         new_seen = Observation("new_rows")

@@ -19,19 +19,19 @@ def _held_out(txn_id) -> F.Column:
 def predict_category_for_unmatched(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Guess a category for pending rows no rule matches, learned from reviewed rows.
 
-    The model is trained without the held-out rows, its accuracy on them is
-    measured, and model and accuracy are saved; predictions are written beside
-    them. The ledger itself is not changed.
+    A first model is trained without the held-out rows to measure accuracy on them.
+    The model that predicts learns from all reviewed rows. It is saved with that
+    accuracy, and the predictions beside it. The ledger itself is not changed.
     """
     ledger = tables.ledger_entries(spark, tables_dir)
     rules = tables.category_rules(spark, tables_dir)
     labelled = insights.category_training_rows(ledger)
     train = labelled.filter(~_held_out(F.col("txn_id")))
     test = labelled.filter(_held_out(F.col("txn_id")))
-    model = insights.fit_category_model(train)
-    checked = insights.predict_categories(model, test).join(test.select("txn_id", "category"), "txn_id")
+    checked = insights.predict_categories(insights.fit_category_model(train), test).join(test.select("txn_id", "category"), "txn_id")
     accuracy = checked.agg(F.avg((F.col("predicted_category") == F.col("category")).cast("double"))).first()[0]
 
+    model = insights.fit_category_model(labelled)
     out = new_work_dir(spark, "category-model")
     model.write().save(f"{out}/model")
     write_metrics(spark, f"{out}/metrics", {"held_out_accuracy": accuracy})

@@ -32,14 +32,16 @@ MISSING_COLUMNS = "missing_columns"
 # One cell: quoted (with doubled quotes, optional closing quote, then literal
 # text up to the next delimiter) or unquoted (quotes after the first character
 # are literal), or empty. Possessive quantifiers keep matching linear.
-_QUOTED = r'"(?:[^"]++|"")*+(?:"[^|\r\n]*+)?'
-_UNQUOTED = r'[^"|\r\n][^|\r\n]*+'
+# Lines end with LF or CRLF; any other CR is part of its cell.
+_REST = r"[^|\r\n]*+(?:\r(?!\n)[^|\r\n]*+)*+"
+_QUOTED = rf'"(?:[^"]++|"")*+(?:"{_REST})?'
+_UNQUOTED = rf'(?:[^"|\r\n]|\r(?!\n)){_REST}'
 CELL = f"(?:{_QUOTED}|{_UNQUOTED})?"
 RECORD = f"{CELL}(?:\\|{CELL})*+"
 # Each cell is matched with the delimiter before it (the record gets a leading
 # '|'), so no match is empty and the scan never skips a delimiter.
 _CELL_IN_RECORD = f"\\|({CELL})"
-_UNQUOTE = r'^"((?:[^"]|"")*+)"?([^|\r\n]*)$'
+_UNQUOTE = r'^"((?:[^"]|"")*+)"?([^|\n]*)\z'
 
 _BOM = bytes([0xEF, 0xBB, 0xBF])
 

@@ -10,12 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 def write_single_text_file(lines: DataFrame, order_col: str, text_col: str, folder: str) -> None:
     """Write ``text_col`` as one UTF-8 text file in ``folder``, lines ordered by ``order_col``.
 
-    Meant for small reports: the lines are sorted and their ordered partitions
-    concatenated into one, so the file holds them in order, one per line.
+    Meant for small reports: all lines meet in one task, which sorts them.
     """
     (
-        lines.orderBy(order_col)
-        .coalesce(1)
+        lines.repartition(1)
+        .sortWithinPartitions(order_col)
         .select(text_col)
         .write.option("lineSep", "\n")
         .text(folder)

@@ -27,9 +27,10 @@ from ledgerlake.sources.ledger_store import HadoopFiles, LedgerStore
 
 ARRIVAL_ORDER = ("arrived_at", "source_path", "row_no")
 
-# Files older than this (relative to the newest one seen) would be skipped by the
-# file source; late files must never be, so the window is wide.
-MAX_FILE_AGE = "3650d"
+# The file source skips files that are older than the newest one by more than this.
+# No file may be skipped for being late, so it is ten thousand years. To keep the log
+# of files seen short, move or delete landed files that were imported long ago.
+MAX_FILE_AGE = "3650000d"
 
 
 def _emitted_before(spark: SparkSession, out_dir: str, epoch: int) -> DataFrame | None:
@@ -107,48 +108,59 @@ def stream_new_transactions(
     return read_emitted(spark, out_dir)
 
 
+def _epochs(spark: SparkSession, folder: str) -> list[str]:
+    files = HadoopFiles(spark)
+    return [n for n in files.list_dirs(folder) if n.startswith("epoch=") and files.exists(f"{folder}/{n}/_SUCCESS")]
+
+
 def read_emitted(spark: SparkSession, out_dir: str) -> DataFrame:
     """All rows emitted so far by ``stream_new_transactions``."""
-    files = HadoopFiles(spark)
-    parts = [f"{out_dir}/{n}" for n in files.list_dirs(out_dir) if n.startswith("epoch=")]
+    parts = [f"{out_dir}/{name}" for name in _epochs(spark, out_dir)]
     if not parts:
         schema = ", ".join(f"{c} {'bigint' if c == 'row_no' else 'double' if c == 'value' else 'string'}" for c in NORMALIZED_COLUMNS)
         return spark.createDataFrame([], schema)
     return spark.read.parquet(*parts).select(*NORMALIZED_COLUMNS)
 
 
+def _spend(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("settlement_period", "category").agg(
+        F.sum(cents(F.col("value"))).cast("decimal(38,2)").alias("total"),
+        F.count(F.lit(1)).alias("rows"),
+    )
+
+
 def streaming_spend_by_period(spark: SparkSession, emitted_dir: str, out_dir: str, checkpoint: str) -> DataFrame:
     """Running totals per settlement month and category over the emitted new rows.
 
-    A streaming aggregation in complete mode: late rows update old months and no
-    group is ever closed. Each trigger rewrites the totals table.
+    Each emitted batch has its own partial sums. A batch that was written again after a
+    stop has its sums written again too, so nothing counts twice; late rows add to old
+    months, and no month is ever closed. The totals are the sum of all parts.
     """
-    schema = spark.read.parquet(*[f"{emitted_dir}/{n}" for n in HadoopFiles(spark).list_dirs(emitted_dir) if n.startswith("epoch=")]).schema
+    emitted = read_emitted(spark, emitted_dir)
+    if not _epochs(spark, emitted_dir):
+        return _spend(emitted)
     rows = (
-        spark.readStream.schema(schema)
+        spark.readStream.schema(emitted.schema)
         .option("recursiveFileLookup", "true")
         .option("pathGlobFilter", "*.parquet")
+        .option("ignoreMissingFiles", "true")
         .option("maxFileAge", MAX_FILE_AGE)
         .parquet(emitted_dir)
-    )
-    totals = rows.groupBy("settlement_period", "category").agg(
-        F.sum(cents(F.col("value"))).cast("decimal(38,2)").alias("total"),
-        F.count(F.lit(1)).alias("rows"),
+        .select(F.regexp_extract("_metadata.file_path", r"/(epoch=[0-9]+)/[^/]*$", 1).alias("epoch"))
     )
 
-    def publish(batch: DataFrame, epoch: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out_dir}/totals-{epoch:06d}")
+    def add_up(batch: DataFrame, _: int) -> None:
+        for row in batch.distinct().collect():
+            part = spark.read.schema(emitted.schema).parquet(f"{emitted_dir}/{row['epoch']}")
+            _spend(part).write.mode("overwrite").parquet(f"{out_dir}/{row['epoch']}")
 
-    query = (
-        totals.writeStream.outputMode("complete")
-        .foreachBatch(publish)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
+    query = rows.writeStream.foreachBatch(add_up).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
-    latest = sorted(n for n in HadoopFiles(spark).list_dirs(out_dir) if n.startswith("totals-"))[-1]
-    return spark.read.parquet(f"{out_dir}/{latest}")
+    parts = [f"{out_dir}/{name}" for name in _epochs(spark, out_dir)]
+    if not parts:
+        return _spend(emitted.limit(0))
+    totals = spark.read.parquet(*parts).groupBy("settlement_period", "category")
+    return totals.agg(F.sum("total").cast("decimal(38,2)").alias("total"), F.sum("rows").alias("rows"))
 
 
 def ingest_statement_stream(

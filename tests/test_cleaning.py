@@ -38,12 +38,11 @@ def frame(spark, lines):
 @pytest.mark.parametrize(
     "date,inst,doc,expected",
     [
-        ("2024-01-15", "3/5", "credit card statement", "03-2024"),
-        ("2024-06-20", "1/1", "credit card statement", "06-2024"),
-        ("2024-03-10", "1/1", "bank statement", "03-2024"),
-        ("2024-11-15", "3/5", "credit card statement", "01-2025"),
-        ("28-12-2024", "3/5", "credit card statement", "02-2025"),
-        ("2024-03-10", "3/5", "bank statement", "03-2024"),
+        ("2023-08-31", "12/12", "credit card statement", "07-2024"),
+        ("2023-12-01", "2/2", "credit card statement", "01-2024"),
+        ("31-08-2023", "+6/10", "credit card statement", "01-2024"),
+        ("2023-08-31", "14/24", "voucher", "08-2023"),
+        ("2023-08-31", "100000000000000000/2", "credit card statement", "11-8333333333335356"),
         ("2024-03-10", "3", "credit card statement", "03-2024"),
         ("2024-03-10", "1/2/3", "credit card statement", "03-2024"),
         ("2024-03-10", "", "credit card statement", "03-2024"),
@@ -156,16 +155,10 @@ def test_outcomes_in_order(spark):
 
 
 def test_normalized_row(spark):
-    df = frame(
-        spark,
-        [
-            line(spark, amount="-31.00", date="2024-03-07", description="Tyre shop", installments="2/4", category="Car",
-                 bank="VERDE", doc_type="credit card statement", owner="rui costa", extraction_date="2024-03-08",
-                 payment_date="2024-04-10"),
-        ],
-    )
-    r = cleaning.normalize_statements(df).first().asDict()
-    assert r["value"] == -31.0 and r["bank"] == "Verde" and r["doc_type"] == "cartão de crédito" and r["owner"] == "Rui"
-    assert r["extraction_date"] == "08-03-2024" and r["payment_date"] == "10-04-2024" and r["settlement_period"] == "04-2024"
-    assert r["date"] == "2024-03-07" and r["classification_review_status"] == "pending" and r["subcategory"] is None
-    assert r["source_file"] == "a.csv"
+    dirty = line(spark, amount=" R$ 1 950,75 ", date="5-11-2023", description="\tSchool fees\u00a0", installments="10/11",
+                 category="", bank="norte sul", doc_type="Credit Card Statement", owner="  EVA-LU melo", extraction_date="2023-11-9",
+                 payment_date="")
+    r = cleaning.normalize_statements(frame(spark, [dirty])).first().asDict()
+    assert (r["value"], r["date"], r["description"], r["installment"]) == (1950.75, "5-11-2023", "School fees", "10/11")
+    assert (r["bank"], r["owner"], r["doc_type"]) == ("Norte Sul", "Eva-Lu", "cartão de crédito")
+    assert (r["extraction_date"], r["payment_date"], r["settlement_period"]) == ("9-11-2023", None, "08-2024")

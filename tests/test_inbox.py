@@ -13,8 +13,8 @@ T0 = dt.datetime(2024, 5, 1)
 
 # Statement files made up for the test, one per odd case.
 FILES = {
-    "inbox/a/plain.csv": (HEADER + "\n82.40|2024-03-05|Corner bakery|1/1|Food|banco azul|bank statement|ANA LIMA|2024-03-06|2024-03-05\n").encode(),
-    "inbox/b/bom_crlf.csv": ("﻿" + HEADER + "\r\n-31.00|2024-03-07|Tyre shop|2/4|Car|VERDE|credit card statement|rui costa|2024-03-08|2024-04-10\r\n").encode(),
+    "inbox/a/plain.csv": (HEADER + "\n" + "".join(f"{n}.5|{n}-02-2023|Bus ticket {n}|||norte sul||EVA||\n" for n in range(1, 9))).encode(),
+    "inbox/b/bom_crlf.csv": ("\ufeff" + HEADER + "\r\n7,25|01-02-2023|School|10/11||norte sul|voucher|||\r\n\r\n|||||||||\r\n").encode(),
     "inbox/c/reordered.csv": (
         " OWNER |bank|Amount|date|description|installments|category|doc_type|extraction_date|payment_date|extra\n"
         "ANA|verde|1,00|2024-01-01|\"pipe | inside \"\"quoted\"\"\"|1/1||bank statement|2024-01-02||surplus|more\n"
@@ -134,3 +134,10 @@ def test_reading_a_real_inbox_folder(spark):
     assert got == {p: v for p, v in want.items() if p in written}
     scanned = {(r[0].split(root + "/", 1)[1], *r[1:]) for r in inbox.scan_statements(files).collect()}
     assert scanned == {r for r in records if r[0] in written}
+
+
+def test_a_lone_carriage_return_stays_in_its_cell(spark):
+    content = (HEADER + '\r\n1|2|Cor\rner|4|5|6|7|8|9|"x\ry"\rz\n\r2|2|plain|4|5|6|7|8|9|10').encode()
+    table = spark.createDataFrame([("inbox/cr.csv", len(content), T0, bytearray(content))], STATEMENT_FILE_SCHEMA)
+    found = inbox.as_statement_rows(inbox.records_of(inbox.parse_files(table))).orderBy("row_no").collect()
+    assert [(r["amount"], r["description"], r["payment_date"]) for r in found] == [("1", "Cor\rner", "x\ry\rz"), ("\r2", "plain", "10")]

@@ -111,32 +111,36 @@ def run_on(spark, files, ledger_rows=()):
     return tuple(ingest.ingest_statements(spark, frame, store, rules).first())[:4], store
 
 
-# Statement lines below are made up for the test.
-BAKERY = "82.40|2024-03-05|Corner bakery|1/1|Food|banco azul|bank statement|ANA LIMA|2024-03-06|2024-03-05"
-TYRES = "-31.00|2024-03-07|Tyre shop|2/4|Car|VERDE|credit card statement|rui costa|2024-03-08|2024-04-10"
-
-
-def test_two_new_rows(spark):
-    counts, store = run_on(spark, {"in/a.csv": f"{HEADER}\n{BAKERY}\n{TYRES}\n".encode()})
-    assert counts == (2, 2, 0, 1)
-    assert store.read().count() == 2
-
-
-def test_row_already_in_the_ledger(spark):
-    known = ("L1", 82.4, "2024-03-05", "Corner bakery", "1/1", "Banco Azul", "conta corrente", "Ana", "06-03-2024",
-             "05-03-2024", "03-2024", "Food", None, "reviewed", "a.csv", None)
-    counts, store = run_on(spark, {"in/a.csv": f"{HEADER}\n{BAKERY}\n".encode()}, [known])
-    assert counts == (1, 0, 1, 0)
-    assert store.read().count() == 1
-
-
-def test_empty_file_and_one_row_file(spark):
-    counts, _ = run_on(spark, {"in/empty.csv": b"", "in/one.csv": f"{HEADER}\n{TYRES}\n".encode()})
-    assert counts == (1, 1, 0, 0)
-
-
-def test_same_purchase_under_two_banks(spark):
-    other_bank = BAKERY.replace("banco azul", "verde")
-    counts, store = run_on(spark, {"in/a.csv": f"{HEADER}\n{BAKERY}\n".encode(), "in/b.csv": f"{HEADER}\n{other_bank}\n".encode()})
-    assert counts == (2, 1, 1, 1)
-    assert [r["bank"] for r in store.read().collect()] == ["Banco Azul"]
+def statement(*lines):
+    return "\n".join([HEADER, *lines]).encode()
+
+
+def purchase(n, bank="norte sul", text="Bus ticket"):
+    """A statement line made up for the test."""
+    return f"-{n},10|{n}-02-2023|{text} {n}||Travel|{bank}|voucher|EVA|2023-03-01|"
+
+
+def test_only_lines_that_are_new_are_counted_and_stored(spark):
+    known = ("L1", -2.1, "2-02-2023", "Bus ticket 2", "", "Other", "voucher", "Eva", None, None, "02-2023", "Travel", None, "reviewed", "old.csv", None)
+    files = {
+        "in/2023/a.csv": statement(*[purchase(n) for n in (1, 2, 3)], purchase(4, text="Old bakery")),
+        "in/2023/b.csv": statement(purchase(3, bank="leste"), purchase(5)),
+        "in/none.csv": b"",
+    }
+    counts, store = run_on(spark, files, [known])
+    assert counts == (6, 4, 2, 1)
+    stored = {r["description"]: r for r in store.read().collect()}
+    assert len(stored) == 5 and stored["Bus ticket 3"]["bank"] == "Norte Sul" and stored["Bus ticket 2"]["txn_id"] == "L1"
+    assert (stored["Old bakery 4"]["category"], stored["Old bakery 4"]["subcategory"]) == ("Food", "Bakery")
+
+
+def test_importing_again_after_an_edit_gives_a_new_id(spark):
+    from pyspark.sql import functions as F
+
+    files = {"in/a.csv": statement(purchase(1), purchase(2))}
+    _, store = run_on(spark, files)
+    store.replace(store.read().withColumn("description", F.concat(F.lit("edited "), "description")))
+    table = spark.createDataFrame([("in/a.csv", 1, None, bytearray(files["in/a.csv"]))], "path string, size long, modified_at timestamp, content binary")
+    ingest.ingest_statements(spark, table, store, spark.createDataFrame([], "rule_id string, description string, manual_category string, manual_subcategory string"))
+    ids = [r["txn_id"] for r in store.read().collect()]
+    assert len(ids) == 4 == len(set(ids))
