@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.llm.text import BLANKS, bind, blank_separated_words
+from ledgerlake.functions.binding import bind
+from ledgerlake.llm.text import BLANKS, blank_separated_words
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50

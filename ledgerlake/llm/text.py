@@ -2,28 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # ASCII white space: space, tab, line feed, vertical tab, form feed, carriage return.
 BLANKS = " \t\n\x0b\f\r"
-UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-
-
-def bind(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)`` with ``value`` computed once per row.
-
-    The optimiser pastes an expression in at every place that names it; a lambda
-    variable holds the computed value instead.
-    """
-    return F.transform(F.array(value), use)[0]
-
-
-def lower_ascii(text: Column) -> Column:
-    """Lower-case A-Z and leave every other letter as it is."""
-    return F.translate(text, UPPER, UPPER.lower())
 
 
 def blank_separated_words(text: Column) -> Column:
