@@ -290,6 +290,13 @@ def reclassify_all_whatif(ledger: DataFrame, matcher: RuleMatcher) -> DataFrame:
     return m.filter(changed)
 
 
+def rule_coverage_by_period(ledger: DataFrame, matcher: RuleMatcher) -> DataFrame:
+    """How many of each settlement month's rows some rule matches, whatever their status."""
+    matched = matcher.with_winner(ledger.select("settlement_period", "description"), per_text=None)
+    counts = matched.groupBy("settlement_period").agg(F.count("*").alias("rows"), F.count("_rule").alias("matched"))
+    return counts.withColumn("share", F.col("matched") / F.col("rows"))
+
+
 def rule_hit_counts(ledger: DataFrame, rules: DataFrame, matcher: RuleMatcher) -> DataFrame:
     """Per rule: ledger rows it matches and rows it wins (zeros included).
 

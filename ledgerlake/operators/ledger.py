@@ -215,6 +215,23 @@ def unusual_charges(ledger: DataFrame, factor: float = 3.0, min_debits: int = 5)
     )
 
 
+def category_budget_drift(ledger: DataFrame, factor: float = 1.5) -> DataFrame:
+    """Months in which an owner's spend in a category exceeds ``factor`` times its usual level.
+
+    The usual level is the average of the six calendar months before, months without
+    spend included. A month counts once the owner's first spend is six months old.
+    """
+    month = F.col("settlement_period").rlike("^(0[1-9]|1[0-2])-[0-9]{4}$")
+    debits = ledger.filter((F.col("value") < 0) & month).withColumn("_m", period_month_index(F.col("settlement_period")))
+    monthly = debits.groupBy("owner", "category", "settlement_period", "_m").agg((-F.sum(cents(F.col("value")))).cast("decimal(38,2)").alias("spend"))
+    before = Window.partitionBy("owner", "category").orderBy("_m").rangeBetween(-6, -1)
+    earlier = F.coalesce(F.sum("spend").over(before), F.lit(0)).cast("decimal(30,2)")
+    judged = monthly.withColumn("_earlier", earlier).withColumn("_first", F.min("_m").over(Window.partitionBy("owner")))
+    exceeds = F.col("spend").cast("decimal(30,2)") * 6 > F.col("_earlier") * F.lit(str(factor)).cast("decimal(8,4)")
+    average = (F.col("_earlier").cast("double") / 6).alias("trailing_average")
+    return judged.filter((F.col("_m") - F.col("_first") >= 6) & exceeds).select("owner", "category", "settlement_period", "spend", average)
+
+
 def ledger_quality_violations(ledger: DataFrame) -> DataFrame:
     """One row per ledger row and failed check of the transaction model."""
     status = F.col("classification_review_status")

@@ -149,3 +149,11 @@ def unusual_charges(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ledger_quality_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ledger_ops.ledger_quality_violations(_ledger(spark, tables_dir))
+
+
+def category_budget_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ledger_ops.category_budget_drift(_ledger(spark, tables_dir))
+
+
+def rule_coverage_by_period(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return classify.rule_coverage_by_period(_ledger(spark, tables_dir), _matcher(spark, tables_dir))
