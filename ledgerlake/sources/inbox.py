@@ -32,16 +32,18 @@ MISSING_COLUMNS = "missing_columns"
 # One cell: quoted (with doubled quotes, optional closing quote, then literal
 # text up to the next delimiter) or unquoted (quotes after the first character
 # are literal), or empty. Possessive quantifiers keep matching linear.
-# Lines end with LF or CRLF; any other CR is part of its cell.
-_REST = r"[^|\r\n]*+(?:\r(?!\n)[^|\r\n]*+)*+"
-_QUOTED = rf'"(?:[^"]++|"")*+(?:"{_REST})?'
-_UNQUOTED = rf'(?:[^"|\r\n]|\r(?!\n)){_REST}'
+_QUOTED = r'"(?:[^"]++|"")*+(?:"[^|\r\n]*+)?'
+_UNQUOTED = r'[^"|\r\n][^|\r\n]*+'
 CELL = f"(?:{_QUOTED}|{_UNQUOTED})?"
 RECORD = f"{CELL}(?:\\|{CELL})*+"
 # Each cell is matched with the delimiter before it (the record gets a leading
 # '|'), so no match is empty and the scan never skips a delimiter.
 _CELL_IN_RECORD = f"\\|({CELL})"
-_UNQUOTE = r'^"((?:[^"]|"")*+)"?([^|\n]*)\z'
+_UNQUOTE = r'^"((?:[^"]|"")*+)"?([^|\r\n]*)$'
+
+# Lines end with LF or CRLF; any other CR is part of its cell. While a file is cut into
+# records, a noncharacter (which no interchanged text may hold) stands in for it.
+_LONE_CR, _CR_MARK = r"\r(?!\n)", "\ufdd1"
 
 _BOM = bytes([0xEF, 0xBB, 0xBF])
 
@@ -84,7 +86,8 @@ def unquote_cell(cell: Column) -> Column:
 
 def split_cells(record: Column) -> Column:
     """Array of the unquoted cells of one record."""
-    return F.transform(F.regexp_extract_all(F.concat(F.lit("|"), record), F.lit(_CELL_IN_RECORD), 1), unquote_cell)
+    cells = F.regexp_extract_all(F.concat(F.lit("|"), record), F.lit(_CELL_IN_RECORD), 1)
+    return F.transform(cells, lambda c: F.replace(unquote_cell(c), F.lit(_CR_MARK), F.lit("\r")))
 
 
 def parse_files(files: DataFrame) -> DataFrame:
@@ -104,7 +107,7 @@ def verdicts(parsed: DataFrame) -> DataFrame:
 def _parsed(files: DataFrame) -> DataFrame:
     text = _decoded(F.col("content"))
     valid = F.is_valid_utf8(text)
-    stripped = F.when(valid, strip_white_space(text))
+    stripped = F.when(valid, F.regexp_replace(strip_white_space(text), _LONE_CR, _CR_MARK))
     records = F.filter(F.regexp_extract_all(stripped, F.lit(RECORD), 0), lambda r: r != "")
     header = F.transform(split_cells(F.get(records, 0)), lambda n: F.lower(strip_white_space(n)))
     required = F.array(*[F.lit(c) for c in REQUIRED_COLUMNS])

@@ -139,5 +139,5 @@ def test_reading_a_real_inbox_folder(spark):
 def test_a_lone_carriage_return_stays_in_its_cell(spark):
     content = (HEADER + '\r\n1|2|Cor\rner|4|5|6|7|8|9|"x\ry"\rz\n\r2|2|plain|4|5|6|7|8|9|10').encode()
     table = spark.createDataFrame([("inbox/cr.csv", len(content), T0, bytearray(content))], STATEMENT_FILE_SCHEMA)
-    found = inbox.as_statement_rows(inbox.records_of(inbox.parse_files(table))).orderBy("row_no").collect()
+    found = inbox.as_statement_rows(inbox.records_of(inbox.parse_files(table), keep_modified_at=True)).orderBy("row_no").collect()
     assert [(r["amount"], r["description"], r["payment_date"]) for r in found] == [("1", "Cor\rner", "x\ry\rz"), ("\r2", "plain", "10")]
