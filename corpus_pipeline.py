@@ -1,7 +1,7 @@
 """From raw documents to packed training sequences, one operator after the other.
 
 Each stage takes ``(spark, docs, tables_dir)`` and returns the documents it keeps, with the
-columns it was given; the last returns the packed pieces. ``run`` writes every stage's result
+columns it was given; the last returns the packed pieces with their token ids. ``run`` writes every stage's result
 as Parquet in the shared work folder and hands it to the next stage.
 """
 

@@ -4,13 +4,13 @@ Documents are cut into pieces of at most one sequence. Full pieces are a sequenc
 the remainders are packed first-fit decreasing, which finds the first open sequence with
 room through a tournament tree of free capacities. Pieces are dealt at random into groups
 of bounded size, and each group is packed by itself, so memory does not grow with the
-corpus and only lengths, never texts, are shuffled.
+corpus. Every piece carries its token ids: a sequence is the ids of its pieces in the
+order of their offsets.
 """
 
 from __future__ import annotations
 
 import re
-import zlib
 from array import array
 from collections.abc import Iterator
 from functools import cache
@@ -20,11 +20,12 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
 SEQUENCE_TOKENS = 2048
 END_OF_TEXT = 1
-GROUP_PIECES = 200_000
+GROUP_PIECES, GROUP_BYTES = 200_000, 128 << 20
+BATCH_BYTES = 16 << 20
 CACHED_WORDS = 600_000
 
 # How a byte-level vocabulary splits a text before merging; each part is encoded by itself.
@@ -84,36 +85,42 @@ def word_encoder(tokenizer_file: str) -> WordEncoder:
     return WordEncoder(tokenizer_file)
 
 
-PIECE_COLUMNS = ("start", "length", "ids_crc32", "doc_tokens")
-
-
 def cut_into_pieces(docs: DataFrame, tokenizer_file: str, key_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Tokenise every text, end it with id 1 and cut it into pieces of at most one sequence.
 
-    Returns the key and ``start``, ``length``, ``ids_crc32`` and ``doc_tokens`` per piece.
-    A null text is an empty one: a single piece that holds the end token.
+    Returns the key and, per piece, ``start``, ``length``, ``doc_tokens`` and ``ids``, the
+    token ids as little-endian unsigned 32-bit numbers. A null text is an empty one: a
+    single piece that holds the end token.
     """
     end = np.array([END_OF_TEXT], dtype="<u4").tobytes()
     step = 4 * SEQUENCE_TOKENS
+    rows = docs.select(key_column, text_column)
+    counts = [StructField(c, LongType()) for c in ("start", "length", "doc_tokens")]
+    schema = StructType([rows.schema[0], *counts, StructField("ids", BinaryType())])
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = word_encoder(tokenizer_file)
         for batch in batches:
-            texts = [t or "" for t in batch.column(1).to_pylist()]
-            rows: list[tuple[int, ...]] = []
-            for i, text in enumerate(texts):
-                ids = encoder.encode(text) + end
+            places: list[tuple[int, ...]] = []
+            cut: list[bytes] = []
+
+            def table() -> pa.RecordBatch:
+                numbers = np.array(places, dtype=np.int64).reshape(-1, 4)
+                columns = [batch.column(0).take(pa.array(numbers[:, 0])), *[pa.array(numbers[:, k]) for k in range(1, 4)]]
+                return pa.RecordBatch.from_arrays([*columns, pa.array(cut, pa.binary())], names=schema.names)
+
+            held = 0
+            for i, text in enumerate(batch.column(1)):
+                ids = encoder.encode(text.as_py() or "") + end
                 for start in range(0, len(ids), step):
-                    piece = ids[start : start + step]
-                    rows.append((i, start // 4, len(piece) // 4, zlib.crc32(piece), len(ids) // 4))
-            table = np.array(rows, dtype=np.int64).reshape(-1, 5)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(pa.array(table[:, 0])), *[pa.array(table[:, k]) for k in range(1, 5)]],
-                names=[key_column, *PIECE_COLUMNS],
-            )
+                    cut.append(ids[start : start + step])
+                    places.append((i, start // 4, len(cut[-1]) // 4, len(ids) // 4))
+                    held += len(cut[-1])
+                    if held >= BATCH_BYTES:
+                        yield table()
+                        places, cut, held = [], [], 0
+            yield table()
 
-    rows = docs.select(key_column, text_column)
-    schema = StructType([rows.schema[0], *[StructField(c, LongType()) for c in PIECE_COLUMNS]])
     return rows.mapInArrow(pieces, schema)
 
 
@@ -166,7 +173,7 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
         held: list[pa.RecordBatch] = []
         for batch in batches:
             held.append(batch)
-            if sum(map(len, held)) >= GROUP_PIECES:
+            if sum(map(len, held)) >= GROUP_PIECES or sum(b.nbytes for b in held) >= GROUP_BYTES:
                 yield from group(held)
                 held = []
         if sum(map(len, held)):

@@ -87,10 +87,10 @@ def tokenizer_file(name: str) -> str:
 
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All documents as pieces of training sequences of 2048 tokens."""
+    """Where each piece of a document lies in the training sequences of 2048 tokens, with a checksum of its ids."""
     docs = read_table(spark, tables_dir, "documents")
-    pieces = packing.cut_into_pieces(docs, tokenizer_file("byte_bpe_50k.json"))
-    return packing.pack(pieces)
+    packed = packing.pack(packing.cut_into_pieces(docs, tokenizer_file("byte_bpe_50k.json")))
+    return packed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

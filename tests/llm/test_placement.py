@@ -1,7 +1,6 @@
 """Sharding, mixing and packing: nothing is lost and the stated laws hold."""
 
 import os
-import zlib
 
 import numpy as np
 import pytest
@@ -79,8 +78,22 @@ def test_packed_pieces_hold_every_token_once(spark):
     rows = packing.pack(packing.cut_into_pieces(table, TOKENS)).collect()
     for i, text in enumerate(odd):
         ids = np.array([*plain.encode(text or "", add_special_tokens=False).ids, 1], dtype="<u4")
-        pieces = sorted((r.start, r.length, r.ids_crc32) for r in rows if r.doc_id == i)
-        assert sum(length for _, length, _ in pieces) == len(ids)
-        assert all(zlib.crc32(ids[s : s + n].tobytes()) == c for s, n, c in pieces)
+        pieces = sorted((r.start, r.length, bytes(r.ids)) for r in rows if r.doc_id == i)
+        assert b"".join(piece for _, _, piece in pieces) == ids.tobytes()
+        assert all(ids[s : s + n].tobytes() == piece for s, n, piece in pieces)
     assert all(r.offset + r.length <= packing.SEQUENCE_TOKENS for r in rows)
     assert packing.pack(packing.cut_into_pieces(table.limit(0), TOKENS)).count() == 0
+
+
+@pytest.mark.skipif(not os.path.exists(TOKENS), reason="no tokenizer files")
+def test_packing_in_several_batches_and_groups_keeps_every_id(spark, monkeypatch):
+    monkeypatch.setattr(packing, "BATCH_BYTES", 20_000)
+    table = spark.createDataFrame([(i, f"w{i} " * (i * 40)) for i in range(60)], "doc_id long, text string")
+    pieces = packing.cut_into_pieces(table, TOKENS)
+    rows = packing.pack(pieces).collect()
+    assert sorted((r.doc_id, r.start, r.ids) for r in rows) == sorted((r.doc_id, r.start, r.ids) for r in pieces.collect())
+    sequences = {}
+    for r in sorted(rows, key=lambda r: r.offset):
+        assert len(sequences.setdefault(r.sequence_id, b"")) == 4 * r.offset
+        sequences[r.sequence_id] += r.ids
+    assert max(map(len, sequences.values())) <= 4 * packing.SEQUENCE_TOKENS
