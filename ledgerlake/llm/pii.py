@@ -12,6 +12,8 @@ Everything is a column expression inside one row, so no document moves.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,12 +29,21 @@ CREDENTIAL = (
 CARD = r"(?<![\d.])(?:\d{13,19}|\d{4}(?<gap>[ -])\d{4}\k<gap>\d{4}\k<gap>\d{4}|\d{4}[ -]\d{6}[ -]\d{5})(?!\d)"
 PHONE = r"(?<![\d.])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)|\+\d{1,3}(?:[ .-]?\d{2,4}){2,5}(?!\d)"
 IPV4 = r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)"
-DATE = r"(?<!\d)(?:\d{4}-\d{2}-\d{2}|\d{2}(?<mark>[/.-])\d{2}\k<mark>\d{4})(?!\d)"
+# A single digit after a digit and a dot is part of a longer version number.
+DATE = r"(?<!\d)(?:\d{4}-\d{1,2}-\d{1,2}|(?:\d{2}|(?<!\d\.)\d)(?<mark>[/.-])\d{1,2}\k<mark>\d{4})(?!\d)"
 SOCIAL_SECURITY = r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])"
 PRIVATE = "|".join((EMAIL, CREDENTIAL, IPV4, DATE, SOCIAL_SECURITY, CARD, PHONE))
 
-# Dates are moved within these two centuries: 73,049 days, which is 17 x 4,297.
-FIRST_DAY, DAY_FACTORS = "1900-01-01", (17, 4297)
+# Dates are moved within these two centuries, each day and month inside its range (first
+# number, how many): a date without leading zeros stays one, and a day above 12 stays above
+# 12, so a month-first date cannot turn into one that reads as day-first.
+FIRST_YEAR, YEARS = 1900, 200
+DAY_RANGES, MONTH_RANGES = ((1, 9), (10, 3), (13, 19)), ((1, 9), (10, 3))
+# A move to a day that the month lacks (1 in 30) is repeated, at most so many times.
+DATE_MOVES = 16
+
+# Characters beyond ASCII move among those of their class in the same 256 code points.
+WIDE_CLASSES = (r"\p{Lu}", r"[\p{L}&&[^\p{Lu}]]", r"\p{N}")
 
 
 def _keyed_hash(key: str, kind: str, step: Column, value: Column) -> Column:
@@ -57,10 +68,23 @@ def permute_number(value: Column, factors: tuple[int, int], key: str, kind: str)
     return F.aggregate(F.sequence(F.lit(1), F.lit(ROUNDS)), start, step, lambda x: x.h * low + x.l)
 
 
+def _shifted_wide(c: Column, by: Column) -> Column:
+    """A letter or number beyond ASCII, moved ``by`` places in its alphabet."""
+    first = F.ascii(c) - F.ascii(c) % 256
+    near = F.transform(F.sequence(first, first + 255), lambda p: F.decode(F.unhex(F.lpad(F.hex(p), 8, "0")), "UTF-32"))
+    out = c
+    for kind in WIDE_CLASSES:
+        alphabet = F.filter(near, lambda x: x.rlike(kind))
+        moved = bind(alphabet, lambda a: F.get(a, ((F.array_position(a, c) - 1 + by) % F.size(a)).cast("int")))
+        out = F.when(c.rlike(kind), moved).otherwise(out)
+    return out
+
+
 def permute_characters(value: Column, key: str, kind: str, letters: int = 26) -> Column:
     """Keyed permutation of texts that keeps each character's class and place.
 
-    Digits stay digits, small and capital letters stay such, all else is unchanged.
+    Digits stay digits, small and capital letters stay such, those beyond ASCII also stay
+    in their part of Unicode; all else is unchanged.
     ``letters`` limits how many letters of the alphabet are used (6 for hexadecimal).
     """
 
@@ -73,6 +97,7 @@ def permute_characters(value: Column, key: str, kind: str, letters: int = 26) ->
             F.when(c.between("0", "9"), within("0", 10))
             .when(c.between("a", chr(97 + last)), within("a", letters))
             .when(c.between("A", chr(65 + last)), within("A", letters))
+            .when(F.ascii(c) > 127, _shifted_wide(c, by))
             .otherwise(c)
         )
 
@@ -151,18 +176,66 @@ def _address(value: Column, key: str) -> Column:
     return bind(F.transform(F.split(value, r"\."), lambda p: p.cast("long")), judged)
 
 
+def _days_in_month(year: Column, month: Column) -> Column:
+    return F.dayofmonth(F.last_day(F.make_date(year, month, F.lit(1))))
+
+
+def _moved_date(date: Column, key: str) -> Column:
+    """Another date for the struct ``date`` of ``year``, ``month`` and ``day``, in the same ranges."""
+
+    def within(months: tuple[int, int], days: tuple[int, int]) -> Column:
+        (first_month, n_months), (first_day, n_days) = months, days
+        size = YEARS * n_months * n_days
+        low = max(n for n in range(1, math.isqrt(size) + 1) if size % n == 0)
+
+        def date_of(n: Column) -> Column:
+            return F.struct(
+                (F.floor(n / (n_months * n_days)) + FIRST_YEAR).cast("int").alias("year"),
+                (F.floor(n / n_days) % n_months + first_month).cast("int").alias("month"),
+                (n % n_days + first_day).cast("int").alias("day"),
+            )
+
+        def move(n: Column, i: Column) -> Column:
+            exists = bind(date_of(n), lambda d: d.day <= _days_in_month(d.year, d.month))
+            moved = permute_number(n, (size // low, low), key, f"date {first_month} {first_day}")
+            return F.when((i > 1) & exists, n).otherwise(moved)
+
+        number = ((date.year - FIRST_YEAR) * n_months + date.month - first_month) * n_days + date.day - first_day
+        return F.aggregate(F.sequence(F.lit(1), F.lit(DATE_MOVES)), number.cast("long"), move, date_of)
+
+    out = F.lit(None)
+    for months in MONTH_RANGES:
+        for days in DAY_RANGES:
+            inside = date.month.between(months[0], sum(months) - 1) & date.day.between(days[0], sum(days) - 1)
+            out = F.when(inside, within(months, days)).otherwise(out)
+    return out
+
+
 def _date(value: Column, key: str) -> Column:
-    mark = F.substring(value, 3, 1)
-    iso = F.when(mark.isin("/", ".", "-"), F.concat_ws("-", F.right(value, F.lit(4)), F.substring(value, 4, 2), F.left(value, F.lit(2))))
-    day = F.datediff(F.try_to_timestamp(F.coalesce(iso, value), F.lit("yyyy-MM-dd")).cast("date"), F.lit(FIRST_DAY).cast("date"))
+    """Year first, else day first, or month first if the second number is no month."""
+
+    def judged(parts: Column) -> Column:
+        a, b, c = (parts[i].cast("int") for i in range(3))
+        year_first, month_first = F.length(parts[0]) == 4, b > 12
+        mark = F.substr(value, F.length(parts[0]) + 1, F.lit(1))
+
+        def written(d: Column) -> Column:
+            numbers = F.when(year_first, F.array(d.year, d.month, d.day)).when(month_first, F.array(d.month, d.day, d.year))
+            numbers = numbers.otherwise(F.array(d.day, d.month, d.year))
+            padded = F.zip_with(numbers, parts, lambda n, old: F.lpad(n.cast("string"), F.length(old), F.lit("0")))
+            return bind(padded, lambda p: F.concat(p[0], mark, p[1], mark, p[2]))
+
+        def checked(d: Column) -> Column:
+            known = d.year.between(FIRST_YEAR, FIRST_YEAR + YEARS - 1) & d.month.between(1, 12) & (d.day >= 1)
+            valid = F.when(known, d.day <= _days_in_month(d.year, d.month)).otherwise(False)
+            return F.when(valid, bind(_moved_date(d, key), written)).otherwise(value)
+
+        def date(year: Column, month: Column, day: Column) -> Column:
+            return F.struct(year.alias("year"), month.alias("month"), day.alias("day"))
 
-    def moved(d: Column) -> Column:
-        new = F.date_add(F.lit(FIRST_DAY).cast("date"), permute_number(d, DAY_FACTORS, key, "date").cast("int"))
-        dotted = F.concat_ws("", F.date_format(new, "dd"), mark, F.date_format(new, "MM"), mark, F.date_format(new, "yyyy"))
-        text = F.when(iso.isNotNull(), dotted).otherwise(F.date_format(new, "yyyy-MM-dd"))
-        return F.when((d >= 0) & (d < DAY_FACTORS[0] * DAY_FACTORS[1]), text).otherwise(value)
+        return bind(F.when(year_first, date(a, b, c)).when(month_first, date(c, a, b)).otherwise(date(c, b, a)), checked)
 
-    return bind(day, moved)
+    return bind(F.split(value, "[/.-]"), judged)
 
 
 def pseudonym(value: Column, key: str) -> Column:
@@ -176,7 +249,7 @@ def pseudonym(value: Column, key: str) -> Column:
         .when(value.rlike("^[A-Za-z]") & hexadecimal, F.concat(label, permute_characters(secret, key, "hex", 6)))
         .when(value.rlike("^[A-Za-z]"), F.concat(label, permute_characters(secret, key, "secret")))
         .when(value.rlike(f"^(?:{IPV4})$"), _address(value, key))
-        .when(value.rlike(r"^\d{4}-\d\d-\d\d$|^\d\d([/.-])\d\d\1\d{4}$"), _date(value, key))
+        .when(value.rlike(r"^\d{4}-\d\d?-\d\d?$|^\d\d?([/.-])\d\d?\1\d{4}$"), _date(value, key))
         .when(value.rlike(r"^\d{3}-\d\d-\d{4}$"), permute_characters(value, key, "ssn"))
         .when(value.rlike(f"^(?:{CARD})$"), _card(value, key))
         .otherwise(_phone(value, key))

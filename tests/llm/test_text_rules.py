@@ -86,16 +86,24 @@ PRIVATE = [
     "10.1.2.255",
     "2024-02-29",
     "31/12/1999",
+    "12/31/1999",
+    "3/7/1985",
+    "3/17/1985",
+    "1985-7-3",
+    "юрий@example.com",
+    "李小龙@example.com",
     'token = "00ff00ff00ff00ff00ff"',
 ]
 NOT_PRIVATE = ["4111111111111112", "2023-02-30", "10.1.2.256"]
+# Made up too: two dates, each written in several ways.
+DATES = ["03/07/1985", "3/7/1985", "1985-07-03", "1985-7-3", "29.02.2000", "2/29/2000", "2000-02-29"]
 
 
 def test_pseudonyms_keep_format_and_link_equal_values(spark):
     texts = [f"see {v}, ok" for v in PRIVATE + PRIVATE + NOT_PRIVATE] + [None, "", "plain Version 2.0."]
     found = pii.pseudonymize(docs(spark, texts), "key").select("text", "n_private").collect()
     new = [r.text for r in found]
-    shape = lambda t: re.sub("[a-z]", "a", re.sub("[0-9]+" if "." in t and "@" not in t else "[0-9]", "9", t))
+    shape = lambda t: re.sub("[a-z\u0400-\u04ff\u4e00-\u9fff]", "a", re.sub("[0-9]+" if "." in t and "@" not in t else "[0-9]", "9", t))
     n = len(PRIVATE)
     for old, first, second in zip(texts, new[:n], new[n : 2 * n]):
         assert first == second != old and shape(first) == shape(old)
@@ -104,6 +112,25 @@ def test_pseudonyms_keep_format_and_link_equal_values(spark):
     assert [r.n_private for r in found] == [1] * (2 * n) + [0] * (len(texts) - 2 * n)
 
 
+def test_one_date_has_one_pseudonym_however_it_is_written(spark):
+    table = spark.createDataFrame(list(enumerate(DATES)), "doc_id long, text string")
+    new = [r.text for r in pii.pseudonymize(table, "key").orderBy("doc_id").collect()]
+    read = {t: tuple(map(int, re.split("[/.-]", t))) for t in new}
+    day_first, short, iso, short_iso, dotted, month_first, leap = (read[t] for t in new)
+    assert day_first == short == iso[::-1] == short_iso[::-1]
+    assert dotted == leap[::-1] == (month_first[1], month_first[0], month_first[2])
+    assert not set(new) & set(DATES)
+
+
+def test_every_date_moves_to_a_date_of_its_own(spark):
+    from datetime import date, timedelta
+
+    days = [date(1900, 1, 1) + timedelta(n) for n in range(73_049)]
+    table = spark.createDataFrame([(" ".join(map(str, days[n::100])),) for n in range(100)], "text string")
+    found = pii.pseudonymize(table.repartition(4), "key").collect()
+    assert sorted(date.fromisoformat(d) for r in found for d in r.text.split(" ")) == days
+
+
 def test_number_permutation_is_one_to_one(spark):
     from pyspark.sql import functions as F
 
