@@ -61,9 +61,21 @@ SHARDS = 24
 
 
 def sharded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The shard and slot of every document, and its shard once one more is added."""
+    """The shard and slot of every document, and its shard once one more is added.
+
+    ``size`` is the text's UTF-8 bytes plus 8; a null text counts as an empty one.
+    """
     placed = sharding.assign_shards(read_table(spark, tables_dir, "documents"), SHARDS)
-    return placed.select("doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", "grown_shard")
+    text = F.coalesce("text", F.lit(""))
+    return placed.select(
+        "doc_id",
+        (F.octet_length(text) + 8).cast("long").alias("size"),
+        F.crc32(text).alias("text_crc32"),
+        F.lit("key").alias("law"),
+        "shard",
+        "slot",
+        "grown_shard",
+    )
 
 
 def held_out(key: Column, parts: int, part: int) -> Column:

@@ -63,30 +63,27 @@ def with_slots(rows: DataFrame, shard_column: str = "shard", slot_column: str =
     The rows are stored once; each stored block numbers its own rows of a shard and the
     blocks' counts give where each block starts, so no task sees a whole shard.
     """
-    fixed = stored(rows, "shards").withColumn("_block", F.spark_partition_id()).withColumn("_row", F.monotonically_increasing_id())
-    group = [shard_column, "_block"]
+    fixed = stored(rows.drop(slot_column), "shards").select(
+        F.struct("*").alias("_document"),
+        F.col(shard_column).alias("_shard"),
+        F.spark_partition_id().alias("_block"),
+        F.monotonically_increasing_id().alias("_row"),
+    )
+    group = ["_shard", "_block"]
     numbered = fixed.withColumn("_within", F.row_number().over(Window.partitionBy(*group).orderBy("_row")))
     counts = fixed.groupBy(*group).count()
-    earlier = Window.partitionBy(shard_column).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy("_shard").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     starts = counts.select(*group, F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("_start"))
-    joined = numbered.join(starts, group)
-    return joined.select(*[c for c in rows.columns if c != slot_column], (F.col("_start") + F.col("_within") - 1).alias(slot_column))
+    return numbered.join(starts, group).select("_document.*", (F.col("_start") + F.col("_within") - 1).alias(slot_column))
 
 
-def assign_shards(docs: DataFrame, shards: int, key_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def assign_shards(docs: DataFrame, shards: int, key_column: str = "doc_id") -> DataFrame:
     """Place every document: the key and the shard count decide.
 
-    Returns the key, ``size`` (UTF-8 bytes of the text plus 8), ``text_crc32``, ``shard``,
-    ``slot`` (0, 1, ... inside the shard) and ``grown_shard``, the shard once there is one
-    more of them. A null text has no bytes and the checksum of an empty text; null keys
-    are one key like any other, and repeated rows each get a slot.
+    Returns the documents with all their columns and ``shard``, ``slot`` (0, 1, ... inside
+    the shard) and ``grown_shard``, the shard once there is one more of them; these replace
+    columns of the same name. Null keys are one key like any other, and repeated rows each
+    get a slot.
     """
-    key, text = F.col(key_column), F.coalesce(F.col(text_column), F.lit(""))
-    placed = docs.select(
-        key,
-        (F.octet_length(text) + 8).cast("long").alias("size"),
-        F.crc32(text).alias("text_crc32"),
-        shard_of(key, even_tree(shards)).alias("shard"),
-        shard_of(key, even_tree(shards + 1)).alias("grown_shard"),
-    )
-    return with_slots(placed)
+    key = F.col(key_column)
+    return with_slots(docs.withColumns({"shard": shard_of(key, even_tree(shards)), "grown_shard": shard_of(key, even_tree(shards + 1))}))

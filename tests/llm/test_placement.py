@@ -27,6 +27,16 @@ def test_shards_have_gapless_slots_and_only_the_new_shard_gains(spark):
     assert sharding.assign_shards(docs(spark, 0), 24).count() == 0
 
 
+def test_shards_hold_the_documents(spark):
+    from collections import Counter
+
+    table = docs(spark).withColumnRenamed("sequence_id", "_block")
+    placed = sharding.assign_shards(table, 24)
+    assert set(placed.columns) == {*table.columns, "slot", "grown_shard"}
+    kept = ["doc_id", "text", "source", "_block"]
+    assert Counter(placed.select(kept).collect()) == Counter(table.select(kept).collect())
+
+
 def test_weighted_tree_follows_weights(spark):
     from pyspark.sql import functions as F
 
