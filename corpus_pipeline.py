@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, one operator after the other.
 
 Each stage takes ``(spark, docs, tables_dir)`` and returns the documents it keeps, with the
-columns it was given; the last returns the packed pieces with their token ids. ``run`` writes every stage's result
+columns it was given; the source mix adds the order of training, and the last returns the
+packed pieces with their token ids. ``run`` writes every stage's result
 as Parquet in the shared work folder and hands it to the next stage.
 """
 
@@ -38,12 +39,13 @@ def protect(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
 
 def balance(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Repeat documents of small sources, so that the largest source dominates less."""
-    return mixing.mix(docs).select(*docs.columns)
+    return mixing.mix(docs)
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Cut and pack the documents into training sequences."""
-    return packing.pack(packing.cut_into_pieces(docs, tokenizer_file("byte_bpe_50k.json")))
+    """Cut and pack the documents into training sequences, which follow the order of the mix."""
+    ordered = docs.repartitionByRange("mix_position").sortWithinPartitions("mix_position")
+    return packing.pack(packing.cut_into_pieces(ordered, tokenizer_file("byte_bpe_50k.json")), in_order=True)
 
 
 STAGES = [

@@ -2,8 +2,8 @@
 
 Documents are cut into pieces of at most one sequence. Full pieces are a sequence each;
 the remainders are packed first-fit decreasing, which finds the first open sequence with
-room through a tournament tree of free capacities. Pieces are dealt at random into groups
-of bounded size, and each group is packed by itself, so memory does not grow with the
+room through a tournament tree of free capacities. Pieces are dealt at random, or in a given
+order, into groups of bounded size, and each group is packed by itself, so memory does not grow with the
 corpus. Every piece carries its token ids: a sequence is the ids of its pieces in the
 order of their offsets.
 """
@@ -150,13 +150,14 @@ def first_fit_decreasing(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray
     return bins, offsets
 
 
-def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
+def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, in_order: bool = False) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to pieces with a ``length`` of at most ``capacity``.
 
-    Offsets inside a sequence leave no gap. Any other columns are kept.
+    Offsets inside a sequence leave no gap. Any other columns are kept. With ``in_order``
+    the groups are runs of the pieces as they come, and sequence ids rise from run to run.
     """
     place = pieces.columns.index("length")
-    dealt = pieces.repartition(F.xxhash64(*pieces.columns))
+    dealt = pieces if in_order else pieces.repartition(F.xxhash64(*pieces.columns))
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         context = TaskContext.get()

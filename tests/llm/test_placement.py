@@ -107,3 +107,24 @@ def test_packing_in_several_batches_and_groups_keeps_every_id(spark, monkeypatch
         assert len(sequences.setdefault(r.sequence_id, b"")) == 4 * r.offset
         sequences[r.sequence_id] += r.ids
     assert max(map(len, sequences.values())) <= 4 * packing.SEQUENCE_TOKENS
+
+
+@pytest.mark.skipif(not os.path.exists(TOKENS), reason="no tokenizer files")
+def test_sequences_follow_the_order_of_the_mix(spark, monkeypatch):
+    import corpus_pipeline
+
+    monkeypatch.setattr(packing, "GROUP_PIECES", 50)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "50")
+    try:
+        # every text stands twice, early and late in the mix
+        table = [(i % 100, f"text {i % 100} " * 20, (i * 37 % 100 + i // 100 * 100) / 200) for i in range(200)]
+        mixed = spark.createDataFrame(table, "doc_id long, text string, mix_position double")
+        rows = corpus_pipeline.pack(spark, mixed, "").collect()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert len(rows) == 200
+    early = {doc for doc, _, position in table if position < 0.25}
+    late = {doc for doc, _, position in table if position >= 0.75}
+    order = {d: sorted(r.sequence_id for r in rows if r.doc_id == d) for d in range(100)}
+    assert all(first < second for first, second in order.values())
+    assert max(order[d][0] for d in early) < min(order[d][1] for d in late)
