@@ -8,7 +8,7 @@ import secrets
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.llm import compression, jaccard, lattice, licenses, mixing, packing, pii, quality, sharding, vectors
+from ledgerlake.llm import compression, jaccard, lattice, licenses, mixing, packing, pii, quality, resampling, sharding, token_counts, vectors
 from ledgerlake.sources.tables import read_table
 
 
@@ -126,3 +126,16 @@ def text_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
     own = held_out(F.col("doc_id"), 7, 2)
     scored = lattice.score_texts(read_table(spark, tables_dir, "documents"), ~own, tokenizer_file("piece_bpe_32k.model"))
     return scored.select("doc_id", own.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many tokens every document has, and which do not fit a window of 512."""
+    counted = token_counts.count_tokens(read_table(spark, tables_dir, "documents").select("doc_id", "text"), tokenizer_file("byte_bpe_50k.json"))
+    size = F.octet_length(F.coalesce("text", F.lit(""))).cast("long")
+    return counted.select("doc_id", size.alias("n_bytes"), "n_tokens", (F.col("n_tokens") > 512).alias("over_limit"))
+
+
+def benchmark_like_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A tenth of the documents, drawn to resemble the benchmark texts, in the order of the draw."""
+    drawn = resampling.resample(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
