@@ -59,8 +59,7 @@ def word_counts(docs: DataFrame) -> DataFrame:
                 if learned:
                     found.update(words)
                 else:
-                    for word in set(words).difference(found):
-                        found[word] = 0
+                    found.update(dict.fromkeys((w for w in words if w not in found), 0))
                 if len(found) > COUNTED_WORDS:
                     yield told()
                     found.clear()
