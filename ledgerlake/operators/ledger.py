@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.constants import CARD_DOC_TYPE, EDITABLE_LEDGER_FIELDS
@@ -115,8 +115,8 @@ def installment_schedule(ledger: DataFrame, card_doc_type: str = CARD_DOC_TYPE)
     rows = ledger.select(
         "txn_id",
         "value",
-        F.when(k != "", k.cast("decimal(38,0)")).alias("_k"),
-        F.when(n != "", n.cast("decimal(38,0)")).alias("_n"),
+        F.when(k != "", k.try_cast("decimal(38,0)")).alias("_k"),
+        F.when(n != "", n.try_cast("decimal(38,0)")).alias("_n"),
         base.alias("_base"),
         F.col("doc_type"),
     ).filter(
@@ -232,12 +232,14 @@ def category_budget_drift(ledger: DataFrame, factor: float = 1.5) -> DataFrame:
     return judged.filter((F.col("_m") - F.col("_first") >= 6) & exceeds).select("owner", "category", "settlement_period", "spend", average)
 
 
+def derived_period() -> Column:
+    """The settlement month that a ledger row's date, installment and statement type give."""
+    return settlement_period(trim_cell(F.col("date")), trim_cell(F.col("installment")), map_doc_type(trim_cell(F.col("doc_type"))))
+
+
 def ledger_quality_violations(ledger: DataFrame) -> DataFrame:
     """One row per ledger row and failed check of the transaction model."""
     status = F.col("classification_review_status")
-    expected = settlement_period(
-        trim_cell(F.col("date")), trim_cell(F.col("installment")), map_doc_type(trim_cell(F.col("doc_type")))
-    )
     period = F.col("settlement_period")
     checks = F.array(
         F.when(status.isNotNull() & ~status.isin("pending", "reviewed"), F.lit("bad_status")),
@@ -247,7 +249,7 @@ def ledger_quality_violations(ledger: DataFrame) -> DataFrame:
         F.when(is_untrimmed(F.col("description")), F.lit("untrimmed")),
     )
     return (
-        ledger.withColumn("_expected", expected)
+        ledger.withColumn("_expected", derived_period())
         .select("txn_id", F.explode(F.array_compact(checks)).alias("check"))
     )
 

@@ -198,23 +198,32 @@ def find_rules_by_pattern(rules: DataFrame, patterns) -> DataFrame:
     return rules.join(_as_frame(rules, patterns, "description"), "description", "left_semi").select(*RULE_COLUMNS)
 
 
+def remapped_labels(category: Column, subcategory: Column, mapping=TAXONOMY_REMAP) -> tuple[Column, Column, Column]:
+    """A label pair after the ordered mapping, and whether an entry applied (first wins, one pass)."""
+    new_category = new_subcategory = hit = F
+    for (c, s), (nc, ns) in mapping:
+        applies = category == c if s is None else (category == c) & (subcategory == s)
+        applies = F.coalesce(applies, F.lit(False))
+        new_category = new_category.when(applies, F.lit(nc))
+        new_subcategory = new_subcategory.when(applies, F.lit(ns))
+        hit = hit.when(applies, F.lit(True))
+    return new_category.otherwise(category), new_subcategory.otherwise(subcategory), hit.otherwise(F.lit(False))
+
+
+def reads_as(label: Column, word: str) -> Column:
+    """Whether a label is ``word`` after trimming and lower-casing; null is not."""
+    return F.coalesce(F.lower(strip_white_space(label)) == word.lower(), F.lit(False))
+
+
 def remap_taxonomy(rules: DataFrame, mapping=TAXONOMY_REMAP) -> DataFrame:
     """Legacy label pairs rewritten by the ordered mapping (first entry wins, one pass)."""
-    cat, sub = F.col("manual_category"), F.col("manual_subcategory")
-    new_cat = new_sub = hit = None
-    for (c, s), (nc, ns) in mapping:
-        cond = cat == c if s is None else (cat == c) & (sub == s)
-        cond = F.coalesce(cond, F.lit(False))
-        if hit is None:
-            new_cat, new_sub, hit = F.when(cond, F.lit(nc)), F.when(cond, F.lit(ns)), F.when(cond, F.lit(True))
-        else:
-            new_cat, new_sub, hit = new_cat.when(cond, F.lit(nc)), new_sub.when(cond, F.lit(ns)), hit.when(cond, F.lit(True))
+    category, subcategory, hit = remapped_labels(F.col("manual_category"), F.col("manual_subcategory"), mapping)
     return rules.select(
         "rule_id",
         "description",
-        new_cat.otherwise(cat).alias("manual_category"),
-        new_sub.otherwise(sub).alias("manual_subcategory"),
-        hit.otherwise(F.lit(False)).alias("changed"),
+        category.alias("manual_category"),
+        subcategory.alias("manual_subcategory"),
+        hit.alias("changed"),
     )
 
 
@@ -226,8 +235,7 @@ def relabel_exact(rules: DataFrame, old: str = OTHERS_LABEL, new: str = OTHERS_R
 
 def relabel_loose(rules: DataFrame, old: str = OTHERS_LABEL, new: str = OTHERS_REPLACEMENT) -> DataFrame:
     """Subcategory reading ``old`` after trimming and lower-casing becomes ``new``."""
-    hit = F.coalesce(F.lower(strip_white_space(F.col("manual_subcategory"))) == old.lower(), F.lit(False))
-    return _relabel(rules, hit, new)
+    return _relabel(rules, reads_as(F.col("manual_subcategory"), old), new)
 
 
 def _relabel(rules: DataFrame, hit: Column, new: str) -> DataFrame:

@@ -29,7 +29,7 @@ from pyspark import StorageLevel
 from ledgerlake.operators import classify, cleaning, dedup
 from ledgerlake.schemas import LEDGER_COLUMNS, NORMALIZED_COLUMNS, RUN_SUMMARY_SCHEMA
 from ledgerlake.sources import inbox
-from ledgerlake.sources.ledger_store import LedgerStore
+from ledgerlake.sources.ledger_store import HadoopFiles, LedgerStore
 
 STOP_POINTS = ("after_stage", "after_append", "after_classify")
 
@@ -77,6 +77,14 @@ def _summary(spark: SparkSession, read: int, inserted: int, reclassified: int) -
     return spark.createDataFrame([(read, inserted, read - inserted, reclassified, "success")], RUN_SUMMARY_SCHEMA)
 
 
+def inserted_lines(spark: SparkSession, report_dir: str) -> DataFrame:
+    """``source_path`` and ``row_no`` of the rows that the run reporting to ``report_dir`` inserted."""
+    path = f"{report_dir}/inserted_rows"
+    if not HadoopFiles(spark).exists(path):  # the run accepted no rows
+        return spark.createDataFrame([], "source_path string, row_no long")
+    return spark.read.parquet(path).select("source_path", "row_no")
+
+
 def ingest_statements(
     spark: SparkSession,
     files: DataFrame,
@@ -86,15 +94,17 @@ def ingest_statements(
     stop_at: str | None = None,
     max_listed_rules: int = classify.MAX_LISTED_RULES,
     order: tuple[str, ...] = ("source_path", "row_no"),
+    run_time: dt.datetime | None = None,
 ) -> DataFrame:
     """Run one import and return its one-row summary.
 
-    ``report_dir`` receives the file verdicts and rejected lines of the run.
+    ``report_dir`` receives the file verdicts and rejected lines of the run, and the path and
+    line of every row it inserts. ``run_time`` (UTC) becomes the new rows' ``ingested_at``.
     ``stop_at`` simulates a stop at the named point (for restart checks).
     ``order`` decides which row of a duplicate key survives (least first); a
     stream passes the landing time first.
     """
-    run_time = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    run_time = run_time or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     # The files are parsed once; verdicts, rejects and the batch all read the result.
     parsed = inbox.parse_files(files).persist(StorageLevel.MEMORY_AND_DISK)
     rows = inbox.as_statement_rows(inbox.records_of(parsed, keep_modified_at=True))
@@ -120,6 +130,10 @@ def _run(spark, parsed, rows, store, rules, report_dir, stop_at, max_listed_rule
         matcher = classify.RuleMatcher(rules, max_listed_rules)
         ledger = store.read()
         survivors = dedup.new_transactions(staged, ledger, order)
+        if report_dir:
+            # written once; the appended rows come from the same lines
+            survivors.write.mode("overwrite").parquet(f"{report_dir}/inserted_rows")
+            survivors = spark.read.parquet(f"{report_dir}/inserted_rows")
         new_ledger_rows = survivors.withColumn("txn_id", transaction_id(uuid.uuid4().hex)).select(*LEDGER_COLUMNS)
         # New rows are classified before the append, so a normal run only appends.
         # Observations count rows while they are written: no extra passes.

@@ -25,6 +25,7 @@ from ledgerlake.constants import REQUIRED_COLUMNS
 from ledgerlake.functions.text import strip_white_space
 
 ACCEPTED = "accepted"
+UNREADABLE = "unreadable"
 INVALID_UTF8 = "invalid_utf8"
 EMPTY = "empty"
 MISSING_COLUMNS = "missing_columns"
@@ -113,7 +114,8 @@ def _parsed(files: DataFrame) -> DataFrame:
     required = F.array(*[F.lit(c) for c in REQUIRED_COLUMNS])
     missing = F.array_sort(F.array_except(required, F.coalesce(header, F.array().cast("array<string>"))))
     verdict = (
-        F.when(~valid, F.lit(INVALID_UTF8))
+        F.when(F.col("content").isNull(), F.lit(UNREADABLE))
+        .when(~valid, F.lit(INVALID_UTF8))
         .when(stripped == "", F.lit(EMPTY))
         .when(F.size(missing) > 0, F.lit(MISSING_COLUMNS))
         .otherwise(F.lit(ACCEPTED))
@@ -129,7 +131,8 @@ def _parsed(files: DataFrame) -> DataFrame:
 
 
 def validate_statement_files(files: DataFrame) -> DataFrame:
-    """One verdict per listed statement file: accepted, invalid_utf8, empty or missing_columns."""
+    """One verdict per listed statement file: accepted, unreadable (no content), invalid_utf8,
+    empty or missing_columns."""
     return _parsed(files.filter(F.col("path").endswith(".csv"))).select("path", "verdict", "missing")
 
 

@@ -22,7 +22,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.schemas import LEDGER_COLUMNS, LEDGER_SCHEMA
+from ledgerlake.schemas import LEDGER_COLUMNS, LEDGER_SCHEMA, RULE_COLUMNS, RULE_SCHEMA
 
 _PART = re.compile(r"^part-(\d{6})-(base|append)-[0-9a-f]+$")
 
@@ -57,6 +57,8 @@ class HadoopFiles:
 class LedgerStore:
     """Reads and writes the ledger under ``root``, starting from ``initial_path``."""
 
+    columns, schema = LEDGER_COLUMNS, LEDGER_SCHEMA
+
     def __init__(self, spark: SparkSession, root: str, initial_path: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
@@ -86,8 +88,8 @@ class LedgerStore:
     def read(self) -> DataFrame:
         paths = self.current_paths()
         if not paths:
-            return self.spark.createDataFrame([], LEDGER_SCHEMA)
-        return self.spark.read.parquet(*paths).select(*LEDGER_COLUMNS)
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.parquet(*paths).select(*self.columns)
 
     def _next_name(self, kind: str) -> str:
         parts = self._parts()
@@ -97,13 +99,13 @@ class LedgerStore:
     def append(self, rows: DataFrame) -> str:
         """Commit ``rows`` as new ledger rows; returns the part folder."""
         target = self._next_name("append")
-        rows.select(*LEDGER_COLUMNS).write.mode("errorifexists").parquet(target)
+        rows.select(*self.columns).write.mode("errorifexists").parquet(target)
         return target
 
     def replace(self, ledger: DataFrame) -> str:
         """Commit ``ledger`` as the whole new version; older parts stay readable until then."""
         target = self._next_name("base")
-        ledger.select(*LEDGER_COLUMNS).write.mode("errorifexists").parquet(target)
+        ledger.select(*self.columns).write.mode("errorifexists").parquet(target)
         return target
 
     def compact(self) -> str:
@@ -120,3 +122,9 @@ class LedgerStore:
 
     def staging_path(self) -> str:
         return f"{self.root}/staging-{uuid.uuid4().hex[:12]}"
+
+
+class RuleStore(LedgerStore):
+    """The rule table, kept in versions like the ledger."""
+
+    columns, schema = RULE_COLUMNS, RULE_SCHEMA
