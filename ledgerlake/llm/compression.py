@@ -17,11 +17,11 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField, StructType
+from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 
 # Bounds of the labelled sample that reaches the driver.
-SAMPLE_PER_CLASS = 1500
-MAX_SAMPLE_BYTES = 16_384
+SAMPLE_PER_CLASS, SAMPLE_BYTES, LEAST_TEXTS = 1500, 24 << 20, 32
+LONG_TEXT_BYTES = 16_384
 DICTIONARY_BYTES = 112_640
 LEVEL = 3
 
@@ -69,16 +69,26 @@ def fit_logistic(x: np.ndarray, y: np.ndarray, weight: np.ndarray, ridge: float
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame) -> pd.DataFrame:
-    """At most ``SAMPLE_PER_CLASS`` texts of each class, of at most ``MAX_SAMPLE_BYTES`` each.
+    """At most ``SAMPLE_PER_CLASS`` whole texts and ``SAMPLE_BYTES`` of each class.
 
-    The rows are picked by a hash of their id, and each keeps how many rows of its class
-    it stands for in ``weight``.
+    The rows are picked by a hash of their id, texts up to ``LONG_TEXT_BYTES`` before longer
+    ones, and each class has at least ``LEAST_TEXTS`` if it has so many. Each row keeps how
+    many rows of its class it stands for in ``weight``.
     """
     known = labels.where(F.col("quality").isin(0, 1) & F.col("doc_id").isNotNull()).groupBy("doc_id").agg(F.max("quality").alias("quality"))
     totals = {r["quality"]: r["count"] for r in known.groupBy("quality").count().collect()}
-    draws = [known.where(F.col("quality") == q).orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_PER_CLASS) for q in (0, 1)]
-    texts = docs.where(F.octet_length("text") <= MAX_SAMPLE_BYTES).select("doc_id", "text")
-    picked = texts.join(F.broadcast(draws[0].union(draws[1])), "doc_id").dropDuplicates(["doc_id"]).toPandas()
+    sizes = docs.where("text IS NOT NULL").groupBy("doc_id").agg(F.max(F.octet_length("text")).alias("size")).join(known, "doc_id")
+    chosen = []
+    for quality in (0, 1):
+        order = [F.col("size") > LONG_TEXT_BYTES, F.xxhash64("doc_id"), F.col("doc_id")]
+        held = 0
+        for i, row in enumerate(sizes.where(F.col("quality") == quality).orderBy(*order).limit(SAMPLE_PER_CLASS).collect()):
+            held += row["size"]
+            if held > SAMPLE_BYTES and i >= LEAST_TEXTS:
+                break
+            chosen.append((row["doc_id"], quality))
+    draws = docs.sparkSession.createDataFrame(chosen, StructType([docs.schema["doc_id"], StructField("quality", IntegerType())]))
+    picked = docs.where("text IS NOT NULL").select("doc_id", "text").join(F.broadcast(draws), "doc_id").dropDuplicates(["doc_id"]).toPandas()
     share = picked.groupby("quality")["doc_id"].transform("size")
     return picked.assign(weight=picked["quality"].map(totals) / share).sort_values("doc_id", ignore_index=True)
 

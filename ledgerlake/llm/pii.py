@@ -46,7 +46,7 @@ DATE_MOVES = 16
 WIDE_CLASSES = (r"\p{Lu}", r"[\p{L}&&[^\p{Lu}]]", r"\p{N}")
 
 
-def _keyed_hash(key: str, kind: str, step: Column, value: Column) -> Column:
+def _keyed_hash(key: Column, kind: str, step: Column, value: Column) -> Column:
     return F.sha2(F.concat_ws("|", F.lit(key), F.lit(kind), step.cast("string"), value.cast("string")), 512)
 
 
@@ -54,7 +54,7 @@ def _number(hexadecimal: Column) -> Column:
     return F.conv(hexadecimal, 16, 10).cast("long")
 
 
-def permute_number(value: Column, factors: tuple[int, int], key: str, kind: str) -> Column:
+def permute_number(value: Column, factors: tuple[int, int], key: Column, kind: str) -> Column:
     """Keyed permutation of 0 .. factors[0] * factors[1] - 1."""
     high, low = factors
 
@@ -80,7 +80,7 @@ def _shifted_wide(c: Column, by: Column) -> Column:
     return out
 
 
-def permute_characters(value: Column, key: str, kind: str, letters: int = 26) -> Column:
+def permute_characters(value: Column, key: Column, kind: str, letters: int = 26) -> Column:
     """Keyed permutation of texts that keeps each character's class and place.
 
     Digits stay digits, small and capital letters stay such, those beyond ASCII also stay
@@ -143,7 +143,7 @@ def luhn_digit(payload: Column) -> Column:
     return ((F.lit(10) - total % 10) % 10).cast("string")
 
 
-def _card(value: Column, key: str) -> Column:
+def _card(value: Column, key: Column) -> Column:
     def judged(digits: Column) -> Column:
         payload = F.left(digits, F.length(digits) - 1)
         moved = bind(permute_characters(payload, key, "card"), lambda p: F.concat(p, luhn_digit(p)))
@@ -152,7 +152,7 @@ def _card(value: Column, key: str) -> Column:
     return bind(digits_of(value), judged)
 
 
-def _phone(value: Column, key: str) -> Column:
+def _phone(value: Column, key: Column) -> Column:
     """Keeps the country code: the last ten digits (or all but two, if fewer) are moved."""
 
     def moved(digits: Column) -> Column:
@@ -164,7 +164,7 @@ def _phone(value: Column, key: str) -> Column:
     return bind(digits_of(value), lambda d: bind(moved(d), lambda x: x))
 
 
-def _address(value: Column, key: str) -> Column:
+def _address(value: Column, key: Column) -> Column:
     def judged(parts: Column) -> Column:
         number = F.aggregate(parts, F.lit(0).cast("long"), lambda a, b: a * 256 + b)
         octets = bind(
@@ -176,11 +176,29 @@ def _address(value: Column, key: str) -> Column:
     return bind(F.transform(F.split(value, r"\."), lambda p: p.cast("long")), judged)
 
 
+def _social_security(value: Column, key: Column) -> Column:
+    """Moved among the numbers that can exist: no part is zero, and areas 666 and 900 on are never issued."""
+
+    def judged(parts: Column) -> Column:
+        area, group, serial = (parts[i] for i in range(3))
+        issued = area.between(1, 899) & (area != 666) & (group > 0) & (serial > 0)
+        number = ((area - F.when(area > 666, 2).otherwise(1)) * 99 + group - 1) * 9999 + serial - 1
+
+        def written(n: Column) -> Column:
+            place = F.floor(n / (99 * 9999))
+            numbers = [place + F.when(place >= 665, 2).otherwise(1), F.floor(n / 9999) % 99 + 1, n % 9999 + 1]
+            return F.concat_ws("-", *[F.lpad(x.cast("string"), size, "0") for x, size in zip(numbers, (3, 2, 4))])
+
+        return F.when(issued, bind(permute_number(number, (898 * 99, 9999), key, "ssn"), written)).otherwise(value)
+
+    return bind(F.transform(F.split(value, "-"), lambda p: p.cast("long")), judged)
+
+
 def _days_in_month(year: Column, month: Column) -> Column:
     return F.dayofmonth(F.last_day(F.make_date(year, month, F.lit(1))))
 
 
-def _moved_date(date: Column, key: str) -> Column:
+def _moved_date(date: Column, key: Column) -> Column:
     """Another date for the struct ``date`` of ``year``, ``month`` and ``day``, in the same ranges."""
 
     def within(months: tuple[int, int], days: tuple[int, int]) -> Column:
@@ -211,7 +229,7 @@ def _moved_date(date: Column, key: str) -> Column:
     return out
 
 
-def _date(value: Column, key: str) -> Column:
+def _date(value: Column, key: Column) -> Column:
     """Year first, else day first, or month first if the second number is no month."""
 
     def judged(parts: Column) -> Column:
@@ -238,7 +256,7 @@ def _date(value: Column, key: str) -> Column:
     return bind(F.split(value, "[/.-]"), judged)
 
 
-def pseudonym(value: Column, key: str) -> Column:
+def pseudonym(value: Column, key: Column) -> Column:
     """The pseudonym of one text that matched ``PRIVATE``, or the text itself if it is not valid."""
     person, site = F.substring_index(value, "@", 1), F.substring_index(value, "@", -1)
     secret = F.regexp_extract(value, "[A-Za-z0-9+/_-]{16,}$", 0)
@@ -250,7 +268,7 @@ def pseudonym(value: Column, key: str) -> Column:
         .when(value.rlike("^[A-Za-z]"), F.concat(label, permute_characters(secret, key, "secret")))
         .when(value.rlike(f"^(?:{IPV4})$"), _address(value, key))
         .when(value.rlike(r"^\d{4}-\d\d?-\d\d?$|^\d\d?([/.-])\d\d?\1\d{4}$"), _date(value, key))
-        .when(value.rlike(r"^\d{3}-\d\d-\d{4}$"), permute_characters(value, key, "ssn"))
+        .when(value.rlike(r"^\d{3}-\d\d-\d{4}$"), _social_security(value, key))
         .when(value.rlike(f"^(?:{CARD})$"), _card(value, key))
         .otherwise(_phone(value, key))
     )
@@ -261,8 +279,12 @@ def pseudonymize(docs: DataFrame, key: str, text_column: str = "text", count_col
 
     ``count_column`` (replaced if the input has it) says how many values were changed.
     A null text stays null with a count of 0; a text without personal data is unchanged.
+    The key is read from a table of one row, so plans and event logs name only its column.
     """
-    text = F.col(text_column)
+    text, held = F.col(text_column), "_secret"
+    while held in docs.columns:
+        held = f"_{held}"
+    secret = F.col(held)
 
     def rebuilt(found: Column) -> Column:
         def joined(new: Column) -> Column:
@@ -273,8 +295,9 @@ def pseudonymize(docs: DataFrame, key: str, text_column: str = "text", count_col
             )
 
         same = F.struct(text.alias("text"), F.lit(0).cast("long").alias("n"))
-        return F.when(F.size(found) > 0, bind(F.transform(found, lambda v: pseudonym(v, key)), joined)).otherwise(same)
+        return F.when(F.size(found) > 0, bind(F.transform(found, lambda v: pseudonym(v, secret)), joined)).otherwise(same)
 
     result = bind(F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(PRIVATE), F.lit(0)), rebuilt)
-    both = docs.withColumn(count_column, result)
+    keys = docs.sparkSession.createDataFrame([(key,)], "secret string")
+    both = docs.withColumn(held, keys.scalar()).withColumn(count_column, result).drop(held)
     return both.withColumns({text_column: both[count_column]["text"], count_column: both[count_column]["n"]})

@@ -36,6 +36,8 @@ BOILERPLATE = (
 )
 BOILERPLATE_LENGTH = 160
 
+POSITION_BITS = 16
+
 
 def failed_rule(line: Column) -> Column:
     """Name of the rule a line fails: punctuation, navigation, boilerplate; else null."""
@@ -56,11 +58,23 @@ def shifted(direction: str, value: Column, bits: Column) -> Column:
 def repeated_words(words: Column) -> Column:
     """How many words lie in a three-word window that occurs twice or more.
 
-    Each window becomes one long: its hash in the upper bits and its position in as
-    many lower bits as the text needs. After sorting, equal windows are neighbours,
-    so the cost is that of a sort whatever the text repeats.
+    After sorting the windows' hashes, equal windows are neighbours, so the cost is that of a
+    sort whatever the text repeats. A hash and the window's position share one long, which
+    sorts fast; in texts whose positions need more than ``POSITION_BITS`` they are sorted as
+    pairs, so that the hash keeps all its bits.
     """
 
+    def covered_words(first: Column) -> Column:
+        return F.size(F.array_distinct(F.flatten(F.transform(first, lambda p: F.array(p, p + 1, p + 2)))))
+
+    def count_pairs(w: Column, last: Column) -> Column:
+        def covered(keys: Column) -> Column:
+            twins = F.filter(keys, lambda k, j: k.hash.eqNullSafe(F.get(keys, j + 1).hash) | k.hash.eqNullSafe(F.get(keys, j - 1).hash))
+            return covered_words(F.transform(twins, lambda k: k.at))
+
+        pair = lambda i: F.struct(F.xxhash64(w[i], w[i + 1], w[i + 2]).alias("hash"), i.alias("at"))
+        return bind(F.sort_array(F.transform(F.sequence(F.lit(0).cast("long"), last), pair)), covered)
+
     def count(w: Column, last: Column, bits: Column) -> Column:
         def packed(i: Column) -> Column:
             return shifted("shiftleft", F.xxhash64(w[i], w[i + 1], w[i + 2]), bits).bitwiseOR(i)
@@ -73,13 +87,17 @@ def repeated_words(words: Column) -> Column:
                 | shifted("shiftright", k.bitwiseXOR(F.get(keys, j - 1)), bits).eqNullSafe(0),
             )
             first = F.transform(twins, lambda k: k.bitwiseAND(shifted("shiftleft", F.lit(1).cast("long"), bits) - 1))
-            return F.size(F.array_distinct(F.flatten(F.transform(first, lambda p: F.array(p, p + 1, p + 2)))))
+            return covered_words(first)
 
         return bind(F.sort_array(F.transform(F.sequence(F.lit(0).cast("long"), last), packed)), covered)
 
     def measured(w: Column) -> Column:
         last = F.size(w).cast("long") - 3
-        return F.when(last < 1, 0).otherwise(bind(last, lambda n: bind(F.length(F.bin(n)), lambda bits: count(w, n, bits))))
+
+        def by_length(n: Column, bits: Column) -> Column:
+            return F.when(bits <= POSITION_BITS, count(w, n, bits)).otherwise(count_pairs(w, n))
+
+        return F.when(last < 1, 0).otherwise(bind(last, lambda n: bind(F.length(F.bin(n)), lambda bits: by_length(n, bits))))
 
     return bind(words, measured).cast("long")
 

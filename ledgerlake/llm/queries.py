@@ -29,11 +29,11 @@ def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def pseudonym_key(spark: SparkSession) -> str:
-    """The secret behind the pseudonyms: the setting ``spark.ledgerlake.pseudonymKey``.
+    """The secret behind the pseudonyms: the setting ``spark.ledgerlake.pseudonymSecret``.
 
-    Without it every run draws a new key, so pseudonyms link documents within one run only.
+    Spark masks settings of this name in its logs. Without it every run draws a new key, so pseudonyms link documents within one run only.
     """
-    return spark.conf.get("spark.ledgerlake.pseudonymKey", None) or secrets.token_hex(32)
+    return spark.conf.get("spark.ledgerlake.pseudonymSecret", None) or secrets.token_hex(32)
 
 
 def pseudonymous_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -50,10 +50,10 @@ def made_up_texts():
     return texts
 
 
-@pytest.mark.parametrize("direct_pairs", [jaccard.DIRECT_PAIRS, 0])
-def test_near_duplicates_equal_brute_force(spark, monkeypatch, direct_pairs):
-    monkeypatch.setattr(jaccard, "DIRECT_PAIRS", direct_pairs)  # 0: only pivots, round after round
-    texts = made_up_texts() if direct_pairs else made_up_texts()[:40]
+@pytest.mark.parametrize("cell_nodes", [jaccard.CELL_NODES, 6])
+def test_near_duplicates_equal_brute_force(spark, monkeypatch, cell_nodes):
+    monkeypatch.setattr(jaccard, "CELL_NODES", cell_nodes)  # 6: most groups of copies span several cells
+    texts = made_up_texts()
 
     def shingles(t):
         w = (t or "").lower().split()
@@ -65,13 +65,35 @@ def test_near_duplicates_equal_brute_force(spark, monkeypatch, direct_pairs):
     table = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, node string")
     found = sorted(tuple(r) for r in jaccard.near_duplicates(table).collect())
     assert found == [(i, len(sets[i]), root) for i, root in enumerate(groups(n, links))]
-    if direct_pairs:
+    if cell_nodes > 6:
         kept = jaccard.drop_near_duplicates(table.union(table))  # every row twice
         wordless = [i for i in range(n) if not sets[i]]  # these stay, both times
         assert sorted(r.doc_id for r in kept.collect()) == sorted([*set(groups(n, links)), *wordless])
         assert kept.columns == table.columns
 
 
+def test_many_loose_copies_of_one_text(spark):
+    # copies so far apart that only some pairs are linked
+    rng = random.Random(11)
+    words = [f"w{i}" for i in range(200)]
+    texts = []
+    for _ in range(1500):
+        copy = list(words)
+        for _ in range(rng.randrange(2, 7)):
+            copy[rng.randrange(200)] = f"edit{rng.random()}"
+        texts.append(" ".join(copy))
+    sets = [jaccard.shingles(t) for t in texts]
+    near, far = jaccard.linked_pairs(sets[:300])
+    for i, j in [(rng.randrange(300), rng.randrange(300)) for _ in range(500)]:
+        common = len(np.intersect1d(sets[i], sets[j]))
+        assert near[i, j] == (100 * common >= 80 * (len(sets[i]) + len(sets[j]) - common))
+    near, _ = jaccard.linked_pairs(sets)
+    roots = jaccard.smallest_linked(near).tolist()
+    found = jaccard.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(6))
+    assert sorted((r.doc_id, r.component_id) for r in found.collect()) == list(enumerate(roots))
+    assert len(set(roots)) > 1
+
+
 def test_near_duplicates_of_nothing(spark):
     assert jaccard.near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
@@ -111,6 +133,8 @@ def test_quality_model_tells_held_out_texts_apart(spark):
     assert len(found) == 602 and all(0 <= r.score <= 1 for r in found)
     test = [r for r in found if r.doc_id is not None and 400 <= r.doc_id < 600]
     assert sum((r.score >= 0.5) == (r.doc_id % 3 > 0) for r in test) >= 0.98 * len(test)
+    long = spark.createDataFrame([(i, (bad() if i % 3 == 0 else good()) * 60) for i in range(120)], "doc_id long, text string")
+    assert compression.fit(long, labels).good  # long texts are learned from when there are no others
     unlabelled = compression.fit(table, labels.limit(0))
     assert {r.score for r in compression.score(table, unlabelled, ["doc_id"]).collect()} == {0.5}
 

@@ -77,7 +77,7 @@ def test_license_phrases_and_notices(spark):
     assert found[TEXTS[14]].labels == ""
 
 
-# Made-up personal data; the last three are not valid and must stay.
+# Made-up personal data; those not valid must stay.
 PRIVATE = [
     "jo.doe7@example.com",
     "4111 1111 1111 1111",
@@ -90,11 +90,12 @@ PRIVATE = [
     "3/7/1985",
     "3/17/1985",
     "1985-7-3",
+    "123-45-6789",
     "юрий@example.com",
     "李小龙@example.com",
     'token = "00ff00ff00ff00ff00ff"',
 ]
-NOT_PRIVATE = ["4111111111111112", "2023-02-30", "10.1.2.256"]
+NOT_PRIVATE = ["000-12-3456", "666-12-3456", "4111111111111112", "2023-02-30", "10.1.2.256"]
 # Made up too: two dates, each written in several ways.
 DATES = ["03/07/1985", "3/7/1985", "1985-07-03", "1985-7-3", "29.02.2000", "2/29/2000", "2000-02-29"]
 
@@ -136,3 +137,32 @@ def test_number_permutation_is_one_to_one(spark):
 
     moved = spark.range(17 * 11).select(pii.permute_number(F.col("id"), (17, 11), "key", "test").alias("x")).collect()
     assert sorted(r.x for r in moved) == list(range(17 * 11))
+
+
+def test_plans_do_not_show_the_key(spark, capsys):
+    table = docs(spark, ["see 10.1.2.3"]).withColumnRenamed("doc_id", "_secret")
+    found = pii.pseudonymize(table, "hush-hush-key")
+    assert set(found.columns) == {*table.columns, "n_private"} and found.collect()[0].text != "see 10.1.2.3"
+    for mode in ("extended", "formatted", "codegen"):
+        found.explain(mode)
+    assert "hush-hush" not in capsys.readouterr().out
+
+
+def test_repeated_words_of_long_texts(spark, monkeypatch):
+    import random
+
+    rng = random.Random(3)
+    texts = [" ".join(rng.choice("abcdefgh") for _ in range(n)) for n in (70, 200, 300)]
+    count = lambda: [r.quality.n_repeat_words for r in quality.clean_lines(docs(spark, texts)).collect()]
+    packed = count()
+    monkeypatch.setattr(quality, "POSITION_BITS", 2)  # as if the texts were very long
+    assert count() == packed
+
+    def plain(text):
+        words = text.split(" ")
+        places = {}
+        for i in range(len(words) - 2):
+            places.setdefault(tuple(words[i : i + 3]), []).append(i)
+        return len({i + k for found in places.values() if len(found) > 1 for i in found for k in range(3)})
+
+    assert packed == [plain(t) for t in texts]
