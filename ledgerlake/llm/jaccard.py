@@ -1,32 +1,31 @@
 """Exact near-duplicate groups: a similarity join in the metric space of Jaccard distance.
 
 Two texts are linked when their sets of five-word shingles have a Jaccard similarity of
-0.8 or more. A pivot document stands for a region of the space:
-
-1. Regions. Linked sets must share one of their rarest shingles (the prefix rule), so each
-   shingle among a document's rarest fifth names a region that the document is copied to.
-   Rareness comes from counts over the whole corpus, which keeps common passages from
-   naming regions.
-2. Pivots. In each region the smallest document is the pivot, and the others are compared
-   with it only. One that lies within the distance limit joins the pivot's group.
-3. Recursion. By the triangle inequality two documents whose distances to the pivot differ
-   by more than the limit cannot be linked. What is left, documents of different groups
-   inside that window, forms the region's next round with its next pivot. Once few pairs
-   remain in all, they are compared directly.
-
-Groups of any size therefore cost about one comparison for each member and region.
+0.8 or more.
+
+1. Pivots. Linked sets must share one of their rarest shingles (the prefix rule). The smallest
+   document with a shingle among its rarest fifth becomes the pivot of all documents that
+   have it there too. Documents at distance 1 from each other, nearly all of a corpus, thus
+   never meet. Rareness comes from counts over the whole corpus.
+2. Regions. A document belongs to the region of every pivot it has, so linked documents share
+   a region. A region of bounded size is compared inside one task.
+3. Windows. A larger region is dealt to several cells, each with a copy of the pivot, which
+   links most of a group of copies and gives every document's distance from the pivot. By the
+   triangle inequality, linked documents differ there by at most the distance limit. Those
+   not yet in the region's largest group are compared with all others inside that window,
+   again in cells of bounded size.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlake.llm.batches import slices
 from ledgerlake.llm.graph import connected_components
 from ledgerlake.llm.storage import stored
 
@@ -35,9 +34,11 @@ SIMILAR_PERCENT = 80
 COUNTERS, BLOCKS = 1 << 20, 64
 # Beyond this many nodes, their texts are found by a shuffle instead of a broadcast.
 BROADCAST_NODES = 2_000_000
-# After the first pivots, once no more pairs than this for each document remain, they are
-# compared directly.
-DIRECT_PAIRS = 64
+# A cell is what one task compares at once.
+CELL_NODES, CELL_SHINGLES = 1_000, 1_000_000
+MATRIX_COLUMNS = 4_096
+# Distances from a pivot are told in tenths; linked documents lie at most so many bands apart.
+BANDS = 2
 MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F], dtype=np.uint64)
 
 
@@ -62,10 +63,6 @@ def shingles(text: str | None) -> np.ndarray:
     return np.unique(total ^ (total >> np.uint64(29)))
 
 
-def linked(a: int, b: int, common: int) -> bool:
-    return 100 * common >= SIMILAR_PERCENT * (a + b - common)
-
-
 def survey(texts: DataFrame) -> DataFrame:
     """One pass over all texts: the size of each shingle set, and how common shingles are.
 
@@ -75,7 +72,7 @@ def survey(texts: DataFrame) -> DataFrame:
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(COUNTERS, dtype=np.int64)
-        for batch in batches:
+        for batch in slices(batches, 1):
             sizes, found = [], [np.zeros(0, dtype=np.uint64)]
             for text in batch.column(1).to_pylist():
                 found.append(shingles(text))
@@ -88,11 +85,11 @@ def survey(texts: DataFrame) -> DataFrame:
         parts = [part.astype("<u4").tobytes() for part in np.split(total, BLOCKS)]
         nothing = pa.nulls(BLOCKS)
         yield pa.RecordBatch.from_arrays(
-            [nothing.cast(pa.int64()), nothing.cast(pa.int32()), pa.array(range(BLOCKS), pa.int32()), pa.array(parts, pa.binary())], names=names
+            [nothing.cast(pa.binary()), nothing.cast(pa.int32()), pa.array(range(BLOCKS), pa.int32()), pa.array(parts, pa.binary())], names=names
         )
 
     names = ["node", "size", "block", "counts"]
-    return texts.select("node", "text").mapInArrow(measure, "node long, size int, block int, counts binary")
+    return texts.select("node", "text").mapInArrow(measure, "node binary, size int, block int, counts binary")
 
 
 def rareness(surveyed: DataFrame) -> np.ndarray:
@@ -110,121 +107,188 @@ def rareness(surveyed: DataFrame) -> np.ndarray:
 
 def region_rows(texts: DataFrame, levels: np.ndarray) -> DataFrame:
     """One row for each document and each of its rarest shingles: enough that two linked
-    documents meet in one. ``place`` is the shingle's rank in the document, rarest first."""
+    documents meet in one. ``rest`` counts the document's shingles from this one on, rarest
+    first: two documents whose first common shingle this is share no more than that."""
     shared = texts.sparkSession.sparkContext.broadcast(levels)
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: set[int] = set()  # copies of a text are one node, told once for each task
-        for batch in batches:
-            parts: list[tuple[np.ndarray, ...]] = []
-            for node, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+        seen: set[bytes] = set()  # copies of a text are one node, told once for each task
+        for batch in slices(batches, 1):
+            found: list[tuple[np.ndarray, int]] = []
+            told: list[int] = []
+            for i, (node, text) in enumerate(zip(batch.column(0).to_pylist(), batch.column(1).to_pylist())):
                 if node in seen:
                     continue
                 seen.add(node)
                 own = shingles(text)
                 keep = len(own) - -(-SIMILAR_PERCENT * len(own) // 100) + 1 if len(own) else 0
                 rank = np.lexsort((own, shared.value[(own % np.uint64(COUNTERS)).astype(np.int64)]))[:keep]
-                sizes = np.full(keep, len(own), dtype=np.int32)
-                parts.append((own[rank].view(np.int64), np.full(keep, node, dtype=np.int64), sizes, np.arange(keep, dtype=np.int32)))
-            if parts:
-                columns = [pa.array(np.concatenate(c)) for c in zip(*parts)]
-                yield pa.RecordBatch.from_arrays(columns, names=["region", "node", "size", "place"])
-
-    return texts.select("node", "text").mapInArrow(rows, "region long, node long, size int, place int")
+                found.append((own[rank].view(np.int64), len(own)))
+                told.append(i)
+            if found:
+                kept = [len(regions) for regions, _ in found]
+                short = batch.column(2).take(pa.array(np.repeat(told, kept)))
+                sizes = np.repeat(np.array([size for _, size in found], dtype=np.int32), kept)
+                rest = sizes - np.concatenate([np.arange(n, dtype=np.int32) for n in kept])
+                columns = [pa.array(np.concatenate([regions for regions, _ in found])), short, pa.array(sizes), pa.array(rest)]
+                yield pa.RecordBatch.from_arrays(columns, names=["region", "short", "size", "rest"])
 
+    return texts.select("node", "text", "short").mapInArrow(rows, "region long, short long, size int, rest int")
 
-def may_link(size: str, place: str, other_size: str, other_place: str) -> str:
-    """SQL: sets of these sizes can still be linked if this shingle is their first common one."""
-    needed = f"(CAST({size} AS BIGINT) + {other_size}) * {SIMILAR_PERCENT}"
-    return f"LEAST({size} - {place}, {other_size} - {other_place}) * {100 + SIMILAR_PERCENT}L >= {needed}"
 
+def linked_pairs(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Which of the shingle sets are linked with each other, and every set's distance from the first.
 
-def distances(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """The Jaccard distance of each pair (a, b), and whether it is linked (in whole numbers)."""
-    nodes = pairs.select(F.col("a").alias("node")).union(pairs.select(F.col("b").alias("node"))).distinct()
-    nodes = stored(nodes, "compared")
-    if nodes.count() <= BROADCAST_NODES:
-        nodes = F.broadcast(nodes)
-    found = stored(texts.join(nodes, "node", "left_semi").groupBy("node").agg(F.first("text").alias("text")), "compared")
+    Shingles that many sets hold are counted by a matrix product, the others pair by pair.
+    """
+    n = len(sets)
+    sizes = np.array(list(map(len, sets)), dtype=np.int64)
+    owner = np.repeat(np.arange(n), sizes)
+    _, ids, held = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    often = max(8, n // 16)
+    common = np.zeros((n, n), dtype=np.int64)
+    dense = held[ids] >= often
+    place = np.cumsum(held >= often) - 1
+    for start in range(0, int((held >= often).sum()), MATRIX_COLUMNS):
+        columns = place[ids] - start
+        own = dense & (columns >= 0) & (columns < MATRIX_COLUMNS)
+        block = np.zeros((n, MATRIX_COLUMNS), dtype=np.float32)
+        block[owner[own], columns[own]] = 1
+        common += (block @ block.T).astype(np.int64)
+    few = np.nonzero(~dense & (held[ids] > 1))[0]
+    few = few[np.argsort(ids[few], kind="stable")]
+    few_ids, few_owner = ids[few], owner[few]
+    for step in range(1, often):
+        same = np.nonzero(few_ids[:-step] == few_ids[step:])[0]
+        if not len(same):
+            break
+        found = np.bincount(few_owner[same] * n + few_owner[same + step], minlength=n * n).reshape(n, n)
+        common += found + found.T
+    both = sizes[:, None] + sizes[None, :]
+    near = 100 * common >= SIMILAR_PERCENT * (both - common)
+    return near, 1 - common[0] / (both[0] - common[0])
+
+
+def smallest_linked(near: np.ndarray) -> np.ndarray:
+    """The smallest member that each member reaches by links."""
+    root = np.arange(len(near))
+    while True:
+        least = np.minimum(np.where(near, root[None, :], len(near)).min(axis=1), root)
+        least = least[least]
+        if (least == root).all():
+            return root
+        root = least
+
+
+def compared(cells: DataFrame, texts: DataFrame, by: str) -> DataFrame:
+    """Compare the members of every cell with each other.
+
+    ``cells`` has ``cell``, a document's ``node`` or ``short`` (``by``), and ``pivot``, which is
+    null unless distances from it are wanted. Returns ``node`` with a ``root`` it is linked with, or with its distance (``far``)
+    from ``pivot``.
+    """
+    names = ["node", "root", "pivot", "far"]
+
+    def links(rows: list[tuple]) -> tuple[list, ...]:
+        # the pivot, if any, comes first
+        rows.sort(key=lambda row: (row[4] != row[2], row[1]))
+        nodes, pivot = [row[1] for row in rows], rows[0][2]
+        near, far = linked_pairs([shingles(row[3]) for row in rows])
+        found = [(nodes[i], nodes[r], None, None) for i, r in enumerate(smallest_linked(near).tolist()) if i != r]
+        if pivot is not None:
+            found += [(node, None, pivot, d) for node, d in zip(nodes, far.tolist())]
+        return found
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last, own = None, None
-        for batch in batches:
-            far, near = [], []
-            for b, x, y in zip(*(batch.column(i).to_pylist() for i in (1, 2, 3))):
-                if b != last:
-                    last, own = b, shingles(y)
-                other = shingles(x)
-                common = len(np.intersect1d(own, other, assume_unique=True))
-                near.append(linked(len(own), len(other), common))
-                far.append(1.0 - common / (len(own) + len(other) - common))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), pa.array(far, pa.float64()), pa.array(near, pa.bool_())], names=["a", "b", "distance", "linked"]
-            )
-
-    left, right = (found.select(F.col("node").alias(c), F.col("text").alias(f"text_{c}")) for c in ("a", "b"))
-    both = pairs.join(left, "a").join(right, "b").select("a", "b", "text_a", "text_b")
-    return both.mapInArrow(compare, "a long, b long, distance double, linked boolean")
-
-
-def linked_groups(members: DataFrame, texts: DataFrame, documents: int) -> DataFrame:
-    """``node`` and ``root`` of all linked nodes, from the regions' members."""
-    limit = 1 - SIMILAR_PERCENT / 100 + 1e-9
-    spark = members.sparkSession
-    links = spark.createDataFrame([], "a long, b long")
-    groups = spark.createDataFrame([], "node long, root long")
-    members = members.withColumn("far", F.lit(None).cast("double"))
-    for turn in count():
-        grouped = members.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
-        # pairs of different groups are what is left to compare
-        parts = grouped.groupBy("region", "root").agg(F.count("*").alias("n"), F.min(F.struct("node", "size", "place", "root")).alias("pivot"))
-        regions = parts.groupBy("region").agg(
-            F.min("pivot").alias("pivot"),
-            F.max_by("root", "n").alias("main"),
-            F.sum("n").cast("double").alias("n"),
-            F.sum(F.col("n").cast("double") * F.col("n")).alias("same"),
-        )
-        regions = stored(regions.where("n * n > same"), "regions")
-        left = regions.agg(F.sum(F.expr("(n * n - same) / 2"))).first()[0] or 0
-        if not left:
-            return groups
-        direct = turn > 0 and left <= DIRECT_PAIRS * documents
-        open_members = grouped.join(regions.select("region", "pivot", "main"), "region")
-        if direct:
-            # members outside the region's largest group meet all others
-            a, b = open_members.where("root != main").alias("a"), open_members.alias("b")
-            met = "a.root != b.root AND (b.root = b.main OR a.node < b.node)"
-            near = F.coalesce(F.abs(F.col("a.far") - F.col("b.far")) <= limit, F.lit(True))
-            pairs = a.join(b, F.col("a.region") == F.col("b.region")).where(met).where(near)
-            pairs = pairs.where(may_link("a.size", "a.place", "b.size", "b.place")).selectExpr("greatest(a.node, b.node) AS a", "least(a.node, b.node) AS b")
-        else:
-            pairs = open_members.where("node != pivot.node AND root != pivot.root")
-            pairs = pairs.where(may_link("size", "place", "pivot.size", "pivot.place")).selectExpr("node AS a", "pivot.node AS b")
-        measured = stored(distances(pairs.distinct(), texts), "distances")
-        links = links.union(measured.where("linked").select("a", "b"))
-        groups = stored(connected_components(links), "groups")
-        if direct:
-            return groups
-        # the pivot has met every other member; distances to it bound those that remain
-        rest = open_members.where("node != pivot.node").withColumns({"a": F.col("node"), "b": F.col("pivot.node")})
-        rest = rest.join(measured.select("a", "b", "distance"), ["a", "b"], "left")
-        members = stored(rest.select("region", "node", "size", "place", F.col("distance").alias("far")), "members")
+        def told(found: list[tuple]) -> pa.RecordBatch:
+            columns = zip(*found) if found else [[]] * 4
+            return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=names)
+
+        types = [pa.binary(), pa.binary(), pa.int64(), pa.float64()]
+        held: list[tuple] = []
+        found: list[tuple] = []
+        for part in slices(batches, 3):
+            for row in zip(*(column.to_pylist() for column in part.columns)):
+                if held and held[0][0] != row[0]:
+                    found += links(held) if len(held) > 1 else []
+                    held = []
+                held.append(row)
+            if len(found) > 10_000:
+                yield told(found)
+                found = []
+        yield told(found + (links(held) if len(held) > 1 else []))
+
+    whole = cells.join(texts, by).select("cell", "node", "pivot", "text", "short")
+    return whole.repartition("cell").sortWithinPartitions("cell").mapInArrow(compare, "node binary, root binary, pivot long, far double")
+
+
+def linked_groups(members: DataFrame, texts: DataFrame) -> DataFrame:
+    """``node`` and ``root`` of all linked nodes, from the members of the pivots' regions."""
+    region = members.groupBy("pivot").agg(F.count("*").alias("n"), F.sum("size").alias("total"))
+    parts = F.greatest(F.ceil(F.col("n") / CELL_NODES), F.ceil(F.col("total") / CELL_SHINGLES)).cast("int")
+    placed = members.join(region.select("pivot", parts.alias("parts")), "pivot")
+    # the pivot of a region with several cells is copied to each of them
+    own = F.array(F.pmod(F.xxhash64("short"), "parts").cast("int"))
+    everywhere = F.when((F.col("short") == F.col("pivot")) & (F.col("parts") > 1), F.sequence(F.lit(0), F.col("parts") - 1)).otherwise(own)
+    cells = placed.select("short", "pivot", "parts", F.explode(everywhere).alias("part"))
+    cells = cells.select("short", F.xxhash64("pivot", "part").alias("cell"), F.when(F.col("parts") > 1, F.col("pivot")).alias("pivot"))
+    first = stored(compared(cells, texts, "short"), "compared")
+    links = first.where("root IS NOT NULL").select(F.col("node").alias("a"), F.col("root").alias("b"))
+    groups = stored(connected_components(links), "groups")
+
+    # Regions with several cells: who is not in the region's largest group yet meets all others
+    # whose distance from the pivot allows a link.
+    spread = first.where("pivot IS NOT NULL").select("pivot", "node", F.floor(F.col("far") * 10).cast("int").alias("band")).distinct()
+    spread = spread.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    spread = stored(spread, "regions")
+    main = spread.groupBy("pivot", "root").count().groupBy("pivot").agg(F.max_by("root", "count").alias("main"))
+    outside = spread.join(main, "pivot").where("root != main").select("pivot", "band", "node")
+    if outside.isEmpty():
+        return groups
+    half = CELL_NODES // 2
+    blocks = [side.groupBy("pivot", "band").agg(F.ceil(F.count("*") / half).cast("int").alias("parts")) for side in (outside, spread)]
+    pair = blocks[0].toDF("pivot", "band", "parts").join(blocks[1].toDF("pivot", "other_band", "other_parts"), "pivot")
+    pair = pair.where(F.abs(F.col("band") - F.col("other_band")) <= BANDS)
+    pair = pair.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).withColumn("other_part", F.explode(F.sequence(F.lit(0), F.col("other_parts") - 1)))
+    pair = stored(pair.withColumn("cell", F.xxhash64("pivot", "band", "part", "other_band", "other_part")), "cells")
+    searching = outside.join(pair, ["pivot", "band"]).where(F.pmod(F.xxhash64("node"), "parts") == F.col("part"))
+    found = spread.withColumnRenamed("band", "other_band").join(pair, ["pivot", "other_band"]).where(F.pmod(F.xxhash64("node"), "other_parts") == F.col("other_part"))
+    cells = searching.select("node", "cell").union(found.select("node", "cell")).distinct().withColumn("pivot", F.lit(None).cast("long"))
+    more = compared(cells, texts, "node").select(F.col("node").alias("a"), F.col("root").alias("b"))
+    return stored(connected_components(links.union(more)), "groups")
+
+
+def text_node(text: Column) -> Column:
+    """Texts are told apart by a 128-bit hash."""
+    return F.unhex(F.md5(text))
 
 
 def document_nodes(docs: DataFrame, key_column: str, text_column: str) -> DataFrame:
-    """Key, text and ``node`` of every row. Equal texts are one node, told apart by a 64-bit hash."""
+    """Key, text and ``node`` of every row. Equal texts are one node.
+
+    ``short`` is a shorter hash for the search of candidates, where a clash only adds some.
+    """
     text = F.coalesce(F.col(text_column), F.lit(""))
-    return docs.select(F.col(key_column).alias("key"), F.xxhash64(text).alias("node"), text.alias("text"))
+    return docs.select(F.col(key_column).alias("key"), text_node(text).alias("node"), F.xxhash64(text).alias("short"), text.alias("text"))
 
 
 def node_groups(texts: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The shingle count of every node (``node``, ``n_shingles``), and ``node`` and ``root`` of linked ones."""
     surveyed = stored(survey(texts), "survey")
     rows = region_rows(texts, rareness(surveyed))
-    shared = rows.groupBy("region").count().where("count > 1").select("region")
-    members = stored(rows.join(shared, "region").distinct(), "members")
+    # The smallest document of those that share a rare shingle is their pivot. Most regions hold
+    # two documents by chance, and their sizes and the shingle's place show that they can't be linked.
+    pivots = rows.groupBy("region").agg(
+        F.min("short").alias("pivot"), F.max("short").alias("last"), F.count("*").alias("n"), F.sum("size").alias("total"), F.min("rest").alias("rest")
+    )
+    pivots = pivots.where("pivot != last").where(f"n > 2 OR rest * {100 + SIMILAR_PERCENT}L >= total * {SIMILAR_PERCENT}")
+    members = stored(rows.join(pivots.select("region", "pivot"), "region").select("pivot", "short", "size").distinct(), "members")
     sizes = surveyed.where("node IS NOT NULL").groupBy("node").agg(F.first("size").cast("long").alias("n_shingles"))
-    return sizes, linked_groups(members, texts, surveyed.count())
+    grouped = members.select("short").distinct()
+    if grouped.count() <= BROADCAST_NODES:
+        grouped = F.broadcast(grouped)
+    whole = stored(texts.join(grouped, "short", "left_semi").groupBy("node", "short").agg(F.first("text").alias("text")), "texts")
+    return sizes, linked_groups(members, whole)
 
 
 def near_duplicates(docs: DataFrame, key_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -259,7 +323,7 @@ def drop_near_duplicates(docs: DataFrame, key_column: str = "doc_id", text_colum
     decided = stored(grouped.select(F.col("node").alias("_node"), (F.col("node") == F.col("best.node")).alias("_stays")), "decisions")
     if decided.count() <= BROADCAST_NODES:
         decided = F.broadcast(decided)
-    marked = docs.withColumn("_node", F.xxhash64(F.coalesce(F.col(text_column), F.lit("")))).join(decided, "_node", "left")
+    marked = docs.withColumn("_node", text_node(F.coalesce(F.col(text_column), F.lit("")))).join(decided, "_node", "left")
     whole = F.struct(*[F.col(c) for c in docs.columns])
     first = F.min_by(whole, F.struct(F.col(key_column).isNull(), key_column)).alias("row")
     single = marked.where("_stays IS NULL").select(*docs.columns)
