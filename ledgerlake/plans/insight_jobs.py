@@ -22,12 +22,15 @@ def predict_category_for_unmatched(spark: SparkSession, tables_dir: str) -> Data
     A first model is trained without the held-out rows to measure accuracy on them.
     The model that predicts learns from all reviewed rows. It is saved with that
     accuracy, and the predictions beside it. The ledger itself is not changed.
+    Without reviewed rows to learn from, the result is empty.
     """
     ledger = tables.ledger_entries(spark, tables_dir)
     rules = tables.category_rules(spark, tables_dir)
     labelled = insights.category_training_rows(ledger)
     train = labelled.filter(~_held_out(F.col("txn_id")))
     test = labelled.filter(_held_out(F.col("txn_id")))
+    if train.isEmpty():
+        return spark.createDataFrame([], "txn_id string, predicted_category string, score double")
     checked = insights.predict_categories(insights.fit_category_model(train), test).join(test.select("txn_id", "category"), "txn_id")
     accuracy = checked.agg(F.avg((F.col("predicted_category") == F.col("category")).cast("double"))).first()[0]
 

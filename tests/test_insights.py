@@ -46,3 +46,13 @@ def test_suggestions_are_new_and_precise(spark, small_tables):
     for r in out:
         assert r["precision"] >= 0.8 and r["support"] >= 3
         assert r["pattern"] not in existing
+
+
+def test_no_predictions_without_reviewed_rows(spark, small_tables, tmp_path):
+    from ledgerlake.plans import insight_jobs
+
+    ledger = spark.read.parquet(f"{small_tables}/ledger_entries.parquet")
+    ledger.where("classification_review_status = 'pending'").write.parquet(f"{tmp_path}/ledger_entries.parquet")
+    spark.read.parquet(f"{small_tables}/category_rules.parquet").write.parquet(f"{tmp_path}/category_rules.parquet")
+    found = insight_jobs.predict_category_for_unmatched(spark, str(tmp_path))
+    assert found.columns == ["txn_id", "predicted_category", "score"] and found.isEmpty()
