@@ -8,7 +8,8 @@ Two texts are linked when their sets of five-word shingles have a Jaccard simila
    have it there too. Documents at distance 1 from each other, nearly all of a corpus, thus
    never meet. Rareness comes from counts over the whole corpus.
 2. Regions. A document belongs to the region of every pivot it has, so linked documents share
-   a region. A region of bounded size is compared inside one task.
+   a region. A region of bounded size is compared inside one task: first by short sketches,
+   which bound the distance from below, then by the texts of those the sketches leave.
 3. Windows. A larger region is dealt to several cells, each with a copy of the pivot, which
    links most of a group of copies and gives every document's distance from the pivot. By the
    triangle inequality, linked documents differ there by at most the distance limit. Those
@@ -63,33 +64,39 @@ def shingles(text: str | None) -> np.ndarray:
     return np.unique(total ^ (total >> np.uint64(29)))
 
 
+def sketch(found: np.ndarray) -> np.ndarray:
+    """How many of the shingles fall to each counter; a longer text has more counters.
+
+    Two sketches differ, in sum, by no more than the number of shingles that only one text has.
+    """
+    width = 1 << max(6, (len(found) // 16).bit_length())
+    return np.bincount((found & np.uint64(width - 1)).astype(np.int64), minlength=width)
+
+
 def survey(texts: DataFrame) -> DataFrame:
-    """One pass over all texts: the size of each shingle set, and how common shingles are.
+    """One pass over all texts: the size and sketch of each shingle set, and how common shingles are.
 
-    Rows with a ``node`` give its ``size``. Rows with a ``block`` hold one task's share of the
+    Rows with a ``node`` give its ``size`` and ``sketch``. Rows with a ``block`` hold one task's share of the
     corpus-wide shingle counts, kept in a fixed number of counters.
     """
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(COUNTERS, dtype=np.int64)
-        for batch in slices(batches, 1):
-            sizes, found = [], [np.zeros(0, dtype=np.uint64)]
-            for text in batch.column(1).to_pylist():
-                found.append(shingles(text))
-                sizes.append(len(found[-1]))
+        for batch in slices(batches, 2):
+            found = [np.zeros(0, dtype=np.uint64), *map(shingles, batch.column(2).to_pylist())]
             total += np.bincount((np.concatenate(found) % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS)
+            sizes = pa.array(map(len, found[1:]), pa.int32())
+            sketches = pa.array([sketch(own).astype("<u2").tobytes() for own in found[1:]], pa.binary())
             nothing = pa.nulls(len(batch))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes, pa.int32()), nothing.cast(pa.int32()), nothing.cast(pa.binary())], names=names
-            )
+            columns = [batch.column(0), batch.column(1), sizes, sketches, nothing.cast(pa.int32()), nothing.cast(pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, names=names)
         parts = [part.astype("<u4").tobytes() for part in np.split(total, BLOCKS)]
-        nothing = pa.nulls(BLOCKS)
-        yield pa.RecordBatch.from_arrays(
-            [nothing.cast(pa.binary()), nothing.cast(pa.int32()), pa.array(range(BLOCKS), pa.int32()), pa.array(parts, pa.binary())], names=names
-        )
+        nothing = [pa.nulls(BLOCKS).cast(kind) for kind in (pa.binary(), pa.int64(), pa.int32(), pa.binary())]
+        yield pa.RecordBatch.from_arrays([*nothing, pa.array(range(BLOCKS), pa.int32()), pa.array(parts, pa.binary())], names=names)
 
-    names = ["node", "size", "block", "counts"]
-    return texts.select("node", "text").mapInArrow(measure, "node binary, size int, block int, counts binary")
+    names = ["node", "short", "size", "sketch", "block", "counts"]
+    schema = "node binary, short long, size int, sketch binary, block int, counts binary"
+    return texts.select("node", "short", "text").mapInArrow(measure, schema)
 
 
 def rareness(surveyed: DataFrame) -> np.ndarray:
@@ -136,6 +143,60 @@ def region_rows(texts: DataFrame, levels: np.ndarray) -> DataFrame:
     return texts.select("node", "text", "short").mapInArrow(rows, "region long, short long, size int, rest int")
 
 
+def may_link(sketches: list[np.ndarray]) -> np.ndarray:
+    """Which of the documents may be linked with another one, as far as their sketches tell."""
+    found = np.zeros(len(sketches), dtype=bool)
+    widths = np.array(list(map(len, sketches)))
+    for width in np.unique(widths).tolist():
+        # the sizes of linked documents are so close that their sketches are at most twice as wide
+        own, wider = np.nonzero(widths == width)[0], np.nonzero(widths == 2 * width)[0]
+        members = np.concatenate([own, wider])
+        table = np.array([sketches[i].reshape(-1, width).sum(axis=0) for i in members], dtype=np.int32)
+        sizes = table.sum(axis=1)
+        for i in range(min(len(own), len(members) - 1)):
+            apart = np.abs(table[i + 1 :] - table[i]).sum(axis=1)
+            near = (100 + SIMILAR_PERCENT) * apart <= (100 - SIMILAR_PERCENT) * (sizes[i + 1 :] + sizes[i])
+            if near.any():
+                found[members[i]] = True
+                found[members[i + 1 :][near]] = True
+    return found
+
+
+def likely_members(members: DataFrame, sketches: DataFrame) -> DataFrame:
+    """The members of regions without those that no other member of the region can be linked with.
+
+    Long texts share rare shingles by chance, and the more so the larger the corpus. Their
+    sketches tell them apart without moving the texts. Regions of several cells stay whole.
+    """
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def told(kept: list[tuple]) -> pa.RecordBatch:
+            columns = zip(*kept) if kept else [[]] * 3
+            return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=["pivot", "short", "size"])
+
+        def likely(held: list[tuple]) -> list[tuple]:
+            near = may_link([np.frombuffer(row[3], dtype="<u2") for row in held])
+            return [row[:3] for row, stays in zip(held, near.tolist()) if stays]
+
+        types = [pa.int64(), pa.int64(), pa.int32()]
+        held: list[tuple] = []
+        kept: list[tuple] = []
+        for part in slices(batches, 3):
+            for row in zip(*(column.to_pylist() for column in part.columns)):
+                if held and held[0][0] != row[0]:
+                    kept += likely(held)
+                    held = []
+                held.append(row)
+            yield told(kept)
+            kept = []
+        yield told(likely(held))
+
+    placed = members.join(region_parts(members), "pivot")
+    small = placed.where("parts = 1").select("pivot", "short", "size").join(sketches, "short").select("pivot", "short", "size", "sketch")
+    small = small.repartition("pivot").sortWithinPartitions("pivot").mapInArrow(compare, "pivot long, short long, size int")
+    return small.union(placed.where("parts > 1").select("pivot", "short", "size")).distinct()
+
+
 def linked_pairs(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """Which of the shingle sets are linked with each other, and every set's distance from the first.
 
@@ -222,11 +283,15 @@ def compared(cells: DataFrame, texts: DataFrame, by: str) -> DataFrame:
     return whole.repartition("cell").sortWithinPartitions("cell").mapInArrow(compare, "node binary, root binary, pivot long, far double")
 
 
+def region_parts(members: DataFrame) -> DataFrame:
+    """How many cells of bounded size the region of each ``pivot`` needs (``parts``)."""
+    region = members.groupBy("pivot").agg(F.count("*").alias("n"), F.sum("size").alias("total"))
+    return region.select("pivot", F.greatest(F.ceil(F.col("n") / CELL_NODES), F.ceil(F.col("total") / CELL_SHINGLES)).cast("int").alias("parts"))
+
+
 def linked_groups(members: DataFrame, texts: DataFrame) -> DataFrame:
     """``node`` and ``root`` of all linked nodes, from the members of the pivots' regions."""
-    region = members.groupBy("pivot").agg(F.count("*").alias("n"), F.sum("size").alias("total"))
-    parts = F.greatest(F.ceil(F.col("n") / CELL_NODES), F.ceil(F.col("total") / CELL_SHINGLES)).cast("int")
-    placed = members.join(region.select("pivot", parts.alias("parts")), "pivot")
+    placed = members.join(region_parts(members), "pivot")
     # the pivot of a region with several cells is copied to each of them
     own = F.array(F.pmod(F.xxhash64("short"), "parts").cast("int"))
     everywhere = F.when((F.col("short") == F.col("pivot")) & (F.col("parts") > 1), F.sequence(F.lit(0), F.col("parts") - 1)).otherwise(own)
@@ -283,6 +348,9 @@ def node_groups(texts: DataFrame) -> tuple[DataFrame, DataFrame]:
     )
     pivots = pivots.where("pivot != last").where(f"n > 2 OR rest * {100 + SIMILAR_PERCENT}L >= total * {SIMILAR_PERCENT}")
     members = stored(rows.join(pivots.select("region", "pivot"), "region").select("pivot", "short", "size").distinct(), "members")
+    # a clash of two texts' short hashes leaves both sketches, and so only adds candidates
+    sketches = surveyed.where("node IS NOT NULL").select("short", "sketch").distinct()
+    members = stored(likely_members(members, sketches), "likely")
     sizes = surveyed.where("node IS NOT NULL").groupBy("node").agg(F.first("size").cast("long").alias("n_shingles"))
     grouped = members.select("short").distinct()
     if grouped.count() <= BROADCAST_NODES:

@@ -94,6 +94,21 @@ def test_many_loose_copies_of_one_text(spark):
     assert len(set(roots)) > 1
 
 
+def test_sketches_keep_every_linked_document():
+    rng = np.random.default_rng(5)
+    sets = []
+    for size in [1, 5, 40, 900, 1020, 1030, 5000]:
+        whole = np.unique(rng.integers(0, 2**64, size, dtype=np.uint64))
+        sets += [whole, whole[: -(-8 * len(whole) // 10)], np.unique(rng.integers(0, 2**64, size, dtype=np.uint64))]
+    near, _ = jaccard.linked_pairs(sets)
+    np.fill_diagonal(near, False)
+    linked = near.any(axis=1)
+    kept = jaccard.may_link([jaccard.sketch(found) for found in sets])
+    assert linked[[9, 10]].all() and kept[linked].all()
+    assert not kept[[11, 20]].any()  # unrelated long texts are told apart
+    assert not len(jaccard.may_link([]))
+
+
 def test_near_duplicates_of_nothing(spark):
     assert jaccard.near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
