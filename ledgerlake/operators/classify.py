@@ -23,11 +23,12 @@ from __future__ import annotations
 
 import json
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.constants import PENDING, REVIEWED
 from ledgerlake.operators.joins import estimated_bytes
+from ledgerlake.session import new_work_dir
 
 # Largest number of distinct patterns turned into a single expression.
 MAX_LISTED_RULES = 5000
@@ -69,16 +70,23 @@ def pattern_winners(rules: DataFrame) -> DataFrame:
 def rank_rules(rules: DataFrame) -> DataFrame:
     """Rules with a non-null pattern in the order the classifier tries them.
 
-    The rule table is small and bounded, so a single ordered window is fine here.
+    Sorted ranges of the rules are written once and numbered side by side; each range's
+    ranks start after the rows of the ranges before it.
     """
-    from pyspark.sql import Window
-
-    w = Window.orderBy(F.col("pattern_length").desc(), F.col("rule_id").asc())
-    return (
-        rules.filter(F.col("description").isNotNull())
-        .select("rule_id", "description", F.length("description").alias("pattern_length"))
-        .withColumn("rank", F.row_number().over(w))
-    )
+    order = [F.col("pattern_length").desc(), F.col("rule_id").asc()]
+    kept = rules.filter(F.col("description").isNotNull()).select("rule_id", "description", F.length("description").alias("pattern_length"))
+    ranged = kept.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
+    path = new_work_dir(rules.sparkSession, "ranked-rules")
+    ranged.write.parquet(path)
+    ranged = rules.sparkSession.read.schema(ranged.schema).parquet(path)
+    # one count for each range, so no more of them than shuffle partitions
+    starts, total = {}, 0
+    for row in sorted(ranged.groupBy("_range").count().collect()):
+        starts[row["_range"]] = total
+        total += row["count"]
+    before = F.get(F.from_json(F.lit(json.dumps([starts.get(i, 0) for i in range(max(starts, default=0) + 1)])), "array<int>"), F.col("_range"))
+    within = F.row_number().over(Window.partitionBy("_range").orderBy(*order))
+    return ranged.select("rule_id", "description", "pattern_length", (before + within).alias("rank"))
 
 
 def _listed_winner(desc_lower: Column, ranked: list) -> Column:
@@ -182,31 +190,27 @@ class RuleMatcher:
         return keyed.join(best, "_d_lower", "left").drop("_d_lower")
 
     def all_matches(self, descs: DataFrame) -> DataFrame:
-        """Pairs (description row, matching rule) for a frame with column ``_d_lower``."""
-        if self.listed:
-            u = usable_rules(self.rules)
-            return descs.join(F.broadcast(u), F.col("_d_lower").contains(F.col("p_lower")), "inner")
-        return candidate_pairs(descs.select("_d_lower").distinct(), self.rules).join(descs, "_d_lower")
+        """Every row of ``descs`` with every rule that matches its text in ``_d_lower``."""
+        return candidate_pairs(descs, self.rules)
 
 
 def candidate_pairs(descs: DataFrame, rules: DataFrame, gram: int = GRAM) -> DataFrame:
-    """Verified (description, rule) matches through an equi-join on short grams.
+    """Rows of ``descs`` with the rules that match their lower-case text in ``_d_lower``.
 
-    ``descs`` holds distinct non-empty lower-case descriptions in ``_d_lower``.
+    A pattern is looked up by its first characters at each place of the text, so the work
+    follows the length of the texts and not the number of rules. A rule has one such key
+    and a text holds each key once, so no pair is found twice.
     """
-    u = usable_rules(rules).withColumn(
-        "_g",
-        F.when(F.length("p_lower") >= gram, F.substring("p_lower", 1, gram)).otherwise(F.col("p_lower")),
-    )
-    grams = (
-        descs.select("_d_lower", F.explode(F.sequence(F.lit(1), F.length("_d_lower"))).alias("_pos"))
-        .select(
-            "_d_lower",
-            F.explode(F.array(*[F.substring("_d_lower", F.col("_pos"), F.lit(n)) for n in range(1, gram + 1)])).alias("_g"),
-        )
-        .distinct()
-    )
-    return grams.join(u, "_g").filter(F.col("_d_lower").contains(F.col("p_lower"))).drop("_g").distinct()
+    u = usable_rules(rules).withColumn("_g", F.substring("p_lower", 1, gram))
+    text = F.col("_d_lower")
+    places = F.sequence(F.lit(1), F.length(text))
+
+    def keys(length: int) -> Column:
+        return F.transform(places, lambda place: text.substr(place, F.lit(length)))
+
+    found = F.array_distinct(F.concat(*[keys(length) for length in range(1, gram + 1)]))
+    keyed = descs.where(text != "").select("*", F.explode(found).alias("_g"))
+    return keyed.join(u, "_g").where(text.contains(F.col("p_lower"))).drop("_g")
 
 
 def match_longest_rule(ledger: DataFrame, matcher: RuleMatcher) -> DataFrame:

@@ -124,3 +124,18 @@ def test_short_and_accented_patterns_agree_across_plans(spark):
     assert sorted(map(tuple, listed), key=str) == sorted(map(tuple, indexed), key=str)
     winners = {r["txn_id"]: r["rule_id"] for r in listed}
     assert winners == {"t0": "s3", "t1": "s1", "t2": "s2", "t3": "s6", "t4": None, "t5": None, "t6": "s3", "t7": None}
+
+
+def test_matches_are_looked_up_and_not_tried_one_by_one(spark):
+    rule_table = rules(spark, RULES)
+    hits = classify.rule_hit_counts(ledger(spark, ROWS), rule_table, classify.RuleMatcher(rule_table))
+    assert "NestedLoop" not in hits._jdf.queryExecution().toString()
+
+
+def test_ranks_run_on_across_ranges(spark):
+    rows = [(f"r{i:03}", "x" * (i % 7), None, None) for i in range(300)] + [("none", None, None, None)]
+    ranked = classify.rank_rules(rules(spark, rows))
+    got = [(r.rank, r.rule_id, r.pattern_length) for r in ranked.collect()]
+    expected = sorted(((r[0], len(r[1])) for r in rows[:-1]), key=lambda r: (-r[1], r[0]))
+    assert sorted(got) == [(i + 1, *r) for i, r in enumerate(expected)]
+    assert classify.rank_rules(rules(spark, [])).count() == 0
