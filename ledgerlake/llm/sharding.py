@@ -1,9 +1,10 @@
 """Place rows in shards by descending a weighted hash tree: region, rack, shard.
 
-At each level every child draws a number from the row's key and the child's name, scaled
-by the child's weight; the largest draw wins. A change of weights therefore moves rows
-only into subtrees that gained weight or out of those that lost some. A shard that opens
-a region of its own takes rows only into itself.
+Every shard draws a number from the row's key and its own place in the tree, scaled by its
+weight. A rack draws the largest of its shards' numbers and a region the largest of its
+racks', which gives each subtree a chance in proportion to its weight; at each level the
+largest draw wins. A change of weights therefore moves rows only into shards that gained
+weight or out of those that lost some, and a new shard takes rows only into itself.
 """
 
 from __future__ import annotations
@@ -12,7 +13,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.storage import stored
-from ledgerlake.functions.binding import bind
 
 SHARDS_PER_RACK, RACKS_PER_REGION = 4, 3
 
@@ -33,28 +33,20 @@ def weight(node) -> float:
     return node[1] if isinstance(node, tuple) else sum(weight(child) for child in node.values())
 
 
-def shard_of(key: Column, node, path: str = "") -> Column:
-    """The shard that ``key`` falls to; leaves of the tree are (shard, weight)."""
+def best_draw(key: Column, node, path: str = "") -> Column:
+    """The largest draw in a subtree of positive weight, with its shard."""
     if isinstance(node, tuple):
-        return F.lit(node[0])
-
-    def draw(name: str, child) -> Column:
-        # ln(u) / weight is largest for each child with a chance in proportion to its weight
-        uniform = (F.call_function("shiftrightunsigned", F.xxhash64(key, F.lit(f"{path}/{name}")), F.lit(11)) + 1) / F.lit(2.0**53)
-        return F.log(uniform) / weight(child)
+        shard, share = node
+        # ln(u) / weight is largest for each shard with a chance in proportion to its weight
+        uniform = (F.call_function("shiftrightunsigned", F.xxhash64(key, F.lit(path)), F.lit(11)) + 1) / F.lit(2.0**53)
+        return F.struct((F.log(uniform) / share).alias("draw"), F.lit(shard).alias("shard"))
+    draws = [best_draw(key, child, f"{path}/{name}") for name, child in node.items() if weight(child) > 0]
+    return F.array_max(F.array(*draws))
 
-    children = [(name, child) for name, child in node.items() if weight(child) > 0]
-    if len(children) == 1:
-        return shard_of(key, children[0][1], f"{path}/{children[0][0]}")
-    draws = F.array(*[draw(name, child) for name, child in children])
 
-    def chosen(place: Column) -> Column:
-        out = F.lit(None).cast("int")
-        for i, (name, child) in enumerate(children):
-            out = F.when(place == i + 1, shard_of(key, child, f"{path}/{name}")).otherwise(out)
-        return out
-
-    return bind(bind(draws, lambda d: F.array_position(d, F.array_max(d))), chosen)
+def shard_of(key: Column, tree: Tree) -> Column:
+    """The shard that ``key`` falls to; leaves of the tree are (shard, weight)."""
+    return best_draw(key, tree)["shard"]
 
 
 def with_slots(rows: DataFrame, shard_column: str = "shard", slot_column: str = "slot") -> DataFrame:

@@ -37,6 +37,16 @@ def test_shards_hold_the_documents(spark):
     assert Counter(placed.select(kept).collect()) == Counter(table.select(kept).collect())
 
 
+def test_every_new_shard_takes_rows_only_into_itself(spark):
+    from pyspark.sql import functions as F
+
+    counts = range(1, 42)
+    placed = spark.range(3000).select(*[sharding.shard_of(F.col("id"), sharding.even_tree(n)).alias(f"s{n}") for n in counts]).collect()
+    for row in placed:
+        assert all(after in (before, n) for n, before, after in zip(counts, row, row[1:]))
+    assert {row.s41 for row in placed} == set(range(41))
+
+
 def test_weighted_tree_follows_weights(spark):
     from pyspark.sql import functions as F
 
