@@ -40,8 +40,11 @@ WINNER_FIELDS = ["rule_id", "pattern", "manual_category", "manual_subcategory"]
 _WINNER_TYPE = "struct<p_lower:string,rule_id:string,pattern:string,manual_category:string,manual_subcategory:string>"
 
 
-def usable_rules(rules: DataFrame) -> DataFrame:
-    """Rules that can match: non-null, non-empty pattern; with lower-case form and length."""
+def usable_rules(rules: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Rules that can match: non-null, non-empty pattern; with lower-case form and length.
+
+    ``keep`` names further columns of ``rules`` to carry along.
+    """
     return rules.filter(F.col("description").isNotNull() & (F.col("description") != "")).select(
         "rule_id",
         F.col("description").alias("pattern"),
@@ -49,6 +52,7 @@ def usable_rules(rules: DataFrame) -> DataFrame:
         "manual_subcategory",
         F.lower("description").alias("p_lower"),
         F.length("description").alias("p_len"),
+        *keep,
     )
 
 
@@ -194,14 +198,15 @@ class RuleMatcher:
         return candidate_pairs(descs, self.rules)
 
 
-def candidate_pairs(descs: DataFrame, rules: DataFrame, gram: int = GRAM) -> DataFrame:
+def candidate_pairs(descs: DataFrame, rules: DataFrame, gram: int = GRAM, keep: tuple[str, ...] = ()) -> DataFrame:
     """Rows of ``descs`` with the rules that match their lower-case text in ``_d_lower``.
 
     A pattern is looked up by its first characters at each place of the text, so the work
     follows the length of the texts and not the number of rules. A rule has one such key
-    and a text holds each key once, so no pair is found twice.
+    and a text holds each key once, so no pair is found twice. ``keep`` names further columns
+    of ``rules`` to carry along.
     """
-    u = usable_rules(rules).withColumn("_g", F.substring("p_lower", 1, gram))
+    u = usable_rules(rules, keep).withColumn("_g", F.substring("p_lower", 1, gram))
     text = F.col("_d_lower")
     places = F.sequence(F.lit(1), F.length(text))
 

@@ -149,6 +149,45 @@ def rules_as_of(rules: DataFrame, requests: DataFrame, moment) -> DataFrame:
     return apply_rule_requests(rules, requests.filter(F.col("requested_at") <= t))
 
 
+def rule_versions(rules: DataFrame, requests: DataFrame, bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
+    """Every state a rule has been in, with the time it held.
+
+    A version holds from ``valid_from`` (null: from the start) until just before ``valid_to``
+    (null: it still holds), so the versions holding at a moment are the rule table as of then.
+    As in the replay, a rule's history is cut into time buckets: each bucket starts from the
+    last values before it and ends at the first accepted request after it.
+    """
+    events = replay_requests(rules, requests, bucket_seconds).where("reason IS NULL")
+    action = F.col("action")
+    created = action.isin(INITIAL, ADD)
+    sets = {"exists": created | (action == DELETE)}
+    sets |= {f: created | ((action == UPDATE) & F.array_contains("set_fields", f)) for f in RULE_FIELDS}
+    start = F.when(F.col("_phase") == 0, F.lit(-(1 << 62))).otherwise(F.floor(F.unix_seconds("requested_at") / bucket_seconds))
+    events = events.withColumns({"exists": created, "_bucket": start.cast("long")})
+    events = events.withColumns({f"_set_{c}": F.when(done, F.struct(F.col(c).alias("v"))) for c, done in sets.items()})
+
+    seq = F.struct("_phase", "requested_at", "request_id")
+    last = [F.max_by(f"_set_{c}", F.when(F.col(f"_set_{c}").isNotNull(), seq)).alias(f"_set_{c}") for c in sets]
+    buckets = Window.partitionBy("rule_id").orderBy("_bucket")
+    before = buckets.rowsBetween(Window.unboundedPreceding, -1)
+    carried = events.groupBy("rule_id", "_bucket").agg(F.min("requested_at").alias("_first"), *last)
+    carried = carried.select(
+        "rule_id",
+        "_bucket",
+        F.lead("_first").over(buckets).alias("_next"),
+        *[F.last(f"_set_{c}", ignorenulls=True).over(before).alias(f"_carry_{c}") for c in sets],
+    )
+    within = Window.partitionBy("rule_id", "_bucket").orderBy("_phase", "requested_at", "request_id")
+    so_far = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    states = events.join(carried, ["rule_id", "_bucket"]).select(
+        "rule_id",
+        *[F.coalesce(F.last(f"_set_{c}", ignorenulls=True).over(so_far), F.col(f"_carry_{c}"))["v"].alias(c) for c in sets],
+        F.col("requested_at").alias("valid_from"),
+        F.coalesce(F.lead("requested_at").over(within), F.col("_next")).alias("valid_to"),
+    )
+    return states.where("exists").drop("exists")
+
+
 def add_rules(rules: DataFrame, requests: DataFrame) -> DataFrame:
     """The rule table plus the accepted add requests."""
     return apply_rule_requests(rules, requests.filter(F.col("action") == ADD))
