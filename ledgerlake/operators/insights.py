@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ledgerlake.constants import REVIEWED
 from ledgerlake.functions.text import fold_homoglyphs
 from ledgerlake.operators import classify
+from ledgerlake.session import checkpointed
 
 # Accented Latin letters and their plain forms, for merchant keys only.
 ACCENTED = "áàâãäåçéèêëíìîïñóòôõöúùûüýÿ"
@@ -16,6 +17,10 @@ PLAIN = "aaaaaaceeeeiiiinooooouuuuyy"
 # Words that carry no merchant identity in bank descriptions.
 NOISE_WORDS = ("doc", "ref", "pix", "transf", "compra", "pagto", "pag", "ltda", "me", "eireli", "sa")
 
+# A single typing error makes up at most 1 in 50 of a merchant's rows; shorter keys are not compared.
+TYPO_RATIO = 50
+TYPO_MIN_LENGTH = 6
+
 
 def merchant_key(description: Column, words: int = 2) -> Column:
     """A spelling-insensitive merchant key: the first ``words`` significant words.
@@ -41,11 +46,38 @@ def written_key(description: Column, key: Column) -> Column:
     return F.substr(lowered, F.position(found, plain), F.length(found))
 
 
-def merchant_clusters(ledger: DataFrame, words: int = 2) -> DataFrame:
-    """Descriptions grouped by merchant key, for keys spelled more than one way.
+def misspelt_keys(keys: DataFrame, ratio: int = TYPO_RATIO, min_length: int = TYPO_MIN_LENGTH) -> DataFrame:
+    """Merchant keys (``merchant_key``, ``key_rows``) that are typing errors, with the ``correct_key``.
 
-    Descriptions are counted first (map-side combined), so a popular merchant
-    costs one row per spelling, not one per transaction.
+    A key is taken for a typing error of its most frequent neighbour at one replaced, removed
+    or added letter, if that one has ``ratio`` times its rows; merchants of similar size with
+    similar names stay apart. Neighbours share a form with one letter left out. Few distinct
+    keys can share such a form, so no form gathers many pairs.
+    """
+    key = F.col("merchant_key")
+    without = F.transform(F.sequence(F.lit(1), F.length(key)), lambda i: F.concat(key.substr(F.lit(1), i - 1), key.substr(i + 1, F.length(key))))
+    forms = keys.where(F.length(key) >= min_length).select(
+        "merchant_key", "key_rows", F.explode(F.array_distinct(F.concat(F.array(key), without))).alias("form")
+    )
+    others = forms.select(F.col("merchant_key").alias("other"), F.col("key_rows").alias("other_rows"), "form")
+    near = forms.join(others, "form").where((F.col("other_rows") >= F.col("key_rows") * ratio) & (F.levenshtein("merchant_key", "other", 1) == 1))
+    best = F.min(F.struct((-F.col("other_rows")).alias("rank"), "other"))
+    links = checkpointed(near.groupBy("merchant_key").agg(best.getField("other").alias("correct_key")))
+    # an error may hang on another error; each step has ratio times the rows, so chains are short
+    while True:
+        onward = links.select(F.col("merchant_key").alias("correct_key"), F.col("correct_key").alias("onward"))
+        if links.join(onward, "correct_key", "left_semi").isEmpty():
+            return links
+        moved = links.join(onward, "correct_key", "left")
+        links = checkpointed(moved.select("merchant_key", F.coalesce("onward", "correct_key").alias("correct_key")))
+
+
+def merchant_clusters(ledger: DataFrame, words: int = 2, ratio: int = TYPO_RATIO) -> DataFrame:
+    """Descriptions grouped by merchant key, for merchants spelled more than one way.
+
+    Keys that are typing errors of a far more frequent key join its group. Descriptions are
+    counted first (map-side combined), so a popular merchant costs one row per spelling, not
+    one per transaction.
     """
     spellings = (
         ledger.groupBy("description")
@@ -53,6 +85,8 @@ def merchant_clusters(ledger: DataFrame, words: int = 2) -> DataFrame:
         .withColumn("merchant_key", merchant_key(F.col("description"), words))
         .filter(F.col("merchant_key") != "")
     )
+    errors = misspelt_keys(spellings.groupBy("merchant_key").agg(F.sum("rows").alias("key_rows")), ratio)
+    spellings = spellings.join(errors, "merchant_key", "left").withColumn("merchant_key", F.coalesce("correct_key", "merchant_key"))
     clusters = spellings.groupBy("merchant_key").agg(
         F.count(F.lit(1)).alias("spellings"), F.sum("rows").alias("cluster_rows")
     )
