@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.constants import PENDING, REVIEWED
-from ledgerlake.operators.joins import estimated_bytes
+from ledgerlake.operators.joins import estimated_bytes, look_up
 from ledgerlake.session import new_work_dir
 
 # Largest number of distinct patterns turned into a single expression.
@@ -198,15 +198,18 @@ class RuleMatcher:
         return candidate_pairs(descs, self.rules)
 
 
-def candidate_pairs(descs: DataFrame, rules: DataFrame, gram: int = GRAM, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Rows of ``descs`` with the rules that match their lower-case text in ``_d_lower``.
+def candidate_pairs(descs: DataFrame, rules: DataFrame, gram: int = GRAM) -> DataFrame:
+    """Rows of ``descs`` with the rules that match their lower-case text in ``_d_lower``."""
+    return pattern_pairs(descs, usable_rules(rules), gram)
+
+
+def pattern_pairs(descs: DataFrame, patterns: DataFrame, gram: int = GRAM) -> DataFrame:
+    """Rows of ``descs`` with the rows of ``patterns`` whose ``p_lower`` their text in ``_d_lower`` holds.
 
     A pattern is looked up by its first characters at each place of the text, so the work
-    follows the length of the texts and not the number of rules. A rule has one such key
-    and a text holds each key once, so no pair is found twice. ``keep`` names further columns
-    of ``rules`` to carry along.
+    follows the length of the texts and not the number of rules. A pattern has one such key
+    and a text holds each key once, so no pair is found twice.
     """
-    u = usable_rules(rules, keep).withColumn("_g", F.substring("p_lower", 1, gram))
     text = F.col("_d_lower")
     places = F.sequence(F.lit(1), F.length(text))
 
@@ -215,7 +218,8 @@ def candidate_pairs(descs: DataFrame, rules: DataFrame, gram: int = GRAM, keep:
 
     found = F.array_distinct(F.concat(*[keys(length) for length in range(1, gram + 1)]))
     keyed = descs.where(text != "").select("*", F.explode(found).alias("_g"))
-    return keyed.join(u, "_g").where(text.contains(F.col("p_lower"))).drop("_g")
+    pairs = look_up(keyed, patterns.withColumn("_g", F.substring("p_lower", 1, gram)), "_g")
+    return pairs.where(text.contains(F.col("p_lower"))).drop("_g")
 
 
 def match_longest_rule(ledger: DataFrame, matcher: RuleMatcher) -> DataFrame:

@@ -23,6 +23,17 @@ def join_small(big: DataFrame, small: DataFrame, on, how: str = "left", max_broa
     return big.join(small, on, how)
 
 
+def look_up(generated: DataFrame, listed: DataFrame, on) -> DataFrame:
+    """Inner join of ``generated`` rows, such as every place of every text, with a ``listed`` table.
+
+    Generated rows repeat their text and so shrink to little in a shuffle. Adaptive execution
+    would take them for a small side and broadcast them at full size through the driver. Only
+    ``listed`` may be broadcast, after a count; beyond the bound both sides are sorted and merged.
+    """
+    fits = listed.limit(MAX_BROADCAST_ROWS + 1).count() <= MAX_BROADCAST_ROWS
+    return generated.join(F.broadcast(listed) if fits else listed.hint("merge"), on)
+
+
 def estimated_bytes(df: DataFrame) -> int:
     """The optimizer's size estimate of ``df`` (from file sizes; nothing is run)."""
     return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

@@ -2,37 +2,59 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.constants import REVIEWED
-from ledgerlake.operators.classify import RuleMatcher, apply_winner, candidate_pairs
+from ledgerlake.operators.classify import RuleMatcher, apply_winner, pattern_pairs, usable_rules
 from ledgerlake.operators.joins import join_small
+from ledgerlake.session import checkpointed
 
 EDIT, RULE, UNKNOWN = "edit", "rule", "unknown"
 PROTECTED, RELABELLED, KEPT = "protected", "relabelled", "kept"
 
 
+def _held(since: Column, until: Column) -> Column:
+    """Whether a rule version held from ``since`` until after ``until``."""
+    return (F.col("valid_from").isNull() | (F.col("valid_from") <= since)) & (F.col("valid_to").isNull() | (F.col("valid_to") > until))
+
+
+def contenders_by_month(versions: DataFrame, months: DataFrame) -> DataFrame:
+    """For each pattern and month, the rule versions that can win at some moment of the month.
+
+    Many rules may share a pattern. One that holds all month beats every lower-ranked version
+    of its pattern at each moment, so those are left out.
+    """
+    month, following = F.col("month"), F.col("month") + F.expr("INTERVAL 1 MONTH")
+    holding = versions.join(F.broadcast(months), _held(following, month))
+    best_all_month = F.min(F.when(_held(month, following), F.col("rank"))).over(Window.partitionBy("p_lower", "month"))
+    return holding.withColumn("_best", best_all_month).where("_best IS NULL OR rank <= _best").drop("_best")
+
+
 def explain_labels(ledger: DataFrame, edits: DataFrame, versions: DataFrame) -> DataFrame:
     """For each reviewed row: the manual edit or the rule its category came from.
 
     ``versions`` are the rules with the time each state held (``rule_versions``). A rule
     explains a category if it would have won at the row's ``ingested_at`` and gives exactly
-    that category. Each distinct text is looked up once among all versions; the moments of
-    its imports then pick the versions that held.
+    that category. Each distinct text is looked up once among the distinct patterns; the
+    moments of its imports then pick the versions of those patterns that held.
     """
     chosen = F.struct("edit_id", "category")
     latest = edits.where(F.array_contains("set_fields", "category")).groupBy("txn_id").agg(F.max_by(chosen, F.struct("edited_at", "edit_id")).alias("edit"))
     reviewed = ledger.where(F.col("classification_review_status") == REVIEWED)
     reviewed = reviewed.select("txn_id", "category", F.lower("description").alias("_d_lower"), "ingested_at")
 
-    moments = reviewed.select("_d_lower", "ingested_at").where("ingested_at IS NOT NULL").distinct()
-    pairs = candidate_pairs(moments.select("_d_lower").distinct(), versions, keep=("valid_from", "valid_to"))
-    held = (F.col("valid_from").isNull() | (F.col("valid_from") <= F.col("ingested_at"))) & (F.col("valid_to").isNull() | (F.col("valid_to") > F.col("ingested_at")))
-    best = F.min(F.struct((-F.col("p_len")).alias("rank"), "rule_id", "pattern", "manual_category")).alias("winner")
-    winners = moments.join(pairs, "_d_lower").where(held).groupBy("_d_lower", "ingested_at").agg(best)
+    month = F.date_trunc("month", "ingested_at").alias("month")
+    moments = reviewed.select("_d_lower", "ingested_at", month).where("ingested_at IS NOT NULL").distinct()
+    rank = F.struct((-F.col("p_len")).alias("shortness"), "rule_id").alias("rank")
+    usable = checkpointed(usable_rules(versions, keep=("valid_from", "valid_to")).select("*", rank))
+    pairs = pattern_pairs(moments.select("_d_lower").distinct(), usable.select("p_lower").distinct())
+    contenders = contenders_by_month(usable, moments.select("month").distinct())
+    at = F.col("ingested_at")
+    found = moments.join(pairs.hint("merge"), "_d_lower").join(contenders, ["p_lower", "month"]).where(_held(at, at))
+    winners = found.groupBy("_d_lower", "ingested_at").agg(F.min(F.struct("rank", "rule_id", "pattern", "manual_category")).alias("winner"))
 
-    rows = join_small(reviewed, latest, "txn_id").join(winners, ["_d_lower", "ingested_at"], "left")
+    rows = join_small(reviewed, latest, "txn_id").join(winners.hint("merge"), ["_d_lower", "ingested_at"], "left")
     edited = F.col("edit").isNotNull()
     ruled = ~edited & F.coalesce(F.col("winner.manual_category") == F.col("category"), F.lit(False))
     return rows.select(

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.operators.classify import RuleMatcher, usable_rules
+from ledgerlake.operators.joins import look_up
 
 MIN_LENGTH = 8
 
@@ -45,5 +46,5 @@ def near_miss_rules(ledger: DataFrame, rules: DataFrame, matcher: RuleMatcher, m
 
     near = stretch_is_near(-1) | stretch_is_near(0) | stretch_is_near(1)
     best = F.min(F.struct((-F.col("p_len")).alias("rank"), "rule_id", "pattern")).alias("rule")
-    found = places.join(halves, "_gram").where(near).groupBy("_text").agg(best)
+    found = look_up(places, halves, "_gram").where(near).groupBy("_text").agg(best)
     return keyed.join(found, "_text").select("txn_id", "description", "rule.rule_id", "rule.pattern")
