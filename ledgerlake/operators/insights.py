@@ -117,14 +117,16 @@ def suggest_rules(
     uncovered = matcher.with_winner(reviewed, per_text=None).filter(F.col("_rule").isNull()).drop("_rule")
     keyed = uncovered.withColumn("key", merchant_key(F.col("description"), words)).filter(F.length("key") >= 4)
     keyed = keyed.withColumn("written", written_key(F.col("description"), F.col("key"))).filter(F.length("written") >= 4)
-    labels = keyed.groupBy("key", "category", "subcategory").agg(F.count(F.lit(1)).alias("n"))
-    spelled = keyed.groupBy("key", "written").count().groupBy("key").agg(F.max_by("written", F.struct("count", "written")).alias("pattern"))
+    counted = keyed.groupBy("key", "written", "category", "subcategory").agg(F.count(F.lit(1)).alias("n"))
+    labels = counted.groupBy("key", "category", "subcategory").agg(F.sum("n").alias("n"))
+    spelled = counted.groupBy("key", "written").agg(F.sum("n").alias("n")).groupBy("key").agg(F.max_by("written", F.struct("n", "written")).alias("pattern"))
     best = labels.groupBy("key").agg(
         F.sum("n").alias("total"),
         F.max_by(F.struct("category", "subcategory"), F.struct("n", F.col("category"))).alias("label"),
         F.max("n").alias("support"),
     )
     proposals = best.join(spelled, "key").filter((F.col("support") >= min_support) & (F.col("support") >= F.lit(min_share) * F.col("total")))
+    proposals = checkpointed(proposals)  # read several times below
     # Precision over every reviewed row the proposal would match, through the
     # same matching plans the classifier uses (proposals act as rules).
     as_rules = proposals.select(
