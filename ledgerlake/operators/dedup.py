@@ -41,17 +41,11 @@ def ledger_keys(ledger: DataFrame) -> DataFrame:
 
 def dedup_within_batch(batch: DataFrame, order: tuple[str, ...] = ("source_path", "row_no")) -> DataFrame:
     """One row per duplicate key: the least by ``order`` (then by content, for copies)."""
-    cols = batch.columns
-    packed = F.struct(
-        *[F.col(c).alias(f"_o{i}") for i, c in enumerate(order)],
-        F.struct(*[F.col(c) for c in cols]).alias("row"),
-    )
-    return (
-        batch.select(*key_columns(), packed.alias("_m"))
-        .groupBy(*KEY_NAMES)
-        .agg(F.min("_m").alias("_m"))
-        .select("_m.row.*")
-    )
+    # the key and the order hold these columns already, so they travel once
+    rest = [c for c in batch.columns if c not in (*KEY_NAMES, *order)]
+    packed = F.struct(*order, F.struct(*rest).alias("_rest"))
+    first = batch.select(*key_columns(), packed.alias("_m")).groupBy(*KEY_NAMES).agg(F.min("_m").alias("_m"))
+    return first.select(*[c if c in KEY_NAMES else f"_m.{c}" if c in order else f"_m._rest.{c}" for c in batch.columns])
 
 
 def seen_keys(batch_keys: DataFrame, ledger: DataFrame, max_broadcast_keys: int | None = None) -> DataFrame:

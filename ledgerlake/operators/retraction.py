@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.operators.dedup import KEY_NAMES, dedup_within_batch, key_columns
+from ledgerlake.operators.joins import join_small
 from ledgerlake.schemas import NORMALIZED_COLUMNS
 
 REPLACED, REMOVED = "replaced", "removed"
@@ -21,11 +22,12 @@ def retracted_transactions(inserted: DataFrame, lines: DataFrame, taken_back: Co
     leaving = inserted.where(taken_back)
     keys = leaving.select(*key_columns())
     staying = lines.where(~taken_back).select(*NORMALIZED_COLUMNS, (F.col("value") + F.lit(0.0)).alias(KEY_NAMES[0]))
-    heirs = dedup_within_batch(staying.join(keys, KEY_NAMES, "left_semi").select(*NORMALIZED_COLUMNS))
+    heirs = dedup_within_batch(join_small(staying, keys, KEY_NAMES, "left_semi").select(*NORMALIZED_COLUMNS))
     heirs = heirs.select(*key_columns(), F.struct(*NORMALIZED_COLUMNS).alias("new_line"))
-    left = leaving.select("txn_id", "source_path", "row_no", "value", *key_columns())
+    left = leaving.select("txn_id", "source_file", "source_path", "row_no", "value", *key_columns())
     return left.join(heirs, KEY_NAMES, "left").select(
         "txn_id",
+        "source_file",
         "source_path",
         "row_no",
         "value",

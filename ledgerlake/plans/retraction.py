@@ -22,10 +22,22 @@ RETRACTED_FOLDER = "/late/"
 
 
 class InsertedLines(LedgerStore):
-    """The statement line behind every imported transaction, kept in versions like the ledger."""
+    """The statement line behind every imported transaction; lines are only ever added.
+
+    The ids of transactions that were taken back are kept beside them, and their lines no longer read.
+    """
 
     columns = [*NORMALIZED_COLUMNS, "txn_id", "ingested_at"]
 
+    def read(self) -> DataFrame:
+        lines, path = super().read(), f"{self.root}/taken-back"
+        if not self.files.exists(path):
+            return lines
+        return lines.join(self.spark.read.schema("txn_id string").parquet(path), "txn_id", "left_anti").select(*self.columns)
+
+    def take_back(self, ids: DataFrame) -> None:
+        ids.select("txn_id").write.mode("append").parquet(f"{self.root}/taken-back")
+
 
 def _identified(lines: DataFrame) -> DataFrame:
     """New lines with their ``txn_id`` and the time of this run."""
@@ -39,21 +51,33 @@ def import_lines(store: LedgerStore, inserted: InsertedLines, lines: DataFrame)
     store.append(store.spark.read.parquet(part).select(*LEDGER_COLUMNS))
 
 
+def without_transactions(ledger: DataFrame, leaving: DataFrame) -> DataFrame:
+    """``ledger`` without the transactions ``leaving`` (``txn_id``, ``source_file``).
+
+    Only rows from the same files are compared by id; all others pass without a shuffle.
+    """
+    files = leaving.select("source_file").distinct()
+    compared = join_small(ledger, files, "source_file", "left_semi").select(*ledger.columns)
+    staying = join_small(compared, leaving.select("txn_id"), "txn_id", "left_anti").select(*ledger.columns)
+    return join_small(ledger, files, "source_file", "left_anti").select(*ledger.columns).unionByName(staying)
+
+
 def retract_files(store: LedgerStore, inserted: InsertedLines, lines: DataFrame, taken_back: Column, report_dir: str) -> DataFrame:
     """Take files out of the stored ledger; returns the transactions that left it.
 
     The ledger becomes what it would be had the files never been imported, as a new version.
-    The record of inserted lines follows, so retracting the same files again changes nothing.
+    The record of inserted lines notes it, so retracting the same files again changes nothing.
     """
     spark = store.spark
     retracted_transactions(inserted.read(), lines, taken_back).write.parquet(f"{report_dir}/retracted")
     retracted = spark.read.parquet(f"{report_dir}/retracted")
     _identified(retracted.where("new_line IS NOT NULL").select("new_line.*")).write.parquet(f"{report_dir}/replacements")
     heirs = spark.read.parquet(f"{report_dir}/replacements")
-    for kept in (store, inserted):
-        staying = join_small(kept.read(), retracted.select("txn_id"), "txn_id", "left_anti")
-        kept.replace(staying.select(*kept.columns).unionByName(heirs.select(*kept.columns)))
-    return retracted.drop("txn_id", "new_line")
+    staying = without_transactions(store.read(), retracted)
+    store.replace(staying.unionByName(heirs.select(*store.columns)))
+    inserted.append(heirs)
+    inserted.take_back(retracted)
+    return retracted.drop("txn_id", "source_file", "new_line")
 
 
 def retract_statement_files(spark: SparkSession, tables_dir: str) -> DataFrame:
