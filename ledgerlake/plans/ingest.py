@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark import StorageLevel
 
 from ledgerlake.operators import classify, cleaning, dedup
+from ledgerlake.operators.joins import join_small
 from ledgerlake.schemas import LEDGER_COLUMNS, NORMALIZED_COLUMNS, RUN_SUMMARY_SCHEMA
 from ledgerlake.sources import inbox
 from ledgerlake.sources.ledger_store import HadoopFiles, LedgerStore
@@ -122,14 +123,19 @@ def _run(spark, parsed, rows, store, rules, report_dir, stop_at, max_listed_rule
     if normalized.isEmpty():
         return _summary(spark, 0, 0, 0)
 
-    staging = store.staging_path()
+    staging, firsts = store.staging_path(), store.staging_path()
     try:
         staged = stage_batch(normalized, staging, run_time)
         if stop_at == "after_stage":
             raise RunStopped(stop_at)
         matcher = classify.RuleMatcher(rules, max_listed_rules)
         ledger = store.read()
-        survivors = dedup.new_transactions(staged, ledger, order)
+        # The first rows are written once, as the check against the ledger reads their keys
+        # several times. Ledger rows of other dates can't hold a duplicate.
+        dedup.dedup_within_batch(staged, order).write.parquet(firsts)
+        first_rows = spark.read.parquet(firsts)
+        same_dates = join_small(ledger, first_rows.select("date").distinct(), "date", "left_semi")
+        survivors = dedup.dedup_against_ledger(first_rows, same_dates)
         if report_dir:
             # written once; the appended rows come from the same lines
             survivors.write.mode("overwrite").parquet(f"{report_dir}/inserted_rows")
@@ -157,3 +163,4 @@ def _run(spark, parsed, rows, store, rules, report_dir, stop_at, max_listed_rule
         return _summary(spark, total_read, counts["pending_rows"], counts["pending_rows_matched"] + old_matched)
     finally:
         store.files.remove_tree(staging)
+        store.files.remove_tree(firsts)

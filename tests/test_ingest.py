@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerlake.operators import dedup
 from ledgerlake.plans import ingest
 from ledgerlake.session import new_work_dir
 from ledgerlake.sources import tables
@@ -144,3 +145,20 @@ def test_importing_again_after_an_edit_gives_a_new_id(spark):
     ingest.ingest_statements(spark, table, store, spark.createDataFrame([], "rule_id string, description string, manual_category string, manual_subcategory string"))
     ids = [r["txn_id"] for r in store.read().collect()]
     assert len(ids) == 4 == len(set(ids))
+
+
+def test_import_is_checked_against_ledger_rows_of_its_dates_only(spark, small_tables, monkeypatch):
+    dates, check = [], dedup.dedup_against_ledger
+
+    def recorded(batch, ledger):
+        dates.append([{r.date for r in df.select("date").distinct().collect()} for df in (batch, ledger)])
+        return check(batch, ledger)
+
+    monkeypatch.setattr(dedup, "dedup_against_ledger", recorded)
+    store = LedgerStore(spark, new_work_dir(spark, "dates-test"), tables.table_path(small_tables, "ledger_entries"))
+    everything = store.read().select("date").distinct().count()
+    files = tables.statement_files(spark, small_tables).orderBy("modified_at").limit(6)
+    ingest.ingest_statements(spark, files, store, tables.category_rules(spark, small_tables))
+    (batch, compared), = dates
+    assert compared and compared <= batch and len(compared) < everything
+    assert not [name for name in store.files.list_dirs(store.root) if name.startswith("staging")]
