@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.storage import stored
+from ledgerlake.operators.joins import join_small
 
 MAX_REPEATS = 2.0
 BLOCKS = 4096
@@ -99,7 +100,8 @@ def mix(
     cut = plan.where("_room >= 0").groupBy("_source", "_passes").agg(F.max(F.struct("_order", "_block", "_room")).alias("_cut"))
 
     rows = docs.withColumns({"mix_tokens": estimated_tokens(F.col(text_column)), "_block": block})
-    rows = rows.join(cut.withColumnRenamed("_source", "_of"), F.col(source_column).eqNullSafe(F.col("_of")))
+    # one row for each source: a planner that doesn't know how few they are would shuffle all texts
+    rows = join_small(rows, cut.withColumnRenamed("_source", "_of"), F.col(source_column).eqNullSafe(F.col("_of")), "inner")
     place = F.struct(F.xxhash64(source_column, "_block", F.lit(seed + 1)), "_block")
     edge = F.struct("_cut._order", "_cut._block")
     whole = F.floor("_passes").cast("int")

@@ -70,6 +70,16 @@ def test_mix_shows_every_row_and_respects_the_repeat_limit(spark):
     assert mixing.mix(docs(spark, 0)).count() == 0
 
 
+def test_mix_leaves_the_texts_where_they_are(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        # planned as for a large table: the sources' weights come to the texts
+        plan = mixing.mix(docs(spark))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "SortMergeJoin" not in plan
+
+
 def test_first_fit_decreasing_matches_a_plain_search():
     rng = np.random.default_rng(5)
     lengths = rng.integers(1, 101, 500)
