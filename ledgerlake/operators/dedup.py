@@ -1,7 +1,9 @@
 """Duplicate detection: within a batch, against the ledger, and inside the ledger.
 
 The duplicate key is (value, date, description, installment). Amounts compare as
-numbers, so ``value + 0.0`` folds -0.0 into 0.0 before it takes part in a key.
+numbers, so ``value + 0.0`` folds -0.0 into 0.0 before it takes part in a key. The key
+holds the number's text, which is different for different numbers: rows that were dealt
+out by a floating-point column would be shuffled and sorted again for every join.
 
 Scale notes: the survivor of a key is chosen with a ``min(struct(...))``
 aggregation rather than a window, so rows of a hot key are reduced map-side
@@ -21,10 +23,15 @@ from ledgerlake.schemas import DEDUP_KEY
 KEY_VALUE = "_key_value"
 
 
+def key_value(value: Column) -> Column:
+    """The amount as it takes part in a duplicate key."""
+    return (value + F.lit(0.0)).cast("string")
+
+
 def key_columns(prefix: str = "") -> list[Column]:
     """The duplicate key with the amount normalised for comparison."""
     return [
-        (F.col(f"{prefix}value") + F.lit(0.0)).alias(KEY_VALUE),
+        key_value(F.col(f"{prefix}value")).alias(KEY_VALUE),
         F.col(f"{prefix}date").alias("date"),
         F.col(f"{prefix}description").alias("description"),
         F.col(f"{prefix}installment").alias("installment"),
@@ -67,7 +74,7 @@ def seen_keys(batch_keys: DataFrame, ledger: DataFrame, max_broadcast_keys: int
 def dedup_against_ledger(batch: DataFrame, ledger: DataFrame, max_broadcast_keys: int | None = None) -> DataFrame:
     """Batch rows whose duplicate key is not in the ledger (any status), repeats kept."""
     cols = batch.columns
-    keyed = batch.withColumn(KEY_VALUE, F.col("value") + F.lit(0.0))
+    keyed = batch.withColumn(KEY_VALUE, key_value(F.col("value")))
     seen = seen_keys(keyed.select(*KEY_NAMES).distinct(), ledger, max_broadcast_keys)
     return keyed.join(seen, on=KEY_NAMES, how="left_anti").select(*cols)
 
@@ -128,7 +135,7 @@ def date_format_duplicates(kept_batch: DataFrame, ledger: DataFrame) -> DataFram
     b = kept_batch.select(
         "source_path",
         "row_no",
-        (F.col("value") + F.lit(0.0)).alias(KEY_VALUE),
+        key_value(F.col("value")).alias(KEY_VALUE),
         "description",
         "installment",
         F.col("date").alias("batch_date"),
@@ -136,7 +143,7 @@ def date_format_duplicates(kept_batch: DataFrame, ledger: DataFrame) -> DataFram
     ).filter(F.col("_day").isNotNull())
     led = ledger.select(
         "txn_id",
-        (F.col("value") + F.lit(0.0)).alias(KEY_VALUE),
+        key_value(F.col("value")).alias(KEY_VALUE),
         "description",
         "installment",
         F.col("date").alias("ledger_date"),

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.operators.dedup import KEY_NAMES, dedup_within_batch, key_columns
+from ledgerlake.operators.dedup import KEY_NAMES, dedup_within_batch, key_columns, key_value
 from ledgerlake.operators.joins import join_small
 from ledgerlake.schemas import NORMALIZED_COLUMNS
 
@@ -21,7 +21,7 @@ def retracted_transactions(inserted: DataFrame, lines: DataFrame, taken_back: Co
     """
     leaving = inserted.where(taken_back)
     keys = leaving.select(*key_columns())
-    staying = lines.where(~taken_back).select(*NORMALIZED_COLUMNS, (F.col("value") + F.lit(0.0)).alias(KEY_NAMES[0]))
+    staying = lines.where(~taken_back).select(*NORMALIZED_COLUMNS, key_value(F.col("value")).alias(KEY_NAMES[0]))
     heirs = dedup_within_batch(join_small(staying, keys, KEY_NAMES, "left_semi").select(*NORMALIZED_COLUMNS))
     heirs = heirs.select(*key_columns(), F.struct(*NORMALIZED_COLUMNS).alias("new_line"))
     left = leaving.select("txn_id", "source_file", "source_path", "row_no", "value", *key_columns())

@@ -1,6 +1,11 @@
 """Physical plans: no Python in the hot path, pruned scans, narrow rule matching."""
 
+import pytest
+
+from ledgerlake.operators import dedup
 from ledgerlake.plans import ledger_jobs, statement_jobs
+from ledgerlake.sources import tables
+from ledgerlake.streaming import statement_stream
 
 
 def plan(df):
@@ -25,3 +30,17 @@ def test_ledger_side_reads_only_key_columns(spark, small_tables):
     for line in ledger_scans:
         schema = line[line.index("ReadSchema"):]
         assert "bank" not in schema and "owner" not in schema and "category" not in schema
+
+
+@pytest.fixture
+def no_small_tables(spark):
+    """Tables as small as these are joined like large ones."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_ledger_keys_are_shuffled_once(spark, small_tables, no_small_tables):
+    ledger = tables.ledger_entries(spark, small_tables)
+    p = plan(dedup.dedup_against_ledger(statement_jobs.normalize_statements(spark, small_tables), ledger, max_broadcast_keys=0))
+    assert p.count("Exchange hashpartitioning") == 2  # the batch and the ledger
