@@ -19,10 +19,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.amounts import cents
+from ledgerlake.functions.text import trim_cell
 from ledgerlake.operators import cleaning, dedup
+from ledgerlake.operators.joins import MAX_BROADCAST_ROWS
 from ledgerlake.plans.ingest import ingest_statements
 from ledgerlake.schemas import NORMALIZED_COLUMNS, STATEMENT_FILE_SCHEMA, STATEMENT_ROW_SCHEMA
-from ledgerlake.session import checkpointed
 from ledgerlake.sources.ledger_store import HadoopFiles, LedgerStore
 
 ARRIVAL_ORDER = ("arrived_at", "source_path", "row_no")
@@ -45,31 +46,30 @@ def _emitted_before(spark: SparkSession, out_dir: str, epoch: int) -> DataFrame
     return spark.read.parquet(*earlier)
 
 
-def new_rows_of_batch(batch: DataFrame, ledger_keys: DataFrame, emitted: DataFrame | None) -> DataFrame:
+def new_rows_of_batch(batch: DataFrame, ledger: DataFrame, emitted: DataFrame | None) -> DataFrame:
     """Rows of one micro-batch whose key is in neither the ledger nor an earlier batch."""
     normalized = cleaning.normalize_statements(batch, keep=["arrived_at"])
-    first = dedup.dedup_within_batch(normalized, ARRIVAL_ORDER)
-    keyed = first.withColumn(dedup.KEY_VALUE, F.col("value") + F.lit(0.0))
-    fresh = keyed.join(ledger_keys, dedup.KEY_NAMES, "left_anti")
-    if emitted is not None:
-        # Rows emitted by earlier batches grow with the stream; when they dwarf the
-        # batch, only their key columns are scanned against the batch's broadcast keys.
-        seen = dedup.seen_keys(fresh.select(*dedup.KEY_NAMES).distinct(), emitted)
-        fresh = fresh.join(seen, dedup.KEY_NAMES, "left_anti")
+    # With its key as a column, the batch stays dealt out by key for the joins that follow.
+    fresh = dedup.dedup_within_batch(normalized.withColumn(dedup.KEY_VALUE, dedup.key_value(F.col("value"))), ARRIVAL_ORDER)
+
+    # The ledger and the earlier batches grow with time. Only their rows that this batch could
+    # repeat are shuffled and sorted: those with its keys or, for a large batch, its dates.
+    keys = normalized.select(*dedup.key_columns())
+    dates = batch.select("date").distinct().select(trim_cell("date").alias("date")).distinct()
+    if batch.limit(MAX_BROADCAST_ROWS + 1).count() <= MAX_BROADCAST_ROWS:
+        shared, on = keys, dedup.KEY_NAMES
+    else:
+        shared, on = dates if dates.limit(MAX_BROADCAST_ROWS + 1).count() <= MAX_BROADCAST_ROWS else None, ["date"]
+
+    def repeatable(rows: DataFrame) -> DataFrame:
+        known = rows.select(*dedup.key_columns())
+        return known.join(F.broadcast(shared), on, "left_semi").select(*dedup.KEY_NAMES) if shared is not None else known
+
+    seen = repeatable(ledger) if emitted is None else repeatable(ledger).union(repeatable(emitted))
+    fresh = fresh.join(seen.distinct(), dedup.KEY_NAMES, "left_anti")
     return fresh.select(*NORMALIZED_COLUMNS)
 
 
-def partitioned_ledger_keys(ledger: DataFrame) -> DataFrame:
-    """Distinct ledger keys, hash-partitioned by key and checkpointed.
-
-    The checkpoint keeps the partitioning, so each micro-batch's anti join
-    shuffles only the (small) batch, never the ledger's keys again.
-    """
-    spark = ledger.sparkSession
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return checkpointed(dedup.ledger_keys(ledger).repartition(parts, *dedup.KEY_NAMES))
-
-
 def stream_new_transactions(
     spark: SparkSession,
     landing_dir: str,
@@ -90,11 +90,10 @@ def stream_new_transactions(
         .option("maxFileAge", MAX_FILE_AGE)
         .parquet(landing_dir)
     )
-    keys = partitioned_ledger_keys(ledger)
 
     def handle(batch: DataFrame, epoch: int) -> None:
         emitted = _emitted_before(spark, out_dir, epoch)
-        new_rows_of_batch(batch, keys, emitted).write.mode("overwrite").parquet(f"{out_dir}/epoch={epoch}")
+        new_rows_of_batch(batch, ledger, emitted).write.mode("overwrite").parquet(f"{out_dir}/epoch={epoch}")
         if rejected_dir:
             cleaning.reject_malformed_rows(batch).write.mode("overwrite").parquet(f"{rejected_dir}/epoch={epoch}")
 

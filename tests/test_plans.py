@@ -44,3 +44,10 @@ def test_ledger_keys_are_shuffled_once(spark, small_tables, no_small_tables):
     ledger = tables.ledger_entries(spark, small_tables)
     p = plan(dedup.dedup_against_ledger(statement_jobs.normalize_statements(spark, small_tables), ledger, max_broadcast_keys=0))
     assert p.count("Exchange hashpartitioning") == 2  # the batch and the ledger
+
+
+def test_micro_batch_is_shuffled_once(spark, small_tables, no_small_tables):
+    lines, ledger = tables.statement_rows(spark, small_tables), tables.ledger_entries(spark, small_tables)
+    earlier = statement_jobs.normalize_statements(spark, small_tables)
+    p = plan(statement_stream.new_rows_of_batch(lines, ledger, earlier))
+    assert p.count("Exchange hashpartitioning") == 2  # the batch, and the earlier rows it could repeat
