@@ -108,7 +108,7 @@ def test_settlement_periods(spark, values):
 
 
 def test_usual_dates_settle_like_any_other(spark):
-    days = ["2024-01-05", "2024-1-5", "05-12-2023", "5-1-0007", "2024-00-10", "2024-13-01", "2024-12-31\n", "2024/01/02"]
+    days = ["2024-01-05", "2024-1-5", "05-12-2023", "5-11-2023", "5-1-0007", "2024-00-10", "2024-13-01", "2024-12-31\n", "2024/01/02"]
     values = [(d, k, t) for d in days for k in ("1/1", "2/12", "13/24", "0/5", "01/3", "x") for t in (CARD_DOC_TYPE, "conta corrente")]
     df = spark.createDataFrame([(i, *v) for i, v in enumerate(values)], "i int, d string, k string, t string")
     got = [r["o"] for r in df.select("i", dates.settlement_period(F.col("d"), F.col("k"), F.col("t")).alias("o")).orderBy("i").collect()]
