@@ -45,7 +45,7 @@ def balance(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Cut and pack the documents into training sequences, which follow the order of the mix."""
     ordered = docs.repartitionByRange("mix_position").sortWithinPartitions("mix_position")
-    return packing.pack(packing.cut_into_pieces(ordered, tokenizer_file("byte_bpe_50k.json")), in_order=True)
+    return packing.cut_and_pack_in_order(ordered, tokenizer_file("byte_bpe_50k.json"))
 
 
 STAGES = [

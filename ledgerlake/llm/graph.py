@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from ledgerlake.llm.storage import stored
 
+# A round writes no more files than it has so many links for, but one for each core.
+LINKS_PER_FILE = 250_000
+
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hang each node's larger neighbours on its smallest one."""
@@ -35,4 +38,6 @@ def connected_components(edges: DataFrame) -> DataFrame:
         if state == before or state[0] == 0:
             return current.select(F.col("a").alias("node"), F.col("b").alias("root"))
         before = state
-        current = stored(_small_star(_large_star(current)), "links")
+        # a round never adds links
+        files = max(edges.sparkSession.sparkContext.defaultParallelism, -(-state[0] // LINKS_PER_FILE))
+        current = stored(_small_star(_large_star(current)).coalesce(files), "links")

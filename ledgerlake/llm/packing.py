@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import re
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cache
 
 import numpy as np
@@ -85,20 +85,21 @@ def word_encoder(tokenizer_file: str) -> WordEncoder:
     return WordEncoder(tokenizer_file)
 
 
-def cut_into_pieces(docs: DataFrame, tokenizer_file: str, key_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """Tokenise every text, end it with id 1 and cut it into pieces of at most one sequence.
+Batches = Iterator[pa.RecordBatch]
 
-    Returns the key and, per piece, ``start``, ``length``, ``doc_tokens`` and ``ids``, the
-    token ids as little-endian unsigned 32-bit numbers. A null text is an empty one: a
-    single piece that holds the end token.
-    """
+
+def piece_schema(rows: DataFrame) -> StructType:
+    """Columns of the pieces of ``rows``, which have a key and a text."""
+    counts = [StructField(c, LongType()) for c in ("start", "length", "doc_tokens")]
+    return StructType([rows.schema[0], *counts, StructField("ids", BinaryType())])
+
+
+def cutter(tokenizer_file: str, names: list[str]) -> Callable[[Batches], Batches]:
+    """From batches of keys and texts to batches of pieces."""
     end = np.array([END_OF_TEXT], dtype="<u4").tobytes()
     step = 4 * SEQUENCE_TOKENS
-    rows = docs.select(key_column, text_column)
-    counts = [StructField(c, LongType()) for c in ("start", "length", "doc_tokens")]
-    schema = StructType([rows.schema[0], *counts, StructField("ids", BinaryType())])
 
-    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def pieces(batches: Batches) -> Batches:
         encoder = word_encoder(tokenizer_file)
         for batch in batches:
             places: list[tuple[int, ...]] = []
@@ -107,7 +108,7 @@ def cut_into_pieces(docs: DataFrame, tokenizer_file: str, key_column: str = "doc
             def table() -> pa.RecordBatch:
                 numbers = np.array(places, dtype=np.int64).reshape(-1, 4)
                 columns = [batch.column(0).take(pa.array(numbers[:, 0])), *[pa.array(numbers[:, k]) for k in range(1, 4)]]
-                return pa.RecordBatch.from_arrays([*columns, pa.array(cut, pa.binary())], names=schema.names)
+                return pa.RecordBatch.from_arrays([*columns, pa.array(cut, pa.binary())], names=names)
 
             held = 0
             for i, text in enumerate(batch.column(1)):
@@ -121,7 +122,19 @@ def cut_into_pieces(docs: DataFrame, tokenizer_file: str, key_column: str = "doc
                         places, cut, held = [], [], 0
             yield table()
 
-    return rows.mapInArrow(pieces, schema)
+    return pieces
+
+
+def cut_into_pieces(docs: DataFrame, tokenizer_file: str, key_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """Tokenise every text, end it with id 1 and cut it into pieces of at most one sequence.
+
+    Returns the key and, per piece, ``start``, ``length``, ``doc_tokens`` and ``ids``, the
+    token ids as little-endian unsigned 32-bit numbers. A null text is an empty one: a
+    single piece that holds the end token.
+    """
+    rows = docs.select(key_column, text_column)
+    schema = piece_schema(rows)
+    return rows.mapInArrow(cutter(tokenizer_file, schema.names), schema)
 
 
 def first_fit_decreasing(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
@@ -150,16 +163,10 @@ def first_fit_decreasing(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray
     return bins, offsets
 
 
-def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, in_order: bool = False) -> DataFrame:
-    """Add ``sequence_id`` and ``offset`` to pieces with a ``length`` of at most ``capacity``.
+def packer(place: int, capacity: int) -> Callable[[Batches], Batches]:
+    """Adds ``sequence_id`` and ``offset`` to batches whose column ``place`` is the length, group by group."""
 
-    Offsets inside a sequence leave no gap. Any other columns are kept. With ``in_order``
-    the groups are runs of the pieces as they come, and sequence ids rise from run to run.
-    """
-    place = pieces.columns.index("length")
-    dealt = pieces if in_order else pieces.repartition(F.xxhash64(*pieces.columns))
-
-    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def packed(batches: Batches) -> Batches:
         context = TaskContext.get()
         first = (context.partitionId() if context else 0) << 40
 
@@ -180,5 +187,29 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, in_order: bool = Fa
         if sum(map(len, held)):
             yield from group(held)
 
-    schema = StructType([*pieces.schema.fields, StructField("sequence_id", LongType()), StructField("offset", LongType())])
-    return dealt.mapInArrow(packed, schema)
+    return packed
+
+
+def packed_schema(pieces: StructType) -> StructType:
+    return StructType([*pieces.fields, StructField("sequence_id", LongType()), StructField("offset", LongType())])
+
+
+def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
+    """Add ``sequence_id`` and ``offset`` to pieces with a ``length`` of at most ``capacity``.
+
+    Offsets inside a sequence leave no gap. Any other columns are kept.
+    """
+    dealt = pieces.repartition(F.xxhash64(*pieces.columns))
+    return dealt.mapInArrow(packer(pieces.columns.index("length"), capacity), packed_schema(pieces.schema))
+
+
+def cut_and_pack_in_order(docs: DataFrame, tokenizer_file: str, key_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """The packed pieces of documents that keep the order in which they come.
+
+    The groups are runs of the pieces, and sequence ids rise from run to run. Both steps
+    share one Python worker for each task: two would each hold token ids and remembered words.
+    """
+    rows = docs.select(key_column, text_column)
+    schema = piece_schema(rows)
+    cut, packed = cutter(tokenizer_file, schema.names), packer(schema.names.index("length"), SEQUENCE_TOKENS)
+    return rows.mapInArrow(lambda batches: packed(cut(batches)), packed_schema(schema))

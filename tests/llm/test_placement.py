@@ -129,6 +129,23 @@ def test_packing_in_several_batches_and_groups_keeps_every_id(spark, monkeypatch
     assert max(map(len, sequences.values())) <= 4 * packing.SEQUENCE_TOKENS
 
 
+@pytest.mark.skipif(not os.path.exists(TOKENS), reason="no tokenizer files")
+def test_packing_in_order_keeps_every_id_and_takes_one_python_worker(spark):
+    import corpus_pipeline
+
+    table = spark.createDataFrame([(i, None if i == 7 else f"w{i} " * (i * 90), i / 60) for i in range(60)], "doc_id long, text string, mix_position double")
+    packed = corpus_pipeline.pack(spark, table, "")
+    assert packed._jdf.queryExecution().executedPlan().toString().count("MapInArrow") == 1
+    rows, pieces = packed.collect(), packing.cut_into_pieces(table, TOKENS)
+    assert packed.columns == [*pieces.columns, "sequence_id", "offset"]
+    assert sorted(tuple(r)[:-2] for r in rows) == sorted(map(tuple, pieces.collect()))
+    filled = {}
+    for r in sorted(rows, key=lambda r: r.offset):
+        assert filled.get(r.sequence_id, 0) == r.offset
+        filled[r.sequence_id] = r.offset + r.length
+    assert max(filled.values()) <= packing.SEQUENCE_TOKENS
+
+
 @pytest.mark.skipif(not os.path.exists(TOKENS), reason="no tokenizer files")
 def test_sequences_follow_the_order_of_the_mix(spark, monkeypatch):
     import corpus_pipeline

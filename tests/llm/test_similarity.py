@@ -35,6 +35,18 @@ def test_connected_components(spark):
     assert [found.get(i, i) for i in range(341)] == groups(341, links)
 
 
+def test_few_links_are_kept_in_few_files(spark):
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        found = connected_components(spark.range(1, 500).selectExpr("id AS a", "id - id % 5 AS b"))
+        assert found.count() == 400
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "4")
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert len(found.inputFiles()) <= spark.sparkContext.defaultParallelism
+
+
 def made_up_texts():
     rng = random.Random(7)
     common = " ".join(f"shared{i}" for i in range(30))
